@@ -89,7 +89,7 @@ def qualifying_sessions(views: DataFrame, lo: int = MIN_PRODUCTS, hi: int = MAX_
 
 def keep_sessions(views: DataFrame, sessions: DataFrame) -> DataFrame:
     """Views of the given visits only; a semi-join, so each view appears at most once."""
-    return views.join(sessions.select("visit_id"), "visit_id", "left_semi")
+    return views.join(sessions.select("visit_id"), "visit_id", "left_semi").select(*views.columns)
 
 
 def visit_id_collisions(events: DataFrame) -> DataFrame:

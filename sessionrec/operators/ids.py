@@ -42,3 +42,27 @@ def dense_ids(df: DataFrame, order: list[Column], id_col: str, start: int = 1,
     return (ranged.join(F.broadcast(offsets), part == F.col("_part"))
             .withColumn(id_col, (F.col("_offset") + row_in_part + F.lit(start)).cast("long"))
             .drop("_rowid", "_part", "_offset"))
+
+
+def running_sum(df: DataFrame, order: list[Column], value: str, out: str,
+                num_partitions: int | None = None) -> DataFrame:
+    """Adds ``out``, the running sum of ``value`` in ``order``, without a single-task window.
+
+    Each range partition sums its own rows with a partition-local window (the
+    shuffle already placed the rows), and a one-row-per-partition table of
+    partition totals supplies the offsets.
+    """
+    spark = df.sparkSession
+    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = materialize(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()))
+    local = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    offsets = totals.withColumn(
+        "_offset",
+        F.coalesce(F.sum("_total").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)),
+    ).select("_part", "_offset")
+    return (ranged.withColumn("_local", F.sum(value).over(local))
+            .join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_offset") + F.col("_local"))
+            .drop("_part", "_offset", "_local"))
