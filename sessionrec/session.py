@@ -38,18 +38,25 @@ def build_session(master: str = "local[*]", app: str = "sessionrec", shuffle_par
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on executors, whatever their working directory."""
+    """Make this package importable by Python workers, whatever their working directory.
+
+    Zips the package once per Spark context and adds it with ``addPyFile``,
+    which distributes it to every executor.
+    """
     sc = spark.sparkContext
-    marker = "sessionrec.shipped"
-    if sc.getLocalProperty(marker) == "1" or sc.master.startswith("local"):
+    if getattr(sc, "_sessionrec_shipped", False):
         return
+    # One task is one core: keep each Python worker's BLAS to one thread, or
+    # concurrent tasks oversubscribe the executor's cores.
+    for var in ("OPENBLAS_NUM_THREADS", "OMP_NUM_THREADS", "MKL_NUM_THREADS"):
+        sc.environment.setdefault(var, "1")
     import shutil
 
     package_dir = os.path.dirname(os.path.abspath(__file__))
     archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="sessionrec-pkg-"), "sessionrec"),
                                   "zip", os.path.dirname(package_dir), "sessionrec")
     sc.addPyFile(archive)
-    sc.setLocalProperty(marker, "1")
+    sc._sessionrec_shipped = True
 
 
 def work_dir(spark: SparkSession) -> str:
