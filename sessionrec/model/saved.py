@@ -42,6 +42,13 @@ _PARTS = ("items", "weights", "params")
 _MANIFEST = "_manifest.json"
 
 
+def _plain(value):
+    """JSON form of NumPy scalars and arrays."""
+    if hasattr(value, "tolist"):
+        return value.tolist()
+    raise TypeError(f"cannot store parameter value {value!r}")
+
+
 @dataclass
 class ItemBlock:
     lo: int
@@ -151,8 +158,9 @@ class SessionModel:
         spark = self.spark
         self.items.write.mode("overwrite").parquet(f"{path}/items")
         self.weights_table().write.mode("overwrite").parquet(f"{path}/weights")
-        params = dict(self.params, failed=self.failed)
-        (spark.createDataFrame([(k, json.dumps(v)) for k, v in sorted(params.items())], "name string, value string")
+        params = dict(self.params, failed=bool(self.failed))
+        (spark.createDataFrame([(k, json.dumps(v, default=_plain)) for k, v in sorted(params.items())],
+                               "name string, value string")
          .write.mode("overwrite").parquet(f"{path}/params"))
         for name, df in self.labels.items():
             df.write.mode("overwrite").parquet(f"{path}/labels/{name}")

@@ -250,8 +250,10 @@ def _merge_softmax(parts: list[DataFrame], sums: list[str], extra: list[str] | N
     keyed = union.groupBy(SESSION, "position").agg(
         F.max("m").alias("m"), F.collect_list(F.struct("m", *sums)).alias("_p"),
         *[F.first(c).alias(c) for c in (extra or [])])
-    rescaled = [F.aggregate("_p", F.lit(0.0), lambda acc, x, s=s: acc + x[s] * F.exp(x["m"] - F.col("m"))).alias(s)
-                for s in sums]
+    def rescale(field: str):
+        return F.aggregate("_p", F.lit(0.0), lambda acc, x: acc + x[field] * F.exp(x["m"] - F.col("m"))).alias(field)
+
+    rescaled = [rescale(s) for s in sums]
     return keyed.select(SESSION, "position", "m", *rescaled, *(extra or []))
 
 

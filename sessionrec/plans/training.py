@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -166,7 +165,7 @@ def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int
         row = sc.evaluate(result.model, valid, [cutoff], "conservative").first()
         return trial, float(row["recall"]), float(row["mrr"])
 
-    workers = parallel or max(1, spark.sparkContext.defaultParallelism)
+    workers = parallel or max(1, spark.sparkContext.defaultParallelism // 2)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         scores = list(pool.map(run, sorted(trials)))
     best_trial = sorted(scores, key=lambda s: (-s[1], s[0]))[0][0]

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "sessionrec", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, UI off, Arrow on."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")

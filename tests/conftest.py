@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and the folder of test tables."""
+"""Shared fixtures: one local Spark session and the folders of test tables."""
 
 from __future__ import annotations
 
@@ -8,12 +8,11 @@ import sys
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from sessionrec.session import build_session  # noqa: E402
+build_session = __import__("sessionrec.session", fromlist=["build_session"]).build_session
 
 
 def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from TEST_DATA_DIR."""
+    """Folder holding sf0.001, sf0.01, sf0.1 and the odd copy, from TEST_DATA_DIR."""
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -37,5 +36,4 @@ def medium_dir() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """The small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") \
-        if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    return os.path.join(data_root(), "odd")
