@@ -226,3 +226,55 @@ def scheduled_recommendations(spark: SparkSession, folder: str, as_of: str = lb.
                                        "session_labels": tables["session_labels"]})
     decoded = decode_recommendations(recs, tables["product_labels"], "pid", "product_id")
     return publish(decoded.orderBy("pkey", "rank"), f"{base}/published")
+
+
+# ---------------------------------------------------------------- popularity baseline
+
+def popularity_ranks(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Conservative rank of every held-out next item when items are ranked by train support.
+
+    The rank of an item is the number of items whose support is at least its
+    own: a running sum over the distinct support values (at most about the
+    square root of twice the number of events), never a window over items.
+    """
+    from sessionrec.operators import sequences as sq
+    from sessionrec.operators.ids import running_sum
+
+    vocab = sq.item_vocabulary(train)
+    hist = vocab.groupBy("support").agg(F.count(F.lit(1)).alias("_items"))
+    at_least = running_sum(hist, [F.col("support").desc()], "_items", "rank")
+    pairs = sq.next_item_pairs(sq.index_items(test, vocab))
+    target_support = vocab.select(F.col("item_idx").alias("target_idx"), "support")
+    return (pairs.join(target_support, "target_idx")
+            .join(at_least.select("support", F.col("rank").cast("long")), "support")
+            .select("SessionId", "position", "target_idx", "rank"))
+
+
+def popularity_baseline(spark: SparkSession, folder: str, cutoffs=sc.DEFAULT_CUTOFFS) -> DataFrame:
+    """Recall and MRR of ranking by train support on the held-out side of the time split."""
+    split = lg.time_split(_log(spark, folder))
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").drop("split")
+    return sc.recall_mrr(popularity_ranks(train, test), cutoffs, "rank")
+
+
+POPULARITY_BASELINE_SQL = """
+WITH split AS (
+  SELECT i.*, CASE WHEN e.m < (SELECT max(Time) FROM interactions) - 86400 THEN 'train' ELSE 'test' END AS split
+  FROM interactions i JOIN (SELECT SessionId, max(Time) AS m FROM interactions GROUP BY SessionId) e
+    ON i.SessionId = e.SessionId
+),
+support AS (SELECT ItemId, count(*) AS support FROM split WHERE split = 'train' GROUP BY ItemId),
+ranked AS (SELECT ItemId, (SELECT count(*) FROM support s2 WHERE s2.support >= s1.support) AS rank FROM support s1),
+test AS (SELECT s.SessionId, s.ItemId, s.Time FROM split s JOIN support u ON s.ItemId = u.ItemId WHERE split = 'test'),
+pairs AS (
+  SELECT lead(ItemId) OVER (PARTITION BY SessionId ORDER BY Time, ItemId) AS target FROM test
+),
+ranks AS (SELECT r.rank FROM pairs p JOIN ranked r ON p.target = r.ItemId)
+SELECT CAST(c.cutoff AS INTEGER) AS cutoff,
+       avg(CASE WHEN rank <= c.cutoff THEN 1.0 ELSE 0.0 END) AS recall,
+       avg(CASE WHEN rank <= c.cutoff THEN 1.0 / rank ELSE 0.0 END) AS mrr,
+       CAST(count(*) AS BIGINT) AS n
+FROM ranks, (VALUES (1), (5), (10), (20)) c(cutoff)
+GROUP BY c.cutoff
+"""

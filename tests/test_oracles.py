@@ -46,3 +46,9 @@ def test_streams_match_batch(spark, folder, con):
     assert ok, msg
     ok, msg = compare(streams.stream_item_support(spark, folder), con, logs.ITEM_SUPPORT_SQL)
     assert ok, msg
+
+
+def test_popularity_baseline(spark, folder, con):
+    from sessionrec.plans import training
+    ok, msg = compare(training.popularity_baseline(spark, folder), con, training.POPULARITY_BASELINE_SQL)
+    assert ok, msg
