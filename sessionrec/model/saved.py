@@ -127,29 +127,27 @@ class SessionModel:
 
     # ------------------------------------------------------------ item blocks
 
-    def item_blocks(self, max_bytes: int = DEFAULT_BLOCK_BYTES) -> list[ItemBlock]:
-        """The item table cut into item_idx ranges small enough to broadcast, one at a time."""
+    def item_ranges(self, max_bytes: int = DEFAULT_BLOCK_BYTES) -> list[tuple[int, int]]:
+        """item_idx ranges whose vectors and biases fit in ``max_bytes`` each."""
         n, top = self.items.agg(F.count(F.lit(1)), F.max("item_idx")).first()
         if not n:
             return []
         if top != n - 1:
             raise ValueError("item_idx must number the items 0..n-1 without gaps")
+        per_block = max(1, int(max_bytes // ((self.hidden + 2) * 8)))
+        return [(lo, min(n, lo + per_block)) for lo in range(0, n, per_block)]
+
+    def broadcast_block(self, lo: int, hi: int) -> ItemBlock:
+        """Broadcast the items lo..hi-1 (a range from ``item_ranges``, so its size is checked)."""
         width = self.hidden
-        per_item = (width + 2) * 8
-        per_block = max(1, int(max_bytes // per_item))
-        blocks = []
-        sc = self.spark.sparkContext
-        for b in range(math.ceil(n / per_block)):
-            lo, hi = b * per_block, min(n, (b + 1) * per_block)
-            tbl = (self.items.where(F.col("item_idx").between(lo, hi - 1))
-                   .select("item_idx", "vector", "bias", "support").toArrow())
-            order = np.argsort(tbl.column("item_idx").to_numpy())
-            V = np.asarray(tbl.column("vector").combine_chunks().flatten().to_numpy(), dtype=np.float64)
-            V = V.reshape(len(order), width)[order]
-            arrays = dict(V=V, b=tbl.column("bias").to_numpy().astype(np.float64)[order],
-                          support=tbl.column("support").to_numpy().astype(np.float64)[order])
-            blocks.append(ItemBlock(lo, hi, sc.broadcast(arrays)))
-        return blocks
+        tbl = (self.items.where(F.col("item_idx").between(lo, hi - 1))
+               .select("item_idx", "vector", "bias", "support").toArrow())
+        order = np.argsort(tbl.column("item_idx").to_numpy())
+        V = np.asarray(tbl.column("vector").combine_chunks().flatten().to_numpy(), dtype=np.float64)
+        V = V.reshape(len(order), width)[order]
+        arrays = dict(V=V, b=tbl.column("bias").to_numpy().astype(np.float64)[order],
+                      support=tbl.column("support").to_numpy().astype(np.float64)[order])
+        return ItemBlock(lo, hi, self.spark.sparkContext.broadcast(arrays))
 
     # ------------------------------------------------------------ storage
 

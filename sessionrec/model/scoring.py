@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from sessionrec.model import gru
 from sessionrec.model.saved import DEFAULT_BLOCK_BYTES, ItemBlock, SessionModel
-from sessionrec.session import ship_package
+from sessionrec.session import materialize, ship_package
 
 SESSION, ITEM, TIME = "SessionId", "ItemId", "Time"
 DEFAULT_CUTOFFS = (1, 5, 10, 20)
@@ -122,14 +122,28 @@ def score_next_items(model: SessionModel, log: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- ranks and metrics
 
-def _per_block(model: SessionModel, blocks: list[ItemBlock], make: Callable, schema: str,
+def _per_block(model: SessionModel, block_bytes: int, make: Callable, schema: str,
                events: DataFrame) -> list[DataFrame]:
-    return [_scan(events, model, make(block), schema) for block in blocks]
+    """One scored frame per item block.
+
+    A single block stays lazy.  With several, the events are stored once and
+    each block is broadcast, scored into a stored partial result and released
+    before the next, so the driver never holds more than one block.
+    """
+    ranges = model.item_ranges(block_bytes)
+    if len(ranges) == 1:
+        return [_scan(events, model, make(model.broadcast_block(*ranges[0])), schema)]
+    events = materialize(events)
+    parts = []
+    for lo, hi in ranges:
+        block = model.broadcast_block(lo, hi)
+        parts.append(materialize(_scan(events, model, make(block), schema)))
+        block.broadcast.destroy()
+    return parts
 
 
 def target_ranks(model: SessionModel, log: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Rank of every true next item among all items under the three tie rules."""
-    blocks = model.item_blocks(block_bytes)
     events = model_events(model, log)
 
     def make(block: ItemBlock):
@@ -143,7 +157,7 @@ def target_ranks(model: SessionModel, log: DataFrame, block_bytes: int = DEFAULT
                  pa.array(equal)], names=[SESSION, "position", "target_idx", "above", "equal"])
         return per_batch
 
-    parts = _per_block(model, blocks, make, f"{SESSION} long, position int, target_idx int, above long, equal long",
+    parts = _per_block(model, block_bytes, make, f"{SESSION} long, position int, target_idx int, above long, equal long",
                        events)
     counts = parts[0]
     if len(parts) > 1:
@@ -194,7 +208,6 @@ def primary_metric(metrics: DataFrame, cutoffs=DEFAULT_CUTOFFS) -> dict:
 def cross_entropy_loss(model: SessionModel, log: DataFrame, logq: float = 1.0,
                        block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Popularity-corrected softmax cross-entropy of every pair, every item a candidate once."""
-    blocks = model.item_blocks(block_bytes)
     events = model_events(model, log)
 
     def make(block: ItemBlock):
@@ -208,7 +221,7 @@ def cross_entropy_loss(model: SessionModel, log: DataFrame, logq: float = 1.0,
                                               names=[SESSION, "position", "m", "z", "st"])
         return per_batch
 
-    parts = _per_block(model, blocks, make, f"{SESSION} long, position int, m double, z double, st double", events)
+    parts = _per_block(model, block_bytes, make, f"{SESSION} long, position int, m double, z double, st double", events)
     merged = _merge_softmax(parts, ["z"], extra=["st"])
     return merged.select(SESSION, "position",
                          (-F.log(F.exp(F.col("st") - F.col("m")) / F.col("z") + F.lit(gru.LOSS_EPSILON)))
@@ -218,7 +231,6 @@ def cross_entropy_loss(model: SessionModel, log: DataFrame, logq: float = 1.0,
 def bpr_max_loss(model: SessionModel, log: DataFrame, elu_param: float = 0.0, bpreg: float = 0.25,
                  block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Softmax-weighted pairwise loss with score regularisation, every other item a negative."""
-    blocks = model.item_blocks(block_bytes)
     events = model_events(model, log)
 
     def make(block: ItemBlock):
@@ -232,7 +244,7 @@ def bpr_max_loss(model: SessionModel, log: DataFrame, elu_param: float = 0.0, bp
                                               names=[SESSION, "position", "m", "z", "a", "q"])
         return per_batch
 
-    parts = _per_block(model, blocks, make,
+    parts = _per_block(model, block_bytes, make,
                        f"{SESSION} long, position int, m double, z double, a double, q double", events)
     merged = _merge_softmax(parts, ["z", "a", "q"])
     return merged.select(SESSION, "position",
@@ -270,7 +282,6 @@ def _top_k_merge(parts: list[DataFrame], key: str, k: int) -> DataFrame:
 def next_item_recommendations(model: SessionModel, log: DataFrame, k: int = 20,
                               block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """The k best next items of every session, from the state after its last known event."""
-    blocks = model.item_blocks(block_bytes)
     events = model_events(model, log)
 
     def make(block: ItemBlock):
@@ -283,7 +294,7 @@ def next_item_recommendations(model: SessionModel, log: DataFrame, k: int = 20,
                                               names=[SESSION, "item_idx", "score"])
         return per_batch
 
-    parts = _per_block(model, blocks, make, f"{SESSION} long, item_idx int, score double", events)
+    parts = _per_block(model, block_bytes, make, f"{SESSION} long, item_idx int, score double", events)
     best = _top_k_merge(parts, SESSION, k) if len(parts) > 1 else parts[0]
     ranked = best.withColumn("rank", F.row_number().over(
         Window.partitionBy(SESSION).orderBy(F.col("score").desc(), F.col("item_idx").asc())).cast("int"))
@@ -299,7 +310,7 @@ def item_to_item(model: SessionModel, k: int = 31, exclude_self: bool = True,
     depend on seed order or partitioning.
     """
     ship_package(model.spark)
-    blocks = model.item_blocks(block_bytes)
+    ranges = model.item_ranges(block_bytes)
     rnn_bc = model.spark.sparkContext.broadcast(model.recurrent)
     seeds = model.items.select("item_idx", "vector")
 
@@ -318,7 +329,15 @@ def item_to_item(model: SessionModel, k: int = 31, exclude_self: bool = True,
                                                   pa.array(s)], names=["pkey", "item_idx", "score"])
         return run
 
-    parts = [seeds.mapInArrow(make(b), "pkey int, item_idx int, score double") for b in blocks]
+    schema = "pkey int, item_idx int, score double"
+    if len(ranges) == 1:
+        parts = [seeds.mapInArrow(make(model.broadcast_block(*ranges[0])), schema)]
+    else:
+        parts = []
+        for lo, hi in ranges:
+            block = model.broadcast_block(lo, hi)
+            parts.append(materialize(seeds.mapInArrow(make(block), schema)))
+            block.broadcast.destroy()
     best = _top_k_merge(parts, "pkey", k) if len(parts) > 1 else parts[0]
     if exclude_self:
         best = best.where(F.col("item_idx") != F.col("pkey"))

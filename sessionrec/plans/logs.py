@@ -18,7 +18,7 @@ from sessionrec.operators import approx as ap
 from sessionrec.operators import logs as lg
 from sessionrec.operators import sampling as sm
 from sessionrec.operators import sequences as sq
-from sessionrec.session import fresh_path, materialize
+from sessionrec.session import fresh_path, materialize, report
 from sessionrec.sources.tables import read_positional, read_table, require_columns, write_delimited
 
 # Column names of the fitting log.
@@ -78,6 +78,7 @@ def _finish(spark: SparkSession, rows: DataFrame, out: str | None) -> PreparedLo
     test_path = f"{base}/test"
     rows.where(F.col("split") == "test").select(SESSION, ITEM, TIME).write.mode("overwrite").parquet(test_path)
     stats = lg.dataset_stats(train).first().asDict()
+    report("prepared train side", **stats)
     return PreparedLog(rows, train_path, test_path, stats)
 
 

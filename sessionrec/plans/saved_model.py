@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import SessionModel
 from sessionrec.plans.logs import interactions
-from sessionrec.session import fresh_path
+from sessionrec.session import fresh_path, materialize, report
 from sessionrec.sources.tables import (RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_table,
                                        write_delimited)
 
@@ -44,7 +44,10 @@ def target_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, folder: str, cutoffs=sc.DEFAULT_CUTOFFS) -> DataFrame:
     """Recall and MRR at 1, 5, 10 and 20 over every pair, conservative ranks."""
-    return sc.evaluate(saved_model(spark, folder), interactions(spark, folder), cutoffs, "conservative")
+    metrics = materialize(sc.evaluate(saved_model(spark, folder), interactions(spark, folder), cutoffs,
+                                      "conservative"))
+    report("primary metric", **sc.primary_metric(metrics, cutoffs))
+    return metrics
 
 
 def cross_entropy_loss(spark: SparkSession, folder: str, logq: float = 1.0) -> DataFrame:
@@ -81,7 +84,7 @@ def publish_recommendations(spark: SparkSession, folder: str, out: str | None =
     model = saved_model(spark, folder)
     decoded = decode_recommendations(sc.item_to_item(model, 31), model.items, "item_idx", "ItemId")
     table = publish(decoded.orderBy("pkey", "rank"), out or fresh_path(spark, "published_recommendations"))
-    table.count()
+    report("published recommendations", rows=table.count())
     return table
 
 
@@ -94,7 +97,9 @@ def export_and_load(recs: DataFrame, text_path: str, table_path: str) -> DataFra
     write_delimited(recs.select(F.col("pkey").cast("long"), F.col("recs").cast("long"), "score",
                                 F.col("rank").cast("long")), text_path, sep=",", header=False)
     loaded = read_delimited(spark, text_path, RECOMMENDATION_FILE_SCHEMA, sep=",", header=False)
-    return publish(loaded, table_path)
+    table = publish(loaded, table_path)
+    report("loaded recommendations", rows=table.count())
+    return table
 
 
 def recommendation_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from sessionrec.operators.sampling import uniform
 from sessionrec.plans import labels as lb
 from sessionrec.plans.logs import prepare_export, read_interactions
 from sessionrec.plans.saved_model import decode_recommendations, export_and_load
-from sessionrec.session import fresh_path
+from sessionrec.session import fresh_path, materialize, report
 from sessionrec.sources.tables import publish, read_table
 
 # Parameters of the scheduled job's config.
@@ -72,7 +72,8 @@ def train_and_evaluate_run(log: DataFrame, params: dict | None = None, seed: int
     test = split.where(F.col("split") == "test").drop("split")
     result = tr.fit(train, dict(JOB_PARAMS, **(params or {})), seed)
     path = result.model.save(out or fresh_path(spark, "session_model"))
-    metrics = sc.evaluate(result.model, test, cutoffs, "conservative")
+    metrics = materialize(sc.evaluate(result.model, test, cutoffs, "conservative"))
+    report("held-out primary metric", **sc.primary_metric(metrics, cutoffs))
     return TrainEvaluation(path, result.model, metrics)
 
 

@@ -93,3 +93,11 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def report(message: str, **values) -> None:
+    """Log a job's figure (row counts, statistics, metrics) on the ``sessionrec`` logger."""
+    import logging
+
+    details = ", ".join(f"{k}={v}" for k, v in values.items())
+    logging.getLogger("sessionrec").info("%s%s", message, f": {details}" if details else "")

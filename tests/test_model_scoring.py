@@ -125,7 +125,7 @@ def test_blocked_scoring_matches_one_block(setup):
     """A vocabulary over the broadcast budget is scored block by block with the same result."""
     model, log, ref, pdf = setup
     tiny = 40 * (model.hidden + 2) * 8  # 40 items per block
-    assert len(model.item_blocks(tiny)) > 1
+    assert len(model.item_ranges(tiny)) > 1
     for job in (sc.target_ranks, sc.cross_entropy_loss, sc.bpr_max_loss):
         one = job(model, log).toPandas().sort_values(["SessionId", "position"]).reset_index(drop=True)
         many = job(model, log, block_bytes=tiny).toPandas().sort_values(["SessionId", "position"])
