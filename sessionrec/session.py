@@ -14,11 +14,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", app: str = "sessionrec", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app: str = "sessionrec", shuffle_partitions: int = 8,
                   driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
-    """A session configured the way the jobs expect: UTC, AQE on, UI off, Arrow on."""
+    """A session configured the way the jobs expect: UTC, AQE on, UI off, Arrow on.
+
+    ``master=None`` keeps the master given by spark-submit.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
