@@ -13,7 +13,6 @@ scored in several passes instead of failing or overflowing memory.
 from __future__ import annotations
 
 import json
-import math
 from dataclasses import dataclass, field
 
 import numpy as np

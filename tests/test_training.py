@@ -162,3 +162,18 @@ def test_trial_table(spark, small_dir):
         if step:
             k = (v - lo) / step
             assert abs(k - round(k)) < 1e-6
+
+
+def test_spark_ml_interface(spark, planted, tmp_path):
+    from sessionrec.model.estimator import NextItemEvaluator, SessionRecommender, SessionRecommenderModel
+
+    train, test = planted
+    renamed = train.withColumnRenamed("SessionId", "s").withColumnRenamed("ItemId", "i").withColumnRenamed("Time", "t")
+    model = SessionRecommender(sessionCol="s", itemCol="i", timeCol="t", k=5, modelParams=SMALL, numShards=1).fit(
+        renamed)
+    recs = model.transform(test.withColumnRenamed("SessionId", "s").withColumnRenamed("ItemId", "i")
+                           .withColumnRenamed("Time", "t"))
+    assert recs.groupBy("SessionId").count().where("count != 5").count() == 0
+    ranks = SessionRecommenderModel.load(spark, model.save(str(tmp_path / "m"))).target_ranks(test)
+    assert NextItemEvaluator(metricName="recall", cutoff=1).evaluate(ranks) > 0.6
+    assert 0 < NextItemEvaluator(metricName="mrr", cutoff=5).evaluate(ranks) <= 1
