@@ -141,8 +141,8 @@ class TuningResult:
 
 def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int = 50, seed: int = 42,
          cutoff: int = 20, final_cutoffs=sc.DEFAULT_CUTOFFS, fixed: dict | None = None,
-         parallel: int | None = None) -> TuningResult:
-    """Fit and evaluate every trial on the tuning split; pick the highest recall, ties to the lowest trial.
+         parallel: int | None = None, metric: str = "recall") -> TuningResult:
+    """Fit and evaluate every trial on the tuning split; pick the best ``metric``, ties to the lowest trial.
 
     The train side is sequenced and stored once; trials run as concurrent Spark
     jobs over those stored sequences.
@@ -169,7 +169,10 @@ def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int
     workers = parallel or max(1, spark.sparkContext.defaultParallelism // 2)
     with ThreadPoolExecutor(max_workers=workers) as pool:
         scores = list(pool.map(run, sorted(trials)))
-    best_trial = sorted(scores, key=lambda s: (-s[1], s[0]))[0][0]
+    if metric not in ("recall", "mrr"):
+        raise ValueError(f"unknown metric '{metric}'; use recall or mrr")
+    pick = 1 if metric == "recall" else 2
+    best_trial = sorted(scores, key=lambda s: (-s[pick], s[0]))[0][0]
     rows = [(t, ",".join(f"{n}={v}" for n, (_, v) in sorted(trials[t].items())), rec, mrr, t == best_trial)
             for t, rec, mrr in scores]
     trials_df = spark.createDataFrame(rows, "trial int, parameters string, recall double, mrr double, best boolean")
