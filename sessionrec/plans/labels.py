@@ -192,11 +192,13 @@ def label_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
                  out: str | None = None) -> dict[str, DataFrame]:
     """Product labels, session labels and training rows, built in one run and written as tables.
 
-    The clickstream is scanned once: the narrow viewed rows carrying both key
-    spellings are materialised and feed both label sets.
+    The clickstream is scanned once: the distinct narrow viewed rows carrying
+    both key spellings are materialised and feed both label sets.
     """
     base = out or fresh_path(spark, "labels")
-    viewed = materialize(_viewed(spark, folder, as_of))
+    # Repeats of a (visit, minute, segments) row add nothing to either spelling's
+    # distinct views; dropping them first keeps the stored rows small.
+    viewed = materialize(_viewed(spark, folder, as_of).distinct())
     products = publish(build_product_labels(read_table(spark, folder, "catalog_snapshots")), f"{base}/product_labels")
     sessions = publish(build_session_labels(cs.clean_views(viewed, strip_spaces=False)), f"{base}/session_labels")
     unblocked = cat.exclude_products(products, read_table(spark, folder, "blocked_products"))

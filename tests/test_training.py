@@ -177,3 +177,24 @@ def test_spark_ml_interface(spark, planted, tmp_path):
     ranks = SessionRecommenderModel.load(spark, model.save(str(tmp_path / "m"))).target_ranks(test)
     assert NextItemEvaluator(metricName="recall", cutoff=1).evaluate(ranks) > 0.6
     assert 0 < NextItemEvaluator(metricName="mrr", cutoff=5).evaluate(ranks) <= 1
+
+
+def test_quality_floor_on_the_larger_log(spark):
+    """Fitted on the train side, the model beats 0.3 recall@20 and twice the support ranking."""
+    import os
+
+    from sessionrec.operators import logs as lg
+    from sessionrec.plans.logs import read_interactions
+    from sessionrec.plans.training import JOB_PARAMS, popularity_ranks
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    log = read_interactions(spark.read.parquet(f"{folder}/interactions.parquet"))
+    assert log.count() >= 100_000
+    split = lg.time_split(log)
+    train = split.where("split = 'train'").drop("split")
+    test = split.where("split = 'test'").drop("split")
+    result = tr.fit(train, JOB_PARAMS, seed=42)
+    model_recall = {r["cutoff"]: r["recall"] for r in sc.evaluate(result.model, test, [20]).collect()}[20]
+    baseline = {r["cutoff"]: r["recall"] for r in sc.recall_mrr(popularity_ranks(train, test), [20]).collect()}[20]
+    assert model_recall > 0.3
+    assert model_recall > 2 * baseline
