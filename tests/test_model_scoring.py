@@ -18,7 +18,7 @@ def sigmoid(x):
     return 1.0 / (1.0 + np.exp(-x))
 
 
-class Reference:
+class PlainModel:
     """The model's equations written out plainly, one event at a time."""
 
     def __init__(self, model: SessionModel):
@@ -52,7 +52,7 @@ class Reference:
 def setup(spark, small_dir):
     model = saved_model(spark, small_dir)
     log = interactions(spark, small_dir)
-    return model, log, Reference(model), log.toPandas()
+    return model, log, PlainModel(model), log.toPandas()
 
 
 def test_session_states(setup):
