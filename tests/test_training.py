@@ -49,16 +49,16 @@ def test_gradients_match_finite_differences(loss, extra):
             analytic[g["rows"]] = g["item"]
         else:
             analytic = g[name]
-        flat, an = P.reshape(-1), analytic.reshape(-1)
-        for idx in rng.choice(len(flat), size=min(20, len(flat)), replace=False):
-            old = flat[idx]
-            flat[idx] = old + 1e-6
+        for flat_idx in rng.choice(P.size, size=min(20, P.size), replace=False):
+            idx = np.unravel_index(flat_idx, P.shape)
+            old = P[idx]
+            P[idx] = old + 1e-6
             up = mean_loss()
-            flat[idx] = old - 1e-6
+            P[idx] = old - 1e-6
             down = mean_loss()
-            flat[idx] = old
+            P[idx] = old
             num = (up - down) / 2e-6
-            assert abs(num - an[idx]) <= 1e-4 * (abs(num) + abs(an[idx])) + 1e-8, (name, idx)
+            assert abs(num - analytic[idx]) <= 1e-4 * (abs(num) + abs(analytic[idx])) + 1e-8, (name, idx)
 
 
 def planted_log(spark, sessions: int, seed: int, start: float = 0.0):
