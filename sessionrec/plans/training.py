@@ -166,7 +166,8 @@ def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int
         row = sc.evaluate(result.model, valid, [cutoff], "conservative").first()
         return trial, float(row["recall"]), float(row["mrr"])
 
-    workers = parallel or max(1, spark.sparkContext.defaultParallelism // 2)
+    # Each fit occupies one task per shard; run as many fits at once as fill the cores.
+    workers = parallel or max(1, spark.sparkContext.defaultParallelism // max(1, prepared.n_shards))
     with ThreadPoolExecutor(max_workers=workers) as pool:
         scores = list(pool.map(run, sorted(trials)))
     if metric not in ("recall", "mrr"):
