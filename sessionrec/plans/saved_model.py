@@ -113,3 +113,52 @@ def save_and_load_model(spark: SparkSession, folder: str, cutoffs=sc.DEFAULT_CUT
     path = saved_model(spark, folder).save(fresh_path(spark, "model"))
     loaded = SessionModel.load(spark, path)
     return sc.evaluate(loaded, interactions(spark, folder), cutoffs, "conservative")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+def _vec_mat(vec: str, mat: str) -> str:
+    """Component j of vec . mat, with mat a list of rows (row i is input position i)."""
+    return f"list_sum(list_transform(range(1, len({vec}) + 1), lambda i: {vec}[i] * m.{mat}[i][j]))"
+
+
+def _gate(x: str, h: str, gate: str) -> str:
+    pre = (f"({_vec_mat(x, 'W_i' + gate)} + m.b_i{gate}[j] + {_vec_mat(h, 'W_h' + gate)} "
+           f"+ m.b_h{gate}[j])")
+    return f"(1.0 / (1.0 + exp(-{pre})))"
+
+
+def _gru_step(x: str, h: str) -> str:
+    r, z = _gate(x, h, "r"), _gate(x, h, "z")
+    n = f"tanh({_vec_mat(x, 'W_in')} + m.b_in[j] + {r} * ({_vec_mat(h, 'W_hn')} + m.b_hn[j]))"
+    return f"list_transform(range(1, len(m.b_ir) + 1), lambda j: (1.0 - {z}) * {n} + {z} * {h}[j])"
+
+
+_WEIGHT_COLUMNS = ",\n  ".join(
+    [f"(SELECT list(CAST(vals AS DOUBLE[]) ORDER BY row_idx) FROM w WHERE matrix = '{n}') AS {n}"
+     for n in ("W_ir", "W_iz", "W_in", "W_hr", "W_hz", "W_hn")]
+    + [f"(SELECT first(CAST(vals AS DOUBLE[])) FROM w WHERE matrix = '{n}') AS {n}"
+       for n in ("b_ir", "b_iz", "b_in", "b_hr", "b_hz", "b_hn")])
+
+# The state after every known event: a recursive walk along each session's
+# events, one GRU step per event from a zero state.
+SESSION_STATES_SQL = f"""
+WITH RECURSIVE
+w AS (SELECT DISTINCT matrix, row_idx, vals FROM model_weights),
+m AS (SELECT
+  {_WEIGHT_COLUMNS}),
+ev AS (
+  SELECT i.SessionId,
+         CAST(row_number() OVER (PARTITION BY i.SessionId ORDER BY i.Time, i.ItemId) AS INTEGER) AS position,
+         mi.item_idx, CAST(mi.vector AS DOUBLE[]) AS x
+  FROM interactions i JOIN model_items mi ON i.ItemId = mi.ItemId
+),
+rec(SessionId, position, item_idx, h) AS (
+  SELECT e.SessionId, e.position, e.item_idx, {_gru_step('e.x', 'list_transform(m.b_ir, lambda v: 0.0)')}
+  FROM ev e, m WHERE e.position = 1
+  UNION ALL
+  SELECT e.SessionId, e.position, e.item_idx, {_gru_step('e.x', 'r.h')}
+  FROM rec r JOIN ev e ON e.SessionId = r.SessionId AND e.position = r.position + 1, m
+)
+SELECT SessionId, position, item_idx, CAST(h AS FLOAT[]) AS state FROM rec
+"""

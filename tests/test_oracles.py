@@ -52,3 +52,10 @@ def test_popularity_baseline(spark, folder, con):
     from sessionrec.plans import training
     ok, msg = compare(training.popularity_baseline(spark, folder), con, training.POPULARITY_BASELINE_SQL)
     assert ok, msg
+
+
+def test_session_states(spark, folder, con):
+    from sessionrec.plans import saved_model
+
+    ok, msg = compare(saved_model.session_states(spark, folder), con, saved_model.SESSION_STATES_SQL)
+    assert ok, msg
