@@ -141,8 +141,8 @@ _WEIGHT_COLUMNS = ",\n  ".join(
        for n in ("b_ir", "b_iz", "b_in", "b_hr", "b_hz", "b_hn")])
 
 # The state after every known event: a recursive walk along each session's
-# events, one GRU step per event from a zero state.
-SESSION_STATES_SQL = f"""
+# events, one GRU step per event from a zero state (h in double precision).
+_STATES_CTE = f"""
 WITH RECURSIVE
 w AS (SELECT DISTINCT matrix, row_idx, vals FROM model_weights),
 m AS (SELECT
@@ -159,6 +159,42 @@ rec(SessionId, position, item_idx, h) AS (
   UNION ALL
   SELECT e.SessionId, e.position, e.item_idx, {_gru_step('e.x', 'r.h')}
   FROM rec r JOIN ev e ON e.SessionId = r.SessionId AND e.position = r.position + 1, m
-)
+)"""
+
+SESSION_STATES_SQL = _STATES_CTE + """
 SELECT SessionId, position, item_idx, CAST(h AS FLOAT[]) AS state FROM rec
 """
+
+# Every adjacent pair scored against every model item; the target's score is
+# one of them, so ties are counted among identically computed values.
+TARGET_RANKS_SQL = _STATES_CTE + """,
+pairs AS (
+  SELECT r.SessionId, r.position, n.item_idx AS target_idx, r.h
+  FROM rec r JOIN rec n ON n.SessionId = r.SessionId AND n.position = r.position + 1
+),
+scored AS (
+  SELECT p.SessionId, p.position, p.target_idx, mi.item_idx,
+         list_dot_product(p.h, CAST(mi.vector AS DOUBLE[])) + CAST(mi.bias AS DOUBLE) AS s
+  FROM pairs p, model_items mi
+),
+t AS (SELECT SessionId, position, s AS st FROM scored WHERE item_idx = target_idx)
+SELECT c.SessionId, c.position, c.target_idx,
+       CAST(sum(CASE WHEN c.s > t.st THEN 1 ELSE 0 END) + 1 AS BIGINT) AS rank_standard,
+       CAST(sum(CASE WHEN c.s > t.st THEN 1 ELSE 0 END) + sum(CASE WHEN c.s = t.st THEN 1 ELSE 0 END) AS BIGINT)
+         AS rank_conservative,
+       sum(CASE WHEN c.s > t.st THEN 1 ELSE 0 END) + (sum(CASE WHEN c.s = t.st THEN 1 ELSE 0 END) + 1) / 2.0
+         AS rank_median
+FROM scored c JOIN t ON c.SessionId = t.SessionId AND c.position = t.position
+GROUP BY c.SessionId, c.position, c.target_idx
+"""
+
+# Recall and MRR at 1, 5, 10 and 20 over every pair, conservative ranks.
+EVALUATE_SAVED_MODEL_SQL = f"""
+WITH ranks AS ({TARGET_RANKS_SQL})
+SELECT CAST(c.cutoff AS INTEGER) AS cutoff,
+       avg(CASE WHEN rank_conservative <= c.cutoff THEN 1.0 ELSE 0.0 END) AS recall,
+       avg(CASE WHEN rank_conservative <= c.cutoff THEN 1.0 / rank_conservative ELSE 0.0 END) AS mrr,
+       CAST(count(*) AS BIGINT) AS n
+FROM ranks, (VALUES (1), (5), (10), (20)) c(cutoff)
+GROUP BY c.cutoff
+"""

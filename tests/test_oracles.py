@@ -54,8 +54,9 @@ def test_popularity_baseline(spark, folder, con):
     assert ok, msg
 
 
-def test_session_states(spark, folder, con):
+@pytest.mark.parametrize("name", ["session_states", "target_ranks", "evaluate_saved_model"])
+def test_saved_model_job(spark, folder, con, name):
     from sessionrec.plans import saved_model
 
-    ok, msg = compare(saved_model.session_states(spark, folder), con, saved_model.SESSION_STATES_SQL)
+    ok, msg = compare(getattr(saved_model, name)(spark, folder), con, getattr(saved_model, name.upper() + "_SQL"))
     assert ok, msg
