@@ -198,3 +198,69 @@ SELECT CAST(c.cutoff AS INTEGER) AS cutoff,
 FROM ranks, (VALUES (1), (5), (10), (20)) c(cutoff)
 GROUP BY c.cutoff
 """
+
+# The true next item's raw score for every adjacent pair.
+SCORE_NEXT_ITEMS_SQL = _STATES_CTE + """
+SELECT r.SessionId, r.position, n.item_idx AS target_idx,
+       list_dot_product(r.h, CAST(mi.vector AS DOUBLE[])) + CAST(mi.bias AS DOUBLE) AS score
+FROM rec r JOIN rec n ON n.SessionId = r.SessionId AND n.position = r.position + 1
+JOIN model_items mi ON mi.item_idx = n.item_idx
+"""
+
+# The 20 best items from each session's state after its last known event.
+NEXT_ITEM_RECOMMENDATIONS_SQL = _STATES_CTE + """,
+last AS (
+  SELECT r.SessionId, r.h FROM rec r
+  JOIN (SELECT SessionId, max(position) AS p FROM rec GROUP BY SessionId) l
+    ON l.SessionId = r.SessionId AND l.p = r.position
+),
+scored AS (
+  SELECT l.SessionId, mi.item_idx, mi.ItemId,
+         list_dot_product(l.h, CAST(mi.vector AS DOUBLE[])) + CAST(mi.bias AS DOUBLE) AS score
+  FROM last l, model_items mi
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY SessionId ORDER BY score DESC, item_idx) AS INTEGER) AS rank
+  FROM scored
+)
+SELECT SessionId, rank, item_idx, ItemId, score FROM ranked WHERE rank <= 20
+"""
+
+# Every item as a one-event session from the zero state: its 31 best items,
+# the seed dropped afterwards, the rest ranked from 1.
+_SEED_SCORES = f"""
+WITH
+w AS (SELECT DISTINCT matrix, row_idx, vals FROM model_weights),
+m AS (SELECT
+  {_WEIGHT_COLUMNS}),
+seeds AS (
+  SELECT s.item_idx AS pkey, {_gru_step('CAST(s.vector AS DOUBLE[])', 'list_transform(m.b_ir, lambda v: 0.0)')} AS h
+  FROM model_items s, m
+),
+scored AS (
+  SELECT s.pkey, mi.item_idx AS recs,
+         list_dot_product(s.h, CAST(mi.vector AS DOUBLE[])) + CAST(mi.bias AS DOUBLE) AS score
+  FROM seeds s, model_items mi
+),
+best AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY pkey ORDER BY score DESC, recs) AS r FROM scored
+  ) WHERE r <= 31 AND recs <> pkey
+),
+ranked AS (
+  SELECT pkey, recs, score, CAST(row_number() OVER (PARTITION BY pkey ORDER BY score DESC, recs) AS INTEGER) AS rank
+  FROM best
+)"""
+
+TOP_K_ITEM_RECOMMENDATIONS_SQL = _SEED_SCORES + """
+SELECT pkey, recs, score, rank FROM ranked
+"""
+
+PUBLISH_RECOMMENDATIONS_SQL = _SEED_SCORES + """
+SELECT p.ItemId AS pkey, q.ItemId AS recs, r.score, r.rank
+FROM ranked r JOIN model_items p ON p.item_idx = r.pkey JOIN model_items q ON q.item_idx = r.recs
+"""
+
+RECOMMENDATION_FILE_ROUNDTRIP_SQL = _SEED_SCORES + """
+SELECT CAST(pkey AS BIGINT) AS pkey, CAST(recs AS BIGINT) AS recs, score, CAST(rank AS BIGINT) AS rank FROM ranked
+"""

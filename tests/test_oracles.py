@@ -54,7 +54,9 @@ def test_popularity_baseline(spark, folder, con):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", ["session_states", "target_ranks", "evaluate_saved_model"])
+@pytest.mark.parametrize("name", ["session_states", "target_ranks", "evaluate_saved_model", "score_next_items",
+                                  "next_item_recommendations", "top_k_item_recommendations",
+                                  "publish_recommendations", "recommendation_file_roundtrip"])
 def test_saved_model_job(spark, folder, con, name):
     from sessionrec.plans import saved_model
 
