@@ -332,3 +332,10 @@ SELECT item_idx, probability,
          AS cumulative
 FROM p
 """
+
+# Candidates are counted exactly, so the result is every item holding at least
+# 1% of all events, with its exact count.
+APPROX_POPULAR_ITEMS_SQL = """
+SELECT ItemId, CAST(count(*) AS BIGINT) AS support FROM interactions GROUP BY ItemId
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM interactions)
+"""

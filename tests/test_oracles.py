@@ -16,7 +16,7 @@ LABEL_JOBS = ["recent_events", "product_page_events", "events_with_items_and_par
 LOG_JOBS = ["parse_minute_labels", "min_item_support", "min_session_length", "preprocess_training_export",
             "preprocess_numeric_log", "seed_items", "read_interaction_log", "item_support", "session_summary",
             "dataset_stats", "time_split", "tuning_split", "item_vocabulary", "index_items", "session_sequences",
-            "next_item_pairs", "sampling_distribution"]
+            "next_item_pairs", "sampling_distribution", "approx_popular_items"]
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
