@@ -264,3 +264,45 @@ FROM ranked r JOIN model_items p ON p.item_idx = r.pkey JOIN model_items q ON q.
 RECOMMENDATION_FILE_ROUNDTRIP_SQL = _SEED_SCORES + """
 SELECT CAST(pkey AS BIGINT) AS pkey, CAST(recs AS BIGINT) AS recs, score, CAST(rank AS BIGINT) AS rank FROM ranked
 """
+
+_PAIR_SCORES = _STATES_CTE + """,
+pairs AS (
+  SELECT r.SessionId, r.position, n.item_idx AS target_idx, r.h
+  FROM rec r JOIN rec n ON n.SessionId = r.SessionId AND n.position = r.position + 1
+),
+scored AS (
+  SELECT p.SessionId, p.position, p.target_idx, mi.item_idx, CAST(mi.support AS DOUBLE) AS support,
+         list_dot_product(p.h, CAST(mi.vector AS DOUBLE[])) + CAST(mi.bias AS DOUBLE) AS s
+  FROM pairs p, model_items mi
+)"""
+
+# Popularity-corrected softmax cross-entropy (logq = 1), every item a candidate once.
+CROSS_ENTROPY_LOSS_SQL = _PAIR_SCORES + """,
+corrected AS (SELECT SessionId, position, target_idx, item_idx, s - 1.0 * ln(support) AS s FROM scored),
+top AS (SELECT SessionId, position, max(s) AS mx FROM corrected GROUP BY SessionId, position),
+sums AS (
+  SELECT c.SessionId, c.position, t.mx, sum(exp(c.s - t.mx)) AS z,
+         max(CASE WHEN c.item_idx = c.target_idx THEN c.s END) AS st
+  FROM corrected c JOIN top t ON c.SessionId = t.SessionId AND c.position = t.position
+  GROUP BY c.SessionId, c.position, t.mx
+)
+SELECT SessionId, position, -ln(exp(st - mx) / z + 1e-24) AS loss FROM sums
+"""
+
+# BPR-max (elu_param = 0, bpreg = 0.25): softmax weights over the negatives.
+BPR_MAX_LOSS_SQL = _PAIR_SCORES + """,
+target AS (SELECT SessionId, position, s AS st FROM scored WHERE item_idx = target_idx),
+neg AS (
+  SELECT c.SessionId, c.position, c.s, t.st FROM scored c
+  JOIN target t ON c.SessionId = t.SessionId AND c.position = t.position
+  WHERE c.item_idx <> c.target_idx
+),
+top AS (SELECT SessionId, position, max(s) AS mx FROM neg GROUP BY SessionId, position),
+sums AS (
+  SELECT n.SessionId, n.position, sum(exp(n.s - t.mx)) AS z,
+         sum(exp(n.s - t.mx) / (1.0 + exp(-(n.st - n.s)))) AS a, sum(exp(n.s - t.mx) * n.s * n.s) AS q
+  FROM neg n JOIN top t ON n.SessionId = t.SessionId AND n.position = t.position
+  GROUP BY n.SessionId, n.position
+)
+SELECT SessionId, position, -ln(a / z + 1e-24) + 0.25 * q / z AS loss FROM sums
+"""

@@ -56,7 +56,8 @@ def test_popularity_baseline(spark, folder, con):
 
 @pytest.mark.parametrize("name", ["session_states", "target_ranks", "evaluate_saved_model", "score_next_items",
                                   "next_item_recommendations", "top_k_item_recommendations",
-                                  "publish_recommendations", "recommendation_file_roundtrip"])
+                                  "publish_recommendations", "recommendation_file_roundtrip",
+                                  "cross_entropy_loss", "bpr_max_loss"])
 def test_saved_model_job(spark, folder, con, name):
     from sessionrec.plans import saved_model
 
