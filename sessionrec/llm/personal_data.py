@@ -99,6 +99,11 @@ def spans_of(text: Column, kind: Kind, order: int) -> Column:
     return F.when(possible, F.filter(rows, lambda s: s["score"] >= THRESHOLD)).otherwise(F.array().cast(SPAN))
 
 
+def all_spans(text: Column) -> Column:
+    """Confirmed spans of every kind, by start and then kind."""
+    return F.sort_array(F.concat(*[spans_of(text, kind, i) for i, kind in enumerate(KINDS)]))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Return ``doc_id, text, spans`` for ``docs(doc_id, text)``.
 
@@ -107,8 +112,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     not read.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    found = [spans_of(F.col("text"), kind, i) for i, kind in enumerate(KINDS)]
-    return rows.select("doc_id", "text", F.sort_array(F.concat(*found)).alias("spans"))
+    return rows.select("doc_id", "text", all_spans(F.col("text")).alias("spans"))
 
 
 def redact(text: Column, spans: Column) -> Column:
@@ -121,6 +125,11 @@ def redact(text: Column, spans: Column) -> Column:
         lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
 
 
+def redacted(text: Column) -> Column:
+    """``text`` without the personal data found in it; null stays null."""
+    return let(all_spans(text), lambda spans: F.when(F.size(spans) > 0, redact(text, spans)).otherwise(text))
+
+
 def span_list(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,17 +134,34 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 3 == 1
 
 
+def text_score(model: Discriminant | None):
+    """A column function from texts to scores, for filtering documents in place."""
+    @F.pandas_udf("double")
+    def run(texts: pd.Series) -> pd.Series:
+        if not model or not len(texts):
+            return pd.Series(np.full(len(texts), 0.5))
+        return pd.Series(model.score(np.array([statistics(text or "") for text in texts])))
+
+    return run
+
+
+def learn(measured: DataFrame, labels: DataFrame) -> Discriminant | None:
+    """Fit to the rows of ``measured(doc_id, x)`` that ``labels(doc_id, quality)`` covers.
+
+    Held-out documents, null labels and ids labelled both ways are left out.
+    """
+    known = (labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id")
+             .agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other"))
+    return fit(measured.join(known, "doc_id"))
+
+
 def classify(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Score ``docs(doc_id, text)`` with a model learnt from ``labels(doc_id, quality)``.
 
-    Returns ``doc_id, held_out, score``.  Labels of held-out documents, null
-    labels and ids labelled both ways are not learnt from.  Repeated rows stay.
+    Returns ``doc_id, held_out, score``.  Repeated rows stay.
     """
     measured = store(document_statistics(docs), "statistics")
-    known = (labels.where(~held_out(F.col("doc_id"))).groupBy("doc_id")
-             .agg(F.min("quality").alias("label"), F.max("quality").alias("other")).where("label = other").drop("other"))
-    model = fit(measured.join(known, "doc_id"))
-    return score(measured, model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
+    return score(measured, learn(measured, labels)).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score")
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,3 +63,14 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     roots = edges.select(F.col("v").alias("node")).distinct()
     return (edges.select(F.col("u").alias("node"), F.col("v").alias("component"))
             .unionByName(roots.select("node", F.col("node").alias("component"))))
+
+
+def smallest_members(nodes: DataFrame, links: DataFrame, member: str) -> DataFrame:
+    """``(node, component_id)``: the smallest ``member`` of each node's component, for every row of ``nodes``.
+
+    ``nodes`` has unique ``node`` ids and ``links`` has ends ``a`` and ``b``.
+    """
+    placed = store(nodes.join(components(links), "node", "left").select(
+        "node", member, F.coalesce("component", "node").alias("component")), "placed")
+    least = placed.groupBy("component").agg(F.min(member).alias("component_id"))
+    return placed.join(least, "component").select("node", "component_id")
