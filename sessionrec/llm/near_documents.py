@@ -8,9 +8,9 @@ counted on the full sets of shingles.
 A pair at the threshold of 0.8 shares no band with a probability of 4 in
 10,000, and more similar pairs far less.  Groups of copies are joined without
 listing their pairs: within each band all documents are first compared with two
-of them.  Then all pairs of a band that still lie in different groups are
-compared, except those that agree in so few of the 128 minhashes that a similar
-pair does so in 3 of 100,000 cases.
+of them.  The documents of bands that still hold different groups are then
+joined exactly: two sets that are similar enough share at least one of their
+rarest shingles, so only documents of different groups that do are compared.
 """
 
 from __future__ import annotations
@@ -23,13 +23,14 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrec.llm.tables import components, let, read, smallest_members, store
+from sessionrec.llm.tables import components, read, smallest_members, store
 from sessionrec.session import ship_package
 
 SIMILARITY = 80  # per cent
 HALVES = 16
 HALF_HASHES = 4
 REMEMBERED_WORDS = 1_000_000
+BUCKETS = 2 ** 18
 
 
 class Shingler:
@@ -78,11 +79,6 @@ class Shingler:
             out ^= out >> np.uint64(32)
         return ((out >> np.uint64(5)) | (np.arange(2 * HALVES, dtype=np.uint64) << np.uint64(59))).view(np.int64)
 
-    @staticmethod
-    def marks(least: np.ndarray) -> np.ndarray:
-        """Nine bits of each minhash after its place, to count equal ones."""
-        return ((np.arange(len(least)) << 9 | (least >> np.uint64(40)).astype(np.int64) & 511) - 2 ** 15).astype(np.int16)
-
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id, text_hash, n_shingles, set_key, halves`` of each text; equal sets have equal keys."""
@@ -107,52 +103,52 @@ def sketches(docs: DataFrame, width: int) -> DataFrame:
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``node, shingles, marks, codes`` for ``texts(node, text)``; ``codes`` are shortened half bands."""
+    """``node, shingles`` for ``texts(node, text)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                sets = [shingler.shingles(text.as_py()) for text in part.column(1)]
-                least = [shingler.minhashes(found) for found in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64())),
-                     pa.array([shingler.marks(x) for x in least], pa.list_(pa.int16())),
-                     pa.array([(shingler.banded(x) >> 32).astype(np.int32) for x in least], pa.list_(pa.int32()))],
-                    names=["node", "shingles", "marks", "codes"])
+                sets = [shingler.shingles(text.as_py()).view(np.int64) for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
-    return texts.select("node", "text").mapInArrow(
-        run, "node long, shingles array<long>, marks array<smallint>, codes array<int>")
+    return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
 def bands(nodes: DataFrame) -> DataFrame:
-    """``band, node, first, last`` for each band that a document may share with another.
+    """``band, node`` for each band that a document may share with another.
 
     A half that no other document has cannot be part of a shared band, so bands
-    are only formed from shared halves.  ``first`` and ``last`` are the codes of
-    the band's halves.
+    are only formed from shared halves.
     """
     halves = nodes.select("node", F.explode("halves").alias("half"))
     shared = halves.groupBy("half").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     halves = store(halves.join(shared.select("half"), "half"), "halves")
     second = halves.where("half < 0").select("node", F.col("half").alias("half2"))  # the upper bit tells the collections apart
-    return halves.where("half >= 0").join(second, "node").select(
-        F.xxhash64("half", "half2").alias("band"), "node",
-        *[F.shiftright(h, 32).cast("int").alias(n) for n, h in (("first", "half"), ("last", "half2"))])
-
-
-def unlike_groups(open_bands: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of a band in different groups whose minhashes agree often enough, each from one band only."""
-    hashes = 2 * HALVES * HALF_HASHES
-    share = similarity / 100
-    least = int(hashes * share - 4 * (hashes * share * (1 - share)) ** 0.5)
-    left, right = open_bands.alias("l"), open_bands.alias("r")
-    # Of all bands that two documents share, the one of their first and last common halves counts.
-    counts = let(F.array_intersect("l.codes", "r.codes"), lambda common: (
-        (F.get(common, F.lit(0)) == F.col("l.first")) & (F.element_at(common, -1) == F.col("l.last"))))
-    alike = F.size(F.array_intersect("l.marks", "r.marks")) >= least
-    return left.join(right, (F.col("l.band") == F.col("r.band")) & (F.col("l.group") < F.col("r.group"))
-                     & F.when(counts, alike).otherwise(False)).select(
+    return halves.where("half >= 0").join(second, "node").select(F.xxhash64("half", "half2").alias("band"), "node")
+
+
+def unlike_groups(sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs ``(a, b)`` from different groups that may be similar enough, for ``sets(node, group, shingles)``.
+
+    Shingles are ordered by how often they occur, counted in a fixed number of
+    buckets, and by value.  Sets with enough in common share one of their first
+    n - ceil(similarity * n) + 1 shingles; a pair is taken from the first they share.
+    """
+    counts = store(sets.select(F.explode("shingles").alias("s")).groupBy(F.pmod("s", F.lit(BUCKETS)).alias("bucket"))
+                   .agg(F.count(F.lit(1)).alias("n")), "shingle_counts")
+    table = sets.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").agg(
+        F.sort_array(F.collect_list(F.struct("id", F.coalesce("n", F.lit(0)).alias("n")))).alias("rows")).select("rows.n")
+    ordered = F.sort_array(F.transform("shingles", lambda s: F.struct(
+        F.get(F.col("count"), F.pmod(s, F.lit(BUCKETS)).cast("int")).alias("n"), s.alias("s"))))
+    size = F.size("shingles")
+    rare = store(sets.withColumn("count", store(table, "shingle_counts").scalar()).select("node", "group", F.transform(
+        F.slice(ordered, 1, size - F.ceil(size * similarity / 100).cast("int") + 1), lambda x: x["s"]).alias("rare")), "rare")
+    rows = rare.select("node", "group", "rare", F.explode("rare").alias("s"))
+    mixed = rows.groupBy("s").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("s")
+    left, right = (rows.join(mixed, "s").alias(side) for side in "lr")
+    first = F.get(F.array_intersect("l.rare", "r.rare"), F.lit(0)) == F.col("l.s")
+    return left.join(right, (F.col("l.s") == F.col("r.s")) & (F.col("l.group") < F.col("r.group")) & first).select(
         F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
 
 
@@ -197,11 +193,11 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY
     node, low, high = F.col("node"), F.col("low"), F.col("high")
     compared = members.select(*pair(node, low)).union(members.select(*pair(node, high))).where("a < b").distinct()
     links = store(confirmed(compared, sets, similarity), "links")
-    grouped = members.select("band", "node", "first", "last").join(components(links), "node", "left").select(
-        "band", "node", "first", "last", F.coalesce("component", "node").alias("group"))
+    grouped = members.select("band", "node").join(components(links), "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("group"))
     split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_bands = grouped.join(split.select("band"), "band").join(sets.select("node", "marks", "codes"), "node")
-    rest = store(unlike_groups(open_bands, similarity), "pairs")
+    still_open = grouped.join(split.select("band"), "band").select("node", "group").distinct()
+    rest = store(unlike_groups(sets.join(still_open, "node"), similarity), "pairs")
     links = links.union(confirmed(rest, sets, similarity))
 
     found = nodes.select("node", "set_key").join(smallest_members(nodes.select("node", "doc_id"), links, "doc_id"), "node")
