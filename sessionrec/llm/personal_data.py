@@ -138,6 +138,9 @@ def span_list(spans: Column) -> Column:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Counts by kind and all spans of every document."""
     base = F.filter("spans", lambda s: s["kind"].isin(BASE))
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in BASE]
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return find_personal_data(read(spark, folder, "documents")).select(
-        "doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+        "doc_id", *map(count, BASE), F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))

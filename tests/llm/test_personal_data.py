@@ -1,11 +1,12 @@
 """Personal data spans against a plain-Python scan with the same patterns."""
 
 import hashlib
+import os
 import re
 
 from pyspark.sql import functions as F
 
-from sessionrec.llm.personal_data import BASE, find_personal_data, redact, span_list
+from sessionrec.llm.personal_data import BASE, find_personal_data, personal_data_spans, redact, span_list
 
 # Made-up personal data, valid and invalid.
 TEXTS = [
@@ -68,3 +69,12 @@ def test_redaction_replaces_spans_and_nothing_else(spark):
 
 def test_empty_table(spark):
     assert find_personal_data(spark.createDataFrame([], "doc_id int, text string")).count() == 0
+
+
+def test_counts_add_up_on_the_test_tables(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    rows = personal_data_spans(spark, folder).collect()
+    assert sum(r["n_card"] for r in rows) > 0
+    for r in rows:
+        kinds = [s.split(":")[0] for s in r["spans"].split(",") if s]
+        assert [r[f"n_{k}"] for k in BASE] == [kinds.count(k) for k in BASE]
