@@ -7,6 +7,7 @@ sees the failure; a rerun starts over and replaces every output.
 
 from __future__ import annotations
 
+import logging
 import sys
 import traceback
 
@@ -37,6 +38,8 @@ def main(argv: list[str]) -> int:
         return 2
     name, folder = argv[0], argv[1]
     out = argv[2] if len(argv) > 2 else None
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("sessionrec").setLevel(logging.INFO)
     try:
         spark = build_session(master=None, app=f"sessionrec-{name}")
         result = JOBS[name](spark, folder)

@@ -85,7 +85,7 @@ def publish_recommendations(spark: SparkSession, folder: str, out: str | None =
     decoded = decode_recommendations(sc.item_to_item(model, 31), model.items, "item_idx", "ItemId")
     table = publish(decoded.orderBy("pkey", "rank"), out or fresh_path(spark, "published_recommendations"))
     report("published recommendations", rows=table.count())
-    return table
+    return table.orderBy("pkey", "rank")  # a stored table of several files has no order of its own
 
 
 def export_and_load(recs: DataFrame, text_path: str, table_path: str) -> DataFrame:

@@ -230,7 +230,7 @@ def scheduled_recommendations(spark: SparkSession, folder: str, as_of: str = lb.
                                labels={"product_labels": tables["product_labels"],
                                        "session_labels": tables["session_labels"]})
     decoded = decode_recommendations(recs, tables["product_labels"], "pid", "product_id")
-    return publish(decoded.orderBy("pkey", "rank"), f"{base}/published")
+    return publish(decoded.orderBy("pkey", "rank"), f"{base}/published").orderBy("pkey", "rank")
 
 
 # ---------------------------------------------------------------- popularity baseline

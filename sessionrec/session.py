@@ -18,14 +18,13 @@ def build_session(master: str | None = "local[*]", app: str = "sessionrec", shuf
                   driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
     """A session configured the way the jobs expect: UTC, AQE on, UI off, Arrow on.
 
-    ``master=None`` keeps the master given by spark-submit.
+    ``master=None`` keeps the master, the shuffle partitions and the driver
+    memory given by spark-submit.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
         builder
         .appName(app)
-        .config("spark.driver.memory", driver_memory)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,7 +33,9 @@ def build_session(master: str | None = "local[*]", app: str = "sessionrec", shuf
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
-    for key, value in (extra or {}).items():
+    sizes = {} if master is None else {"spark.driver.memory": driver_memory,
+                                       "spark.sql.shuffle.partitions": str(shuffle_partitions)}
+    for key, value in (sizes | (extra or {})).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
