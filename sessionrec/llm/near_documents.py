@@ -7,10 +7,11 @@ counted on the full sets of shingles.
 
 A pair at the threshold of 0.8 shares no band with a probability of 4 in
 10,000, and more similar pairs far less.  Groups of copies are joined without
-listing their pairs: within each band all documents are first compared with two
-of them.  The documents of bands that still hold different groups are then
-joined exactly: two sets that are similar enough share at least one of their
-rarest shingles, so only documents of different groups that do are compared.
+listing their pairs.  Every document goes to a home, the smallest document that
+it shares a band with; copies mostly have one home.  The documents of a home are
+compared in blocks of bounded size, and so are those of two homes that meet in a
+band.  A task compares whole shingle sets and returns only the links that hold
+its documents together, never more than it has documents.
 """
 
 from __future__ import annotations
@@ -20,17 +21,18 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrec.llm.tables import components, read, smallest_members, store
+from sessionrec.llm.tables import read, smallest_members, store
 from sessionrec.session import ship_package
 
 SIMILARITY = 80  # per cent
 HALVES = 16
 HALF_HASHES = 4
 REMEMBERED_WORDS = 1_000_000
-BUCKETS = 2 ** 18
+BLOCK_SHINGLES = 2 ** 18
+ROW_SHINGLES = 512  # what a document counts for in a block besides its shingles
 
 
 class Shingler:
@@ -128,39 +130,67 @@ def bands(nodes: DataFrame) -> DataFrame:
     return halves.where("half >= 0").join(second, "node").select(F.xxhash64("half", "half2").alias("band"), "node")
 
 
-def unlike_groups(sets: DataFrame, similarity: int) -> DataFrame:
-    """Pairs ``(a, b)`` from different groups that may be similar enough, for ``sets(node, group, shingles)``.
+def meetings(members: DataFrame) -> DataFrame:
+    """Groups ``(a, b, node)`` of documents to compare, for ``members(band, node, low)``.
 
-    Shingles are ordered by how often they occur, counted in a fixed number of
-    buckets, and by value.  Sets with enough in common share one of their first
-    n - ceil(similarity * n) + 1 shingles; a pair is taken from the first they share.
+    ``low`` is the smallest node of the band.  Any two nodes of a band meet in a
+    group: that of their home, where ``a = b``, or that of their two homes.
     """
-    counts = store(sets.select(F.explode("shingles").alias("s")).groupBy(F.pmod("s", F.lit(BUCKETS)).alias("bucket"))
-                   .agg(F.count(F.lit(1)).alias("n")), "shingle_counts")
-    table = sets.sparkSession.range(BUCKETS).join(counts, F.col("id") == F.col("bucket"), "left").agg(
-        F.sort_array(F.collect_list(F.struct("id", F.coalesce("n", F.lit(0)).alias("n")))).alias("rows")).select("rows.n")
-    ordered = F.sort_array(F.transform("shingles", lambda s: F.struct(
-        F.get(F.col("count"), F.pmod(s, F.lit(BUCKETS)).cast("int")).alias("n"), s.alias("s"))))
-    size = F.size("shingles")
-    rare = store(sets.withColumn("count", store(table, "shingle_counts").scalar()).select("node", "group", F.transform(
-        F.slice(ordered, 1, size - F.ceil(size * similarity / 100).cast("int") + 1), lambda x: x["s"]).alias("rare")), "rare")
-    rows = rare.select("node", "group", "rare", F.explode("rare").alias("s"))
-    mixed = rows.groupBy("s").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("s")
-    left, right = (rows.join(mixed, "s").alias(side) for side in "lr")
-    first = F.get(F.array_intersect("l.rare", "r.rare"), F.lit(0)) == F.col("l.s")
-    return left.join(right, (F.col("l.s") == F.col("r.s")) & (F.col("l.group") < F.col("r.group")) & first).select(
-        F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
-
-
-def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """The ``pairs(a, b)`` whose shingle sets have at least ``similarity`` per cent in common."""
-    both = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    x, y = F.size("x"), F.size("y")
-    close = 100 * F.least(x, y) >= similarity * F.greatest(x, y)
-    common = F.when(close, F.size(F.array_intersect("x", "y"))).otherwise(0)
-    return both.select("a", "b", common.alias("common"), (x + y).alias("total")).where(
-        100 * F.col("common") >= similarity * (F.col("total") - F.col("common"))).select("a", "b")
+    homes = store(members.groupBy("node").agg(F.min("low").alias("home")), "homes")
+    homed = members.select("band", "node").join(homes, "node")
+    mixed = homed.groupBy("band").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high")
+    crossing = store(homed.join(mixed.select("band"), "band"), "crossing")
+    known = crossing.select("band", "home").distinct()
+    two = known.withColumnRenamed("home", "a").join(known.withColumnRenamed("home", "b"), "band").where("a < b")
+    across = crossing.join(two, "band").where("home in (a, b)").select("a", "b", "node").distinct()
+    return homes.select(F.col("home").alias("a"), F.col("home").alias("b"), "node").union(across)
+
+
+def holding_links(nodes: np.ndarray, starts: np.ndarray, shingles: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links that join all similar sets of a block, at most one per set; set i begins at ``starts[i]``."""
+    kinds, kind = np.unique(shingles, return_inverse=True)
+    ends = np.append(starts[1:], len(shingles))
+    size, left = ends - starts, np.ones(len(nodes), bool)
+    links, reached = [], []
+    for first in range(len(nodes)):
+        if left[first]:
+            left[first] = False
+            reached.append(first)
+        while reached and left.any():
+            at = reached.pop()
+            held = np.zeros(len(kinds), np.uint8)
+            held[kind[starts[at]:ends[at]]] = 1
+            common = np.add.reduceat(held[kind], starts, dtype=np.int64)
+            found = np.flatnonzero(left & (100 * common >= similarity * (size + size[at] - common)))
+            left[found] = False
+            reached.extend(found)
+            links.extend((nodes[at], nodes[other]) for other in found)
+        reached.clear()
+    return links
+
+
+def linked(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links ``(a, b)`` that join all similar documents of each of the ``groups(a, b, node)``.
+
+    A group is dealt into parts of bounded size, and each two parts are one task's block.
+    """
+    sized = store(groups.join(sets.select("node", F.size("shingles").alias("size")), "node"), "groups")
+    parts = sized.groupBy("a", "b").agg(
+        F.ceil(F.sum(F.col("size") + ROW_SHINGLES) / BLOCK_SHINGLES).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    dealt = sized.join(parts.where("n > 1"), ["a", "b"]).select(
+        "a", "b", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = dealt.select(F.xxhash64("a", "b", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node")
+
+    def compare(block: pa.Table) -> pa.Table:
+        block = block.combine_chunks()
+        lists = block["shingles"].combine_chunks()
+        starts = lists.offsets.to_numpy()
+        found = holding_links(block["node"].to_numpy(), starts[:-1] - starts[0], lists.flatten().to_numpy(), similarity)
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return blocks.join(sets, "node").groupBy("block").applyInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -187,19 +217,7 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY
         text_of.withColumnRenamed("text_hash", "hash"), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
     sets = store(shingle_sets(texts, width).dropDuplicates(["node"]), "shingles")
 
-    def pair(a: Column, b: Column) -> list[Column]:
-        return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-    node, low, high = F.col("node"), F.col("low"), F.col("high")
-    compared = members.select(*pair(node, low)).union(members.select(*pair(node, high))).where("a < b").distinct()
-    links = store(confirmed(compared, sets, similarity), "links")
-    grouped = members.select("band", "node").join(components(links), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("group"))
-    split = grouped.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    still_open = grouped.join(split.select("band"), "band").select("node", "group").distinct()
-    rest = store(unlike_groups(sets.join(still_open, "node"), similarity), "pairs")
-    links = links.union(confirmed(rest, sets, similarity))
-
+    links = store(linked(meetings(members), sets, similarity), "links")
     found = nodes.select("node", "set_key").join(smallest_members(nodes.select("node", "doc_id"), links, "doc_id"), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return sketched.join(found, "set_key", "left").select(
