@@ -32,6 +32,7 @@ HALVES = 16
 HALF_HASHES = 4
 REMEMBERED_WORDS = 1_000_000
 BLOCK_SHINGLES = 2 ** 18
+MARKS = 2 ** 26  # bits, so 8 MB in all
 ROW_SHINGLES = 512  # what a document counts for in a block besides its shingles
 
 
@@ -117,6 +118,21 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
     return texts.select("node", "text").mapInArrow(run, "node long, shingles array<long>")
 
 
+def likely_among(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose ``text_hash`` may be in ``wanted``, and all that are.
+
+    Keeps most other texts out of the shuffle that follows.  The hashes are
+    marked in a bitmap that is broadcast; its size does not depend on the data.
+    """
+    mark = F.pmod("text_hash", F.lit(MARKS)) + 1
+    marks = wanted.groupBy(F.bitmap_bucket_number(mark).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    place = F.bitmap_bit_position(mark)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bit = F.floor(byte / F.pow(F.lit(2), place % 8)) % 2
+    return docs.join(F.broadcast(marks), F.bitmap_bucket_number(mark) == F.col("bucket")).where(bit == 1).drop("bucket", "bits")
+
+
 def bands(nodes: DataFrame) -> DataFrame:
     """``band, node`` for each band that a document may share with another.
 
@@ -213,7 +229,8 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY
 
     text_of = store(heads.join(members.select("node").distinct(), "node", "left_semi").select(
         "node", F.col("doc_id").alias("of"), "text_hash"), "candidates")
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(
+    hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    texts = likely_among(hashed, text_of).join(
         text_of.withColumnRenamed("text_hash", "hash"), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
     sets = store(shingle_sets(texts, width).dropDuplicates(["node"]), "shingles")
 
