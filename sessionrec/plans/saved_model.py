@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import SessionModel
-from sessionrec.plans.logs import interactions
+from sessionrec.plans.logs import interactions, read_interactions
 from sessionrec.session import fresh_path, materialize, report
 from sessionrec.sources.tables import (RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_table,
                                        write_delimited)
@@ -32,6 +32,15 @@ def session_states(spark: SparkSession, folder: str) -> DataFrame:
     return sc.session_states(saved_model(spark, folder), interactions(spark, folder))
 
 
+def session_states_long(spark: SparkSession, folder: str) -> DataFrame:
+    """State after every known event of a log in which one session holds most events.
+
+    The state runs through the whole session: it is carried from batch to batch,
+    so memory does not grow with the session's length.
+    """
+    return sc.session_states(saved_model(spark, folder), read_interactions(read_table(spark, folder, "long_sessions")))
+
+
 def score_next_items(spark: SparkSession, folder: str) -> DataFrame:
     """Raw score of the true next item of every pair."""
     return sc.score_next_items(saved_model(spark, folder), interactions(spark, folder))

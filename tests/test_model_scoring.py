@@ -10,8 +10,8 @@ import pytest
 
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import SessionModel
-from sessionrec.plans.logs import interactions
-from sessionrec.plans.saved_model import saved_model
+from sessionrec.plans.logs import interactions, read_interactions
+from sessionrec.plans.saved_model import saved_model, session_states_long
 
 
 def sigmoid(x):
@@ -69,6 +69,20 @@ def test_session_states(setup):
     assert n == len(got)
 
 
+def test_states_run_through_a_very_long_session(spark, small_dir, setup):
+    _, _, ref, _ = setup
+    log = read_interactions(spark.read.parquet(f"{small_dir}/long_sessions.parquet"))
+    rows = session_states_long(spark, small_dir).toPandas().sort_values(["SessionId", "position"])
+    got = {sid: part for sid, part in rows.groupby("SessionId")}
+    n = 0
+    for sid, items, states in ref.sessions(log.toPandas()):
+        assert got[sid]["position"].tolist() == list(range(1, len(items) + 1))
+        assert got[sid]["item_idx"].tolist() == list(items)
+        assert np.allclose(np.stack(got[sid]["state"]), np.stack(states), atol=1e-6)
+        n += len(items)
+    assert n == len(rows)
+
+
 def test_ranks_scores_and_losses(setup):
     model, log, ref, pdf = setup
     ranks = {(r["SessionId"], r["position"]): r for r in sc.target_ranks(model, log).collect()}
