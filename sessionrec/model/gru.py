@@ -19,7 +19,9 @@ and the target's score is computed the same way as every other score.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 
@@ -32,6 +34,9 @@ RECURRENT_NAMES = INPUT_MATRICES + STATE_MATRICES + BIASES
 # Added inside the logarithm of both losses.
 LOSS_EPSILON = 1e-24
 
+# Scores (examples x items) that a task holds at once: 32 MB in float64.
+TILE_SCORES = 2 ** 22
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1.0 + np.tanh(0.5 * x))
@@ -144,6 +149,25 @@ def check_finite(S: np.ndarray) -> None:
         raise ValueError("a score is NaN; the model is broken")
 
 
+def row_tiles(examples: int, items: int) -> list[slice]:
+    """Slices of the examples whose scores of all ``items`` stay within ``TILE_SCORES``, one example at least."""
+    step = max(1, TILE_SCORES // max(1, items))
+    return [slice(at, at + step) for at in range(0, max(1, examples), step)]
+
+
+def in_tiles(per_example: int) -> Callable:
+    """Run a kernel tile by tile; its first ``per_example`` arguments have a row per example, the next is V."""
+    def wrap(kernel: Callable) -> Callable:
+        @wraps(kernel)
+        def run(*args):
+            rows, rest = args[:per_example], args[per_example:]
+            parts = [kernel(*(a[tile] for a in rows), *rest) for tile in row_tiles(len(rows[0]), len(rest[0]))]
+            return tuple(np.concatenate(column) for column in zip(*parts))
+        return run
+    return wrap
+
+
+@in_tiles(2)
 def rank_counts(H: np.ndarray, target_scores: np.ndarray, V: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row: items scoring strictly above the target score, and items scoring equal to it."""
     S = H @ V.T + b
@@ -164,10 +188,18 @@ def top_k(H: np.ndarray, V: np.ndarray, b: np.ndarray, k: int, offset: int = 0):
 
     Returns (row, item index + offset, score) arrays, rows in order, best first.
     """
-    n_items = V.shape[0]
-    kk = min(k, n_items)
+    kk = min(k, len(V))
     if kk == 0 or len(H) == 0:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    parts = []
+    for tile in row_tiles(len(H), len(V)):
+        row, item, score = _top_k_tile(H[tile], V, b, kk)
+        parts.append((row + tile.start, item + offset, score))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def _top_k_tile(H: np.ndarray, V: np.ndarray, b: np.ndarray, kk: int):
+    n_items = len(V)
     S = H @ V.T + b
     check_finite(S)
     kth = np.partition(S, n_items - kk, axis=1)[:, n_items - kk]
@@ -178,7 +210,7 @@ def top_k(H: np.ndarray, V: np.ndarray, b: np.ndarray, k: int, offset: int = 0):
     cand_r, cand_c, exact = cand_r[order], cand_c[order], exact[order]
     first = np.searchsorted(cand_r, cand_r, side="left")
     keep = (np.arange(len(cand_r)) - first) < kk
-    return cand_r[keep], cand_c[keep] + offset, exact[keep]
+    return cand_r[keep], cand_c[keep], exact[keep]
 
 
 def softmax_partials(S: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -194,6 +226,7 @@ def elu(S: np.ndarray, alpha: float) -> np.ndarray:
     return np.where(S > 0, S, alpha * np.expm1(np.minimum(S, 0.0)))
 
 
+@in_tiles(3)
 def cross_entropy_partials(H, target_scores, target_support, V, b, support, logq):
     """Per row: (max, sum of exp) of the popularity-corrected scores, and the target's corrected score."""
     S = H @ V.T + b
@@ -205,6 +238,7 @@ def cross_entropy_partials(H, target_scores, target_support, V, b, support, logq
     return m, z, target_scores
 
 
+@in_tiles(3)
 def bpr_max_partials(H, target_scores, target_idx, V, b, offset, elu_param):
     """Per row, over the negatives (every item but the target) of this block:
     max m, Z = sum exp(s - m), A = sum exp(s - m) sigmoid(s_t - s), Q = sum exp(s - m) s^2.

@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from sessionrec.model import gru
 from sessionrec.model.saved import DEFAULT_BLOCK_BYTES, ItemBlock, SessionModel
@@ -55,7 +56,7 @@ def model_events(model: SessionModel, log: DataFrame) -> DataFrame:
             .sortWithinPartitions(SESSION, TIME, ITEM))
 
 
-def _scan(events: DataFrame, model: SessionModel, per_batch: Callable, schema: str) -> DataFrame:
+def _scan(events: DataFrame, model: SessionModel, per_batch: Callable, schema: str | StructType) -> DataFrame:
     """Run the recurrence over session-ordered events and apply ``per_batch`` to each batch."""
     ship_package(model.spark)
     rnn_bc = model.spark.sparkContext.broadcast(model.recurrent)
@@ -126,22 +127,38 @@ def _per_block(model: SessionModel, block_bytes: int, make: Callable, schema: st
                events: DataFrame) -> list[DataFrame]:
     """One scored frame per item block.
 
-    A single block stays lazy.  With several, the events are stored once and
-    each block is broadcast, scored into a stored partial result and released
-    before the next, so the driver never holds more than one block.
+    A single block stays lazy.  With several, the recurrence runs once and its
+    states are stored with the events; each block is broadcast, scored into a
+    stored partial result and released before the next, so the driver never
+    holds more than one block.
     """
     ranges = model.item_ranges(block_bytes)
     if len(ranges) == 1:
         return [_scan(events, model, make(model.broadcast_block(*ranges[0])), schema)]
-    events = materialize(events)
+
+    def with_states(batch: pa.RecordBatch, states: np.ndarray) -> pa.RecordBatch:
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(states.reshape(-1)), states.shape[1])
+        return batch.append_column("state", lists.cast(pa.list_(pa.float64())))
+
+    stated = materialize(_scan(events, model, with_states, StructType(events.schema.fields + [
+        StructField("state", ArrayType(DoubleType()))])))
     parts = []
     for lo, hi in ranges:
         block = model.broadcast_block(lo, hi)
-        parts.append(materialize(_scan(events, model, make(block), schema)))
+        parts.append(materialize(stated.mapInArrow(_from_states(make(block)), schema)))
         block.broadcast.destroy()
     return parts
 
 
+def _from_states(per_batch: Callable) -> Callable:
+    """Apply ``per_batch`` to batches that carry their states."""
+    def run(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield per_batch(batch, _matrix(batch.column("state"), batch.num_rows))
+    return run
+
+
 def target_ranks(model: SessionModel, log: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Rank of every true next item among all items under the three tie rules."""
     events = model_events(model, log)

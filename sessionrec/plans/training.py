@@ -141,11 +141,11 @@ class TuningResult:
 
 def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int = 50, seed: int = 42,
          cutoff: int = 20, final_cutoffs=sc.DEFAULT_CUTOFFS, fixed: dict | None = None,
-         parallel: int | None = None, metric: str = "recall") -> TuningResult:
+         parallel: int = 4, metric: str = "recall") -> TuningResult:
     """Fit and evaluate every trial on the tuning split; pick the best ``metric``, ties to the lowest trial.
 
     The train side is sequenced and stored once; trials run as concurrent Spark
-    jobs over those stored sequences.
+    jobs over those stored sequences, ``parallel`` at a time.
     """
     spark = log.sparkSession
     split = lg.tuning_split(log)
@@ -166,9 +166,7 @@ def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int
         row = sc.evaluate(result.model, valid, [cutoff], "conservative").first()
         return trial, float(row["recall"]), float(row["mrr"])
 
-    # Each fit occupies one task per shard; run as many fits at once as fill the cores.
-    workers = parallel or max(1, spark.sparkContext.defaultParallelism // max(1, prepared.n_shards))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
         scores = list(pool.map(run, sorted(trials)))
     if metric not in ("recall", "mrr"):
         raise ValueError(f"unknown metric '{metric}'; use recall or mrr")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sessionrec.model import scoring as sc
 from sessionrec.model import training as tr
+from sessionrec.model.gru import Recurrent
 from sessionrec.plans.training import trial_table_of
 
 
@@ -133,6 +134,45 @@ def test_long_sessions_are_cut_into_overlapping_segments(spark):
     assert sum(n - 1 for n in by_session[1]) == 2499  # every adjacent pair once
 
 
+def test_segments_start_from_the_state_of_their_session(spark):
+    rows = pd.DataFrame({"SessionId": [1] * 95 + [2] * 3, "ItemId": [str(i * i % 17) for i in range(98)],
+                         "Time": [float(i) for i in range(98)]})
+    log = spark.createDataFrame(rows)
+    prepared = tr.prepare(log, n_shards=2, max_segment=20)
+    model = tr.fit_prepared(prepared, dict(SMALL, n_epochs=1), seed=3).model
+    items = model.items.orderBy("item_idx").toPandas()
+    table = np.column_stack([np.stack(items["vector"]), items["bias"]]).astype(float)
+    w = Recurrent.from_named(model.recurrent)
+    weights = spark.sparkContext.broadcast({"params": {"item": table, "Wi": w.Wi, "Wh": w.Wh, "bi": w.bi, "bh": w.bh}})
+    starts = {r["segment"]: r["start"] for r in tr.starting_states(prepared.sequences, weights).collect()}
+    states = {r["position"]: r["state"] for r in sc.session_states(model, log).where("SessionId = 1").collect()}
+    assert sorted(starts) == [1, 2, 3, 4]
+    for segment, start in starts.items():
+        assert np.allclose(start, states[20 * segment], atol=1e-6)
+
+
+def test_rounds_hold_equal_numbers_of_events(spark, planted):
+    train, _ = planted
+    prepared = tr.prepare(train, n_shards=2, rounds=4)
+    sizes = [r["n"] for r in prepared.sequences.groupBy("round").agg(F.sum("size").alias("n")).orderBy("round").collect()]
+    assert len(sizes) == 4 and max(sizes) - min(sizes) <= 24
+    assert not tr.fit_prepared(prepared, dict(SMALL, n_epochs=1), seed=3).model.failed
+
+
+def test_the_number_of_partitions_does_not_change_the_model(spark, planted):
+    train, _ = planted
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    vectors = []
+    try:
+        for partitions in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            items = tr.fit(train.repartition(int(partitions)), dict(SMALL, n_epochs=2), seed=3).model.items
+            vectors.append(np.stack(items.orderBy("item_idx").toPandas()["vector"]))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert np.array_equal(*vectors)
+
+
 def test_parameter_validation():
     assert tr.coerce_params({"layers": "64", "constrained_embedding": "True"})["layers"] == [64]
     with pytest.raises(ValueError, match="unknown parameter"):
