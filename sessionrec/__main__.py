@@ -1,4 +1,7 @@
-"""Run one job from the command line: ``python -m sessionrec JOB FOLDER [OUT]``.
+"""Run one job from the command line: ``python -m sessionrec JOB FOLDER [OUT] [OPTIONS]``.
+
+OPTIONS are the job's own arguments as a JSON object, such as
+``{"as_of": "2025-05-31", "out": "/data/recommendations", "params": {"n_epochs": 5}}``.
 
 The job's result is written as Parquet to OUT (or only counted when OUT is
 omitted).  Any error prints its trace and exits with status 1, so a scheduler
@@ -7,6 +10,7 @@ sees the failure; a rerun starts over and replaces every output.
 
 from __future__ import annotations
 
+import json
 import logging
 import sys
 import traceback
@@ -24,6 +28,7 @@ JOBS = {
     "evaluate_saved_model": saved_model.evaluate_saved_model,
     "publish_recommendations": saved_model.publish_recommendations,
     "train_and_evaluate": training.train_and_evaluate,
+    "evaluate_stored_model": training.evaluate_stored_model,
     "tune_parameters": training.tune_parameters,
     "recommendation_job": training.recommendation_job,
     "scheduled_recommendations": training.scheduled_recommendations,
@@ -34,15 +39,17 @@ JOBS = {
 
 def main(argv: list[str]) -> int:
     if len(argv) < 2 or argv[0] not in JOBS:
-        print(f"usage: python -m sessionrec JOB FOLDER [OUT]; jobs: {', '.join(sorted(JOBS))}", file=sys.stderr)
+        print(f"usage: python -m sessionrec JOB FOLDER [OUT] [OPTIONS]; jobs: {', '.join(sorted(JOBS))}", file=sys.stderr)
         return 2
     name, folder = argv[0], argv[1]
-    out = argv[2] if len(argv) > 2 else None
+    rest = argv[2:]
+    options = json.loads(rest.pop()) if rest and rest[-1].startswith("{") else {}
+    out = rest[0] if rest else None
     logging.basicConfig(format="%(message)s")
     logging.getLogger("sessionrec").setLevel(logging.INFO)
     try:
         spark = build_session(master=None, app=f"sessionrec-{name}")
-        result = JOBS[name](spark, folder)
+        result = JOBS[name](spark, folder, **options)
         if out:
             result.write.mode("overwrite").parquet(out)
         else:

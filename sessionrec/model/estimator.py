@@ -38,14 +38,14 @@ class SessionRecommender(Estimator, _LogParams, HasSeed):
 
     modelParams = Param(Params._dummy(), "modelParams", "model parameters (layers, loss, batch_size, ...)",
                         TypeConverters.identity)
-    numShards = Param(Params._dummy(), "numShards", "training shards (default: from the log size)",
+    numShards = Param(Params._dummy(), "numShards", "training shards",
                       TypeConverters.identity)
 
     def __init__(self, sessionCol: str = "SessionId", itemCol: str = "ItemId", timeCol: str = "Time",
-                 k: int = 20, modelParams: dict | None = None, numShards: int | None = None, seed: int = 42):
+                 k: int = 20, modelParams: dict | None = None, numShards: int = tr.DEFAULT_SHARDS, seed: int = 42):
         super().__init__()
         self._setDefault(sessionCol="SessionId", itemCol="ItemId", timeCol="Time", k=20, modelParams={},
-                         numShards=None, seed=42)
+                         numShards=tr.DEFAULT_SHARDS, seed=42)
         self._set(sessionCol=sessionCol, itemCol=itemCol, timeCol=timeCol, k=k, modelParams=modelParams or {},
                   numShards=numShards, seed=seed)
 

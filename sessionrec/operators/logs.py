@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sessionrec.session import materialize
+
 # Hold-out length of the job's time split, in seconds (one day).
 DEFAULT_HOLDOUT = 86_400
 
@@ -51,25 +53,22 @@ def seed_items(log: DataFrame, item: str = "ItemId") -> DataFrame:
     return log.select(item).distinct()
 
 
-def time_split(log: DataFrame, holdout: float = DEFAULT_HOLDOUT, session: str = "SessionId",
-               time: str = "Time", train_label: str = "train", test_label: str = "test") -> DataFrame:
+def time_split(log: DataFrame, holdout: float = DEFAULT_HOLDOUT, session: str = "SessionId", time: str = "Time",
+               train_label: str = "train", test_label: str = "test", min_length: int = 1) -> DataFrame:
     """Adds ``split``: whole sessions ending strictly before max(time) - holdout are train.
 
-    The log-wide maximum is one scalar, resolved before the split; the per-session
-    maximum is an aggregation joined back on the session key.
+    Sessions of fewer than ``min_length`` events go, before the maximum is taken.
+    One stored row per session serves the length, the maximum and the split.
     """
-    tmax = log.agg(F.max(time)).first()[0]
-    if tmax is None:
-        return log.withColumn("split", F.lit(None).cast("string"))
-    ends = log.groupBy(session).agg(F.max(time).alias("_end"))
-    return (log.join(ends, session).select(*log.columns, "_end")
-            .withColumn("split", F.when(F.col("_end") < F.lit(tmax) - F.lit(holdout), F.lit(train_label))
-                        .otherwise(F.lit(test_label)))
-            .drop("_end"))
+    ends = materialize(log.groupBy(session).agg(F.max(time).alias("_end"), F.count(F.lit(1)).alias("_n"))
+                       .where(F.col("_n") >= min_length).drop("_n"))
+    last = ends.agg(F.max("_end")).first()[0]
+    label = F.when(F.col("_end") < F.lit(last) - F.lit(holdout), F.lit(train_label)).otherwise(F.lit(test_label))
+    return log.join(ends, session).select(*log.columns, (F.lit(None).cast("string") if last is None else label).alias("split"))
 
 
 def tuning_split(log: DataFrame, holdout: float = DEFAULT_HOLDOUT, session: str = "SessionId",
                  time: str = "Time") -> DataFrame:
     """Splits the train side of a time split again into 'train_tr' and 'valid'."""
-    train = time_split(log, holdout, session, time).where(F.col("split") == "train").drop("split")
+    train = materialize(time_split(log, holdout, session, time).where(F.col("split") == "train").drop("split"))
     return time_split(train, holdout, session, time, train_label="train_tr", test_label="valid")

@@ -74,7 +74,7 @@ def _finish(spark: SparkSession, rows: DataFrame, out: str | None) -> PreparedLo
     rows = materialize(rows.select(F.col(SESSION).cast("long"), F.col(ITEM).cast("long"),
                                    F.col(TIME).cast("long"), "split"))
     train = rows.where(F.col("split") == "train").select(SESSION, ITEM, TIME)
-    train_path = write_delimited(train.orderBy(SESSION, TIME, ITEM), f"{base}/train_tsv", sep="\t", header=True)
+    train_path = write_delimited(train, f"{base}/train_tsv", sep="\t", header=True)
     test_path = f"{base}/test"
     rows.where(F.col("split") == "test").select(SESSION, ITEM, TIME).write.mode("overwrite").parquet(test_path)
     stats = lg.dataset_stats(train).first().asDict()
@@ -82,30 +82,29 @@ def _finish(spark: SparkSession, rows: DataFrame, out: str | None) -> PreparedLo
     return PreparedLog(rows, train_path, test_path, stats)
 
 
-def prepare_export(export: DataFrame, out: str | None = None, min_support: int = 4, min_length: int = 4,
-                   holdout: int = lg.DEFAULT_HOLDOUT) -> PreparedLog:
-    """Item support filter, minute parsing, session length filter and time split, one pass each.
+def split_export(export: DataFrame, min_support: int = 4, min_length: int = 4,
+                 holdout: int = lg.DEFAULT_HOLDOUT) -> DataFrame:
+    """Item support filter, minute parsing, session length filter and time split.
 
     Items are not filtered again after the session filter, so an item may end
-    with fewer than ``min_support`` rows.
+    with fewer than ``min_support`` rows.  The export is read twice, to count
+    items and to filter them; what stays is stored.
     """
-    spark = export.sparkSession
-    rows = export_log(export)
-    rows = lg.min_item_support(rows, min_support, item="uid")
-    rows = rows.select(SESSION, F.col("uid").alias(ITEM), parse_minute_label(F.col("vtime")).alias(TIME))
-    rows = lg.min_session_length(rows, min_length, session=SESSION)
-    rows = lg.time_split(rows, holdout, SESSION, TIME)
-    return _finish(spark, rows, out)
+    rows = lg.min_item_support(export_log(export), min_support, item="uid")
+    rows = materialize(rows.select(SESSION, F.col("uid").alias(ITEM), parse_minute_label(F.col("vtime")).alias(TIME)))
+    return lg.time_split(rows, holdout, SESSION, TIME, min_length=min_length)
+
+
+def prepare_export(export: DataFrame, out: str | None = None) -> PreparedLog:
+    """The split export, with both sides written."""
+    return _finish(export.sparkSession, split_export(export), out)
 
 
 def prepare_numeric(log: DataFrame, out: str | None = None) -> PreparedLog:
     """The notebook variant: sessions of 2+, items of 1+, sessions of 1+, a 15-second holdout."""
-    spark = log.sparkSession
-    rows = lg.min_session_length(log, 2, SESSION)
-    rows = lg.min_item_support(rows, 1, ITEM)
-    rows = lg.min_session_length(rows, 1, SESSION)
-    rows = lg.time_split(rows, 15, SESSION, TIME)
-    return _finish(spark, rows, out)
+    rows = materialize(lg.min_session_length(log, 2, SESSION))
+    rows = lg.time_split(lg.min_item_support(rows, 1, ITEM), 15, SESSION, TIME)
+    return _finish(log.sparkSession, rows, out)
 
 
 def numeric_log(export: DataFrame) -> DataFrame:
@@ -127,8 +126,8 @@ def preprocess_numeric_log(spark: SparkSession, folder: str, out: str | None = N
 
 def seed_items(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct train items of the prepared export: the items that get recommendations."""
-    prepared = prepare_export(read_table(spark, folder, "training_export"))
-    return lg.seed_items(prepared.train, ITEM)
+    rows = split_export(read_table(spark, folder, "training_export"))
+    return lg.seed_items(rows.where(F.col("split") == "train").select(F.col(ITEM).cast("long")), ITEM)
 
 
 # ---------------------------------------------------------------- interaction log

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,15 @@ def train_and_evaluate(spark: SparkSession, folder: str, session_key: str = "Ses
     return train_and_evaluate_run(log).metrics
 
 
+def evaluate_stored_model(spark: SparkSession, folder: str, model: str, logs: list[str],
+                          cutoffs=sc.DEFAULT_CUTOFFS) -> DataFrame:
+    """Recall and MRR of the model saved at ``model`` on each of the tables ``logs``."""
+    loaded = SessionModel.load(spark, model)
+    return reduce(DataFrame.unionByName, [
+        sc.evaluate(loaded, read_interactions(read_table(spark, folder, name)), cutoffs).withColumn("log", F.lit(name))
+        for name in logs])
+
+
 # ---------------------------------------------------------------- random search
 
 def trial_table_of(space: DataFrame, name: str = "xe", n_trials: int = 50, seed: int = 42) -> DataFrame:
@@ -213,18 +223,18 @@ def recommend_from_rows(export: DataFrame, out: str, k: int = 31, params: dict |
     return loaded.select("pkey", "recs", "score", F.col("rank").cast("int"))
 
 
-def recommendation_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def recommendation_job(spark: SparkSession, folder: str, out: str | None = None, params: dict | None = None) -> DataFrame:
     """The scheduled job over exported training rows: 30 or 31 recommendations per train item."""
     export = read_table(spark, folder, "training_export")
-    return recommend_from_rows(export, out or fresh_path(spark, "recommendation_job"))
+    return recommend_from_rows(export, out or fresh_path(spark, "recommendation_job"), params=params)
 
 
 def scheduled_recommendations(spark: SparkSession, folder: str, as_of: str = lb.DEFAULT_AS_OF,
-                              out: str | None = None) -> DataFrame:
+                              out: str | None = None, params: dict | None = None) -> DataFrame:
     """Clickstream and catalog to a published table of product-to-product recommendations."""
     base = out or fresh_path(spark, "scheduled")
     tables = lb.label_tables(spark, folder, as_of, f"{base}/labels")
-    recs = recommend_from_rows(tables["training_rows"], f"{base}/job",
+    recs = recommend_from_rows(tables["training_rows"], f"{base}/job", params=params,
                                labels={"product_labels": tables["product_labels"],
                                        "session_labels": tables["session_labels"]})
     decoded = decode_recommendations(recs, tables["product_labels"], "pid", "product_id")

@@ -7,9 +7,12 @@ does not need: Catalyst prunes columns and pushes filters into the scan.
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Schemas of the raw inputs, as stored.
@@ -100,6 +103,20 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
 
 
 def publish(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return the stored table."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Replace the table at ``path`` with ``df`` and return the stored table.
+
+    Each call writes a version of its own and then names it in ``path/versions``,
+    by one small file.  Until then, and for good if the write fails,
+    ``read_published`` gives the version before.  Old versions are kept.
+    """
+    spark, version = df.sparkSession, f"version-{uuid.uuid4().hex}"
+    df.write.parquet(f"{path}/{version}")
+    (spark.range(0, 1, 1, 1).select(F.lit(time.time_ns()).alias("written"), F.lit(version).alias("version"))
+     .write.mode("append").parquet(f"{path}/versions"))
+    return read_published(spark, path)
+
+
+def read_published(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a published table."""
+    newest = spark.read.parquet(f"{path}/versions").agg(F.max_by("version", "written")).first()[0]
+    return spark.read.parquet(f"{path}/{newest}")

@@ -11,7 +11,7 @@ from oracle import rows_of_spark
 from sessionrec.operators import clickstream as cs
 from sessionrec.plans.logs import read_interactions
 from sessionrec.plans.saved_model import export_and_load
-from sessionrec.sources.tables import RECOMMENDATION_FILE_SCHEMA, read_delimited
+from sessionrec.sources.tables import RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_published
 from sessionrec.streaming import streams
 
 
@@ -76,3 +76,13 @@ def test_malformed_recommendation_line_fails(spark, tmp_path):
     (path / "part-0.csv").write_text("1,2,0.5,1\n1,x,0.3,2\n")  # made-up malformed line
     with pytest.raises(Exception):
         read_delimited(spark, str(path), RECOMMENDATION_FILE_SCHEMA, header=False).collect()
+
+
+def test_a_failed_publish_leaves_the_old_table_readable(spark, tmp_path):
+    path = str(tmp_path / "table")
+    publish(spark.range(5), path)
+    with pytest.raises(Exception):
+        publish(spark.range(9).select(F.raise_error(F.lit("stopped")).cast("long").alias("id")), path)
+    assert read_published(spark, path).count() == 5
+    assert publish(spark.range(7).repartition(3), path).count() == 7
+    assert read_published(spark, path).count() == 7
