@@ -212,10 +212,11 @@ def linked(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
     """Group near-duplicates among ``docs(doc_id, text)``.
 
-    Returns ``doc_id, text_hash, n_shingles, component_id`` per row;
+    Returns ``doc_id, text_hash, n_shingles, component, component_id`` per row;
     ``component_id`` is the smallest id reachable by links.  Null texts and
     texts without words have no shingles and link with nothing; a null id never
-    names a group that has others.
+    names a group that has others.  Groups can share a ``component_id`` where
+    ids are null or repeated; the number ``component`` is the group's own.
     Repeated rows stay, and other columns are not read.
     """
     sketched = store(sketches(docs, width).withColumn("row", F.monotonically_increasing_id()), "sketches")
@@ -238,7 +239,7 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY
     found = nodes.select("node", "set_key").join(smallest_members(nodes.select("node", "doc_id"), links, "doc_id"), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return sketched.join(found, "set_key", "left").select(
-        "doc_id", "text_hash", "n_shingles", component.alias("component_id"))
+        "doc_id", "text_hash", "n_shingles", F.coalesce("component", "row").alias("component"), component.alias("component_id"))
 
 
 def one_of_each(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -247,11 +248,9 @@ def one_of_each(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -
     All columns stay.  Rows that repeat an id and its text count as copies.
     """
     linked = link_documents(docs, width, similarity)
-    kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id", "n_shingles").agg(
-        F.min("text_hash").alias("kept_hash"))
     # Two different texts of a group can share the smallest id; one of them stays.
-    kept = kept.groupBy("component_id", F.when(F.col("n_shingles") == 0, F.col("kept_hash")).alias("alone")).agg(
-        F.min("kept_hash").alias("kept_hash")).select(F.col("component_id").alias("kept_id"), "kept_hash")
+    kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id").agg(
+        F.min("text_hash").alias("kept_hash")).select(F.col("component_id").alias("kept_id"), "kept_hash")
     keyed = docs.withColumn("_hash", F.xxhash64("text"))
     return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_hash") == F.col("kept_hash")), "left_semi")
             .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))

@@ -66,11 +66,13 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
 
 
 def smallest_members(nodes: DataFrame, links: DataFrame, member: str) -> DataFrame:
-    """``(node, component_id)``: the smallest ``member`` of each node's component, for every row of ``nodes``.
+    """``(node, component, component_id)``: each node's component and its smallest ``member``, for every row of ``nodes``.
 
     ``nodes`` has unique ``node`` ids and ``links`` has ends ``a`` and ``b``.
+    ``component`` is a node id, so it tells components apart that have equal or
+    no smallest members.
     """
     placed = store(nodes.join(components(links), "node", "left").select(
         "node", member, F.coalesce("component", "node").alias("component")), "placed")
     least = placed.groupBy("component").agg(F.min(member).alias("component_id"))
-    return placed.join(least, "component").select("node", "component_id")
+    return placed.join(least, "component").select("node", "component", "component_id")

@@ -9,8 +9,8 @@ from sessionrec.llm.near_documents import Shingler, link_documents, one_of_each
 from sessionrec.llm.near_vectors import link_vectors
 
 
-def smallest(ids: list, links) -> list:
-    group = list(range(len(ids)))
+def groups(n: int, links) -> list:
+    group = list(range(n))
 
     def top(i):
         while group[i] != i:
@@ -19,11 +19,15 @@ def smallest(ids: list, links) -> list:
 
     for a, b in links:
         group[top(a)] = top(b)
-    least = {}
-    for i, key in enumerate(ids):
+    return [top(i) for i in range(n)]
+
+
+def smallest(ids: list, links) -> list:
+    group, least = groups(len(ids), links), {}
+    for g, key in zip(group, ids, strict=True):
         if key is not None:
-            least[top(i)] = min(key, least.get(top(i), key))
-    return [least.get(top(i)) for i in range(len(ids))]
+            least[g] = min(key, least.get(g, key))
+    return [least.get(g) for g in group]
 
 
 def texts() -> list:
@@ -53,7 +57,18 @@ def test_documents_match_brute_force(spark, width):
         (str(r[0]), len(s), str(c)) for r, s, c in zip(rows, sets, want, strict=True))
     left = one_of_each(docs, width)
     assert left.columns == docs.columns
-    assert left.count() == len({c for c, s in zip(want, sets, strict=True) if s}) + sum(not s for s in sets)
+    assert left.count() == len(set(groups(len(rows), links)))
+
+
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    """Each group keeps one text, also where ids are null or shared by unrelated texts."""
+    text = [" ".join(f"{name}{i}" for i in range(60)) for name in "abcdefgh"]
+    near = [f"{t} more" for t in text]
+    rows = [(None, text[0]), (None, text[1]), (None, near[1]), (None, text[2]), (7, text[3]), (7, text[4]), (8, near[4]),
+            (7, text[5]), (7, near[5]), (None, near[5]), (7, text[6]), (7, text[6]), (9, text[7]), (None, near[7]), (None, ""), (7, None)]
+    left = one_of_each(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["text"] or "-")[0] for r in left if r["text"] != "") == sorted("abcdefgh-")
+    assert len(left) == 10 and {(7, text[4]), (9, text[7]), (None, "")} <= {tuple(r) for r in left}
 
 
 def test_minhashes_estimate_similarity():
