@@ -20,13 +20,14 @@ WINDOW = 8
 SAMPLE_ROWS = 1000
 
 #: Reason to reject, as a condition on the counts of ``measure`` and on the text.
+#: Scripts without case equal their upper case, so capitals must also be most of the letters.
 RULES = {
     "too_few_words": "n_words < 20",
     "repeated_passages": "100 * n_repeat_words > 30 * n_words",
     "many_symbols": "10 * n_symbols > 3 * n_words",
     "repeated_lines": "n_dup_lines >= 3 and 10 * n_dup_lines > 3 * size(split(text, '\\n'))",
     "word_length": "word_chars < 2 * n_words or word_chars > 15 * n_words",
-    "capitals_only": "text = upper(text)",
+    "capitals_only": r"text = upper(text) and 2 * regexp_count(text, '\\p{Lu}') > regexp_count(text, '\\p{L}')",
     "no_letters": r"not text rlike '\\p{L}'",
 }
 

@@ -42,6 +42,17 @@ def test_order_of_rules_never_changes_the_verdict(spark, monkeypatch):
     assert kept[0] == kept[1] and set(kept[0].values()) == {False, True} or not any(kept[0].values())
 
 
+def test_scripts_without_case_are_not_capitals(spark):
+    """Invented sentences; a few Latin capitals among them change nothing."""
+    sentences = ["ذهب الولد إلى المدرسة في الصباح الباكر ثم عاد", "הילד הלך לבית הספר בבוקר ואז חזר הביתה", "लड़का सुबह जल्दी स्कूल गया और फिर घर आया",
+                 "소년은 아침 일찍 학교에 갔다가 저녁에 집으로 돌아왔다"]
+    good = [" ".join(f"{word}{i}" for i in range(4) for word in s.split()) for s in sentences]
+    capitals = " ".join(f"ÉCOLE{i} HOUSE{i}" for i in range(20))
+    rows = list(enumerate([*good, *[f"{t} USB" for t in good], capitals, f"{capitals} {sentences[0]}", "12 34 " * 20]))
+    kept = {r["doc_id"]: r["kept"] for r in apply_rules(spark.createDataFrame(rows, "doc_id int, text string")).collect()}
+    assert kept == {i: i < 8 for i, _ in rows}
+
+
 def test_every_rule_takes_part_and_empty_tables_work(spark):
     empty = spark.createDataFrame([], "doc_id int, text string")
     assert sorted(quality_rules.order_rules(measure(empty), RULES)) == sorted(RULES)
