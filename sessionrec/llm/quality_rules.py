@@ -82,26 +82,36 @@ def measure(docs: DataFrame) -> DataFrame:
         repeated_words(F.col("_words")).alias("n_repeat_words"))
 
 
-def order_rules(measured: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
-    """Names of ``rules``, most rejections per second first, as measured on a sample of rows."""
-    sample = store(measured.limit(sample_rows), "rules_sample")
+def order_rules(docs: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
+    """Names of ``rules``, most rejections per second first, as measured on a sample of ``docs(doc_id, text)``.
 
-    def timed(condition: str) -> tuple[float, int]:
-        began = time.perf_counter()
-        rejected = sample.agg(F.count_if(F.expr(condition)), F.count_if(F.col("text") == "")).first()[0]
-        return time.perf_counter() - began, rejected
+    The time of a rule includes finding the counts that it needs, and no others.
+    """
+    sample = measure(store(docs.select("doc_id", "text").limit(sample_rows), "rules_sample"))
 
-    timed("n_words < 0")
-    idle = timed("n_words < 0")[0]
+    def timed(condition: str) -> tuple[float, int]:
+        judged = sample.agg(F.count_if(F.expr(condition)), F.count_if(F.col("text") == ""))
+        times = []
+        for _ in range(2):  # the first run also compiles the condition
+            began = time.perf_counter()
+            rejected = judged.first()[0]
+            times.append(time.perf_counter() - began)
+        return min(times), rejected
+
+    idle = timed("text is null")[0]
     found = {name: timed(condition) for name, condition in rules.items()}
     return sorted(rules, key=lambda name: -(found[name][1] + 0.5) / max(found[name][0] - idle, 0.001))
 
 
 def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
-    """Add to ``measure(docs)`` the first rule that rejects the document, ``rejected_by``, and ``kept``."""
+    """Add to ``measure(docs)`` the first rule that rejects the document, ``rejected_by``, and ``kept``.
+
+    Where several rules reject a document, ``rejected_by`` depends on their
+    measured order and can differ from run to run; ``kept`` never does.
+    """
     measured = measure(docs)
     verdict = F.lit(None).cast("string")
-    for name in reversed(order_rules(measured, rules)):
+    for name in reversed(order_rules(docs, rules)):
         verdict = F.when(F.expr(rules[name]), name).otherwise(verdict)
     return measured.withColumn("rejected_by", verdict).withColumn("kept", F.col("rejected_by").isNull())
 

@@ -55,5 +55,13 @@ def test_scripts_without_case_are_not_capitals(spark):
 
 def test_every_rule_takes_part_and_empty_tables_work(spark):
     empty = spark.createDataFrame([], "doc_id int, text string")
-    assert sorted(quality_rules.order_rules(measure(empty), RULES)) == sorted(RULES)
+    assert sorted(quality_rules.order_rules(empty, RULES)) == sorted(RULES)
     assert apply_rules(empty).count() == 0
+
+
+def test_rules_that_need_dear_counts_come_last(spark):
+    """All rules reject every text, so only the cost of finding their counts can order them."""
+    passage = " ".join(f"w{i}" for i in range(1500))
+    docs = spark.createDataFrame([(i, f"{passage} {i} {passage}") for i in range(200)], "doc_id int, text string")
+    rules = {f"{cost}{i}": f"{count} > {i}" for i in range(4) for cost, count in (("dear", "n_repeat_words"), ("cheap", "length(text)"))}
+    assert [name[:-1] for name in quality_rules.order_rules(docs, rules)] == ["cheap"] * 4 + ["dear"] * 4
