@@ -105,6 +105,21 @@ def best_fit(lengths: np.ndarray, capacity: int) -> np.ndarray:
     return bin_of
 
 
+def offers(size: np.ndarray, own: np.ndarray) -> dict[int, tuple[int, ...]]:
+    """One or two of the documents ``own`` for every total length that they can give; one where one suffices."""
+    found: dict[int, tuple[int, ...]] = {}
+    by_length: dict[int, list[int]] = {}
+    for i in own.tolist():
+        by_length.setdefault(int(size[i]), []).append(i)
+    for length, same in by_length.items():
+        found[length] = (same[0],)
+    pairs = sorted(i for same in by_length.values() for i in same[:2])  # a third of equal length adds no total
+    for k, i in enumerate(pairs):
+        for j in pairs[k + 1:]:
+            found.setdefault(int(size[i] + size[j]), (i, j))
+    return found
+
+
 def improve(lengths: np.ndarray, bin_of: np.ndarray, capacity: int) -> np.ndarray:
     """Empty bins by local search among the bins that are not full.
 
@@ -119,20 +134,21 @@ def improve(lengths: np.ndarray, bin_of: np.ndarray, capacity: int) -> np.ndarra
     size, home = lengths[items], bin_of[items]
     spare = capacity - fill
     for donor in np.argsort(fill, kind="stable"):
-        if spare[spare < capacity].sum() - spare[donor] < fill[donor] or spare[donor] <= 0:
+        if spare[donor] <= 0:
+            continue  # filled by the donors before it
+        if spare[spare < capacity].sum() - spare[donor] < fill[donor]:
             break  # the other bins cannot take what it holds
         while fill[donor] > 0:
             own = np.flatnonzero(home == donor)
             others = home != donor
             room = np.where(others, np.minimum(spare[home], capacity), 0)
             roomy = np.where((fill > 0) & (np.arange(len(fill)) != donor), spare, 0)
+            most = roomy.max(initial=0)
             best = (0, None, None)
-            offers = [(i,) for i in own] + [(i, j) for k, i in enumerate(own[:12]) for j in own[k + 1:12]]
-            for offer in offers:
-                given = int(size[list(offer)].sum())
-                if given <= best[0]:
+            for given, offer in offers(size, own).items():
+                if min(given, most) <= best[0]:
                     continue
-                if len(offer) == 1 and roomy.max(initial=0) >= given:
+                if len(offer) == 1 and most >= given:
                     target = int(np.flatnonzero(roomy >= given)[np.argmin(roomy[roomy >= given])])
                     best = (given, offer, ("move", target))
                     continue

@@ -46,6 +46,19 @@ def test_search_never_loses_and_empties_sequences(low, high):
     assert len(set(improve(lengths, best_fit(lengths, 2048), 2048))) <= len(set(best_fit(lengths, 2048)))
 
 
+def test_any_two_documents_can_be_exchanged():
+    """Only the last two of the first sequence's fourteen documents, 4 and 3 long, can make way for one of 5."""
+    lengths = np.array([10] * 12 + [4, 3] + [5, 193] * 100)
+    after = improve(lengths, np.concatenate([np.zeros(14, int), np.arange(200) // 2 + 1]), 200)
+    assert after[12] == after[13] != 0
+
+
+def test_search_goes_on_after_a_sequence_is_full():
+    lengths = np.random.default_rng(2).integers(1, 60, 3000)
+    after = improve(lengths, np.arange(3000) // 34, 2048)
+    assert len(set(after)) == -(-lengths.sum() // 2048)
+
+
 def test_cut_and_empty_table(spark):
     assert cut(1, 4) == [(0, 1)] and cut(4, 4) == [(0, 4)] and cut(9, 4) == [(0, 1), (1, 4), (5, 4)] and cut(8, 4) == [(0, 4), (4, 4)]
     empty = spark.createDataFrame([], "doc_id long, text string")
