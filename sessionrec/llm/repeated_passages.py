@@ -18,7 +18,6 @@ suffixes that no boundary parts by then start with the same passage.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -69,7 +68,7 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def anchored(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, text_hash, n_bytes, digest, anchors`` for ``texts(doc_id, text_hash, text)``."""
+    """``doc_id, text_hash, anchors`` for ``texts(doc_id, text_hash, text)``."""
     anchor = pa.struct([("key", pa.int64()), ("start", pa.int32()), ("size", pa.int32())])
     id_type = texts.schema["doc_id"].dataType.simpleString()
     ship_package(texts.sparkSession)
@@ -78,19 +77,15 @@ def anchored(texts: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                column = part.column(2).to_pylist()
-                found = [anchors(text, length) for text in column]
+                found = [anchors(text, length) for text in part.column(2).to_pylist()]
                 key, start, size = (np.concatenate(x) if x else [] for x in zip(*found, strict=True))
                 ends = np.append(0, np.cumsum([len(f[0]) for f in found])).astype(np.int32)
                 rows = pa.StructArray.from_arrays(
                     [pa.array(key.view(np.int64)), pa.array(start, pa.int32()), pa.array(size, pa.int32())], fields=list(anchor))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array(map(len, column), pa.int64()),
-                     pa.array([hashlib.sha256(text).digest() for text in column]), pa.ListArray.from_arrays(pa.array(ends), rows)],
-                    names=["doc_id", "text_hash", "n_bytes", "digest", "anchors"])
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.ListArray.from_arrays(pa.array(ends), rows)],
+                                                 names=["doc_id", "text_hash", "anchors"])
 
-    return texts.mapInArrow(run, f"doc_id {id_type}, text_hash long, n_bytes long, digest binary, "
-                                 "anchors array<struct<key: long, start: int, size: int>>")
+    return texts.mapInArrow(run, f"doc_id {id_type}, text_hash long, anchors array<struct<key: long, start: int, size: int>>")
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -174,10 +169,10 @@ def first_slices(slices: DataFrame, length: int) -> DataFrame:
 
 
 def cut_texts(texts: DataFrame, length: int) -> DataFrame:
-    """``doc_id, text_hash, n_removed, n_spans, kept`` for texts with ``parts(start, size, earlier)``; null: all of a part."""
+    """``doc_id, n_bytes, n_removed, n_spans, kept`` for texts with ``parts(start, size, earlier)``; null: all of a part."""
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
-    def cut(text: bytes, parts: list[dict]) -> tuple[int, int, bytes]:
+    def cut(text: bytes, parts: list[dict]) -> tuple[int, int, int, bytes]:
         change = np.zeros(len(text) + 1, np.int64)
         for part in parts:
             starts = part["start"] + (np.arange(part["size"]) if part["earlier"] is None else np.array(part["earlier"], np.int64))
@@ -185,38 +180,39 @@ def cut_texts(texts: DataFrame, length: int) -> DataFrame:
             change[starts + length] -= 1
         gone = np.cumsum(change[:-1]) > 0
         spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
-        return int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
+        return len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = zip(*map(cut, part.column(2).to_pylist(), part.column(3).to_pylist()), strict=True)
+                found = zip(*map(cut, part.column(1).to_pylist(), part.column(2).to_pylist()), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), *map(pa.array, found, [pa.int64(), pa.int64(), pa.binary()])],
-                    names=["doc_id", "text_hash", "n_removed", "n_spans", "kept"])
+                    [part.column(0), *map(pa.array, found, [pa.int64()] * 3 + [pa.binary()])],
+                    names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.select("doc_id", "text_hash", "text", "parts").mapInArrow(
-        run, f"doc_id {id_type}, text_hash long, n_removed long, n_spans long, kept binary")
+    return texts.select("doc_id", "text", "parts").mapInArrow(
+        run, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
 def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, common_slices: int = COMMON_SLICES) -> DataFrame:
     """Remove every byte of ``docs(doc_id, text)`` that lies in a passage which also starts earlier.
 
     Passages are ``length`` bytes of UTF-8 within one document, and are judged
-    on the texts as given.  Returns per row ``doc_id, text_hash, n_bytes,
-    n_removed, n_spans`` (maximal removed stretches), ``digest`` (SHA-256 of the
-    whole text) and ``kept``, the bytes that stay; ``kept`` is null where
-    nothing was removed.  A null text counts as empty.  Null ids come first;
-    texts under one id are ordered by their hash, and rows that agree in id and
-    text are one document, with one result.  Other columns are not read.
+    on the texts as given.  Returns per row ``doc_id, n_bytes, n_removed,
+    n_spans`` (maximal removed stretches), ``kept``, the bytes that stay, and
+    ``digest``.  Where nothing was removed ``kept`` is null, and ``digest`` is
+    the SHA-256 of the text; elsewhere ``digest`` is null.  A null text counts
+    as empty.  Null ids come first; texts under one id are ordered by their
+    hash, and rows that agree in id and text are one document, with one result.
+    Other columns are not read.
     """
     text = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
     texts = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"))
-    sketched = store(anchored(texts, length), "anchors")
+    rows = store(texts.select("doc_id", "text_hash", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("digest")), "texts")
 
     # A document's place is the number of bytes before it.  Of equal texts, only the first can have anything new.
-    long = sketched.where(F.col("n_bytes") >= length).select("doc_id", "text_hash", "n_bytes", "digest").distinct()
+    long = rows.where(F.col("n_bytes") >= length).distinct()
     placed = running_sum(long, [F.col("doc_id"), F.col("text_hash")], "n_bytes", "end").withColumn("place", F.col("end") - F.col("n_bytes"))
     firsts = placed.groupBy("digest").agg(F.min("place").alias("place"))
     originals = store(placed.join(firsts, ["digest", "place"], "left_semi").select("doc_id", "text_hash", "place"), "originals")
@@ -227,11 +223,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, commo
         same = F.col("doc_id").eqNullSafe(F.col("of_id")) & (F.col("text_hash") == F.col("of_hash"))
         return side.join(other, same, how).drop("of_id", "of_hash")
 
-    new = store(of(sketched.select("doc_id", "text_hash", "anchors"), originals).dropDuplicates(["place"]).select("place", "anchors"), "new")
+    new = store(of(anchored(texts, length), originals).select("place", "anchors"), "anchors")
     keys = new.select(F.explode("anchors.key").alias("key")).groupBy("key").count().where("count > 1")
     shared = store(keys.select("key", (F.col("count") > common_slices).alias("common")), "shared")
     parts = (new.select("place", F.inline("anchors")).join(shared, "key")
-             .groupBy("place").agg(F.collect_list(F.struct("key", "common", "start", "size")).alias("parts")))
+             .groupBy("place").agg(F.collect_set(F.struct("key", "common", "start", "size")).alias("parts")))
     parts = store(originals.join(parts, "place"), "parts")
 
     each = of(texts, parts).select("place", "text", F.explode("parts").alias("part")).select(
@@ -245,19 +241,19 @@ def remove_repeated_passages(docs: DataFrame, length: int = PASSAGE_BYTES, commo
         earlier, F.col("place") + F.col("start") == F.col("at"), "left")
         .where("earlier IS NULL OR size(earlier) > 0")
         .groupBy("place").agg(F.collect_list(F.struct("start", "size", "earlier")).alias("parts")))
-    removed = store(cut_texts(of(texts, originals.join(judged, "place")), length).dropDuplicates(["doc_id", "text_hash"]), "removed")
+    judged = store(originals.join(judged, "place", "left"), "judged")
 
-    outcome = of(originals.select("doc_id", "text_hash"), removed, "left").withColumn("original", F.lit(True))
-    rows = of(sketched.select("doc_id", "text_hash", "n_bytes", "digest"), outcome, "left")
-    copy = (F.col("n_bytes") >= length) & F.col("original").isNull()
-    return rows.select(
-        "doc_id", "text_hash", "n_bytes", F.when(copy, F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
-        F.when(copy, 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"), "digest",
-        F.when(copy, F.lit(b"")).otherwise(F.col("kept")).alias("kept"))
+    changed = cut_texts(of(texts, judged.where("parts IS NOT NULL")), length)
+    copy = F.col("place").isNull() & (F.col("n_bytes") >= length)
+    others = of(rows, judged.select("doc_id", "text_hash", "place", F.col("parts").isNotNull().alias("cut")), "left")
+    return others.where("cut IS NOT TRUE").select(
+        "doc_id", "n_bytes", F.when(copy, F.col("n_bytes")).otherwise(0).alias("n_removed"), copy.cast("long").alias("n_spans"),
+        F.when(copy, F.lit(b"")).alias("kept"), F.when(~copy, F.col("digest")).alias("digest"),
+    ).unionByName(changed, allowMissingColumns=True)
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats earlier text, with a hash of what stays."""
     return remove_repeated_passages(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans",
-        F.coalesce(F.sha2("kept", 256), F.lower(F.hex("digest"))).alias("kept_sha256"))
+        F.coalesce("digest", F.sha2("kept", 256)).alias("kept_sha256"))

@@ -10,20 +10,17 @@ from sessionrec.llm.repeated_passages import anchors, boundaries, remove_repeate
 
 
 def brute_force(rows, length):
-    """(id, bytes, removed, spans, rest) of each row; equal rows are one document."""
-    data = {(key is not None, key, order): text for key, order, text in rows}
+    """(id, bytes, removed, spans, hash of the rest) of each ``(id, text)``; equal rows are one document."""
     first, out = {}, {}
-    for doc in sorted(data):
-        for i in range(len(data[doc]) - length + 1):
-            first.setdefault(data[doc][i:i + length], (doc, i))
-    for doc, text in data.items():
+    for doc in sorted(set(rows), key=lambda r: (r[0] is not None, r)):
+        text = doc[1]
         gone = [False] * len(text)
         for i in range(len(text) - length + 1):
-            if first[text[i:i + length]] != (doc, i):
+            if first.setdefault(text[i:i + length], (doc, i)) != (doc, i):
                 gone[i:i + length] = [True] * length
         spans = sum(g and not (i and gone[i - 1]) for i, g in enumerate(gone))
-        out[doc[1:]] = (len(text), sum(gone), spans, bytes(b for b, g in zip(text, gone) if not g))
-    return [(key, *out[key, order]) for key, order, _ in rows]
+        out[doc] = (len(text), sum(gone), spans, hashlib.sha256(bytes(b for b, g in zip(text, gone) if not g)).hexdigest())
+    return [(row[0], *out[row]) for row in rows]
 
 
 def made_texts(draw, alphabet, count, length):
@@ -38,15 +35,21 @@ def test_matches_brute_force(spark, length, common):
     draw = random.Random(length)
     texts = [None, "", "short", "a" * 700, "ab" * 300, "é" * 150, "0123456789" * 40, *made_texts(draw, "abcdefgé \n", 60, length)]
     texts += [texts[20], texts[20], texts[25]]
-    rows = [(n, t, "x", 3) for n, t in enumerate(texts)] + [(None, texts[30], "y", 4), (None, texts[31], "y", 4), (8, texts[9], "y", 4), (9, texts[9], "x", 3)]
+    rows = [(n, t, "x", 3) for n, t in enumerate(texts)] + [(None, texts[30], "y", 4), (8, texts[8], "y", 4), (9, texts[9], "x", 3)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, slice string, place int").repartition(5)
-    got = remove_repeated_passages(docs, length, common).collect()
-    order = {(r["doc_id"], bytes(r["digest"])): r["text_hash"] for r in got}
-    plain = [(key, (t or "").encode()) for key, t, _, _ in rows]
-    want = brute_force([(key, order[key, hashlib.sha256(t).digest()], t) for key, t in plain], length)
-    whole = {hashlib.sha256(t).digest(): t for _, t in plain}
-    have = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], whole[bytes(r["digest"])] if r["kept"] is None else bytes(r["kept"])) for r in got]
-    assert sorted(have, key=str) == sorted(want, key=str)
+    got = [(r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], r["digest"] or hashlib.sha256(r["kept"]).hexdigest())
+           for r in remove_repeated_passages(docs, length, common).collect()]
+    assert sorted(got, key=str) == sorted(brute_force([(key, (t or "").encode()) for key, t, _, _ in rows], length), key=str)
+
+
+def test_other_texts_under_null_and_repeated_ids(spark):
+    shared = "a passage that three texts hold, " * 4
+    rows = [(None, "1 " + shared), (None, "2 " + shared), (5, "3 " + shared), (5, "four")]
+    got = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 50).collect()
+    assert len(got) == 4
+    removed = sorted((r["n_removed"] for r in got if r["doc_id"] is None), key=int)
+    assert removed[0] < removed[1] and removed[1] == len(shared) + 1
+    assert sorted(r["n_removed"] for r in got if r["doc_id"] == 5) == [0, len(shared) + 1]
 
 
 def test_boundaries_are_those_of_common_prefixes():
