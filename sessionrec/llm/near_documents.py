@@ -7,11 +7,12 @@ counted on the full sets of shingles.
 
 A pair at the threshold of 0.8 shares no band with a probability of 4 in
 10,000, and more similar pairs far less.  Groups of copies are joined without
-listing their pairs.  Every document goes to a home, the smallest document that
-it shares a band with; copies mostly have one home.  The documents of a home are
-compared in blocks of bounded size, and so are those of two homes that meet in a
-band.  A task compares whole shingle sets and returns only the links that hold
-its documents together, never more than it has documents.
+listing their pairs.  Every document is first compared with those that share its
+home, the smallest document that it shares a band with; copies mostly have one
+home.  After that most bands lie within one group of linked documents, and only
+the documents of the others are compared band by band.  All comparisons go in
+blocks of bounded size.  A task compares whole shingle sets and returns only the
+links that hold its documents together, never more than it has documents.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sessionrec.llm.tables import read, smallest_members, store
+from sessionrec.llm.tables import components, read, smallest_members, store
 from sessionrec.session import ship_package
 
 SIMILARITY = 80  # per cent
@@ -34,6 +35,7 @@ REMEMBERED_WORDS = 1_000_000
 BLOCK_SHINGLES = 2 ** 18
 MARKS = 2 ** 26  # bits, so 8 MB in all
 ROW_SHINGLES = 512  # what a document counts for in a block besides its shingles
+SALTS = 16
 
 
 class Shingler:
@@ -146,20 +148,25 @@ def bands(nodes: DataFrame) -> DataFrame:
     return halves.where("half >= 0").join(second, "node").select(F.xxhash64("half", "half2").alias("band"), "node")
 
 
-def meetings(members: DataFrame) -> DataFrame:
-    """Groups ``(a, b, node)`` of documents to compare, for ``members(band, node, low)``.
+def homes(members: DataFrame) -> DataFrame:
+    """Groups ``(group, node)`` for ``members(band, node, low)``: each document with the smallest that it shares a band with.
 
-    ``low`` is the smallest node of the band.  Any two nodes of a band meet in a
-    group: that of their home, where ``a = b``, or that of their two homes.
+    ``low`` is the smallest node of the band.
     """
-    homes = store(members.groupBy("node").agg(F.min("low").alias("home")), "homes")
-    homed = members.select("band", "node").join(homes, "node")
-    mixed = homed.groupBy("band").agg(F.min("home").alias("low"), F.max("home").alias("high")).where("low < high")
-    crossing = store(homed.join(mixed.select("band"), "band"), "crossing")
-    known = crossing.select("band", "home").distinct()
-    two = known.withColumnRenamed("home", "a").join(known.withColumnRenamed("home", "b"), "band").where("a < b")
-    across = crossing.join(two, "band").where("home in (a, b)").select("a", "b", "node").distinct()
-    return homes.select(F.col("home").alias("a"), F.col("home").alias("b"), "node").union(across)
+    return members.groupBy("node").agg(F.min("low").alias("group"))
+
+
+def open_bands(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Groups ``(group, node)``: the bands whose documents do not all lie in one component of ``found(node, component)``.
+
+    Of several bands with the same documents, one is enough.
+    """
+    placed = members.select("band", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    bands = (placed.groupBy("band").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("least"),
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")).where("low < high")
+        .groupBy("least", "n", "all").agg(F.min("band").alias("band")))
+    return members.join(bands.select("band"), "band", "left_semi").select(F.col("band").alias("group"), "node")
 
 
 def holding_links(nodes: np.ndarray, starts: np.ndarray, shingles: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -186,17 +193,19 @@ def holding_links(nodes: np.ndarray, starts: np.ndarray, shingles: np.ndarray, s
 
 
 def linked(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links ``(a, b)`` that join all similar documents of each of the ``groups(a, b, node)``.
+    """Links ``(a, b)`` that join all similar documents of each of the ``groups(group, node)``.
 
     A group is dealt into parts of bounded size, and each two parts are one task's block.
     """
-    sized = store(groups.join(sets.select("node", F.size("shingles").alias("size")), "node"), "groups")
-    parts = sized.groupBy("a", "b").agg(
+    salt = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SALTS)).cast("int").alias("salt")  # spreads the rows of a large group
+    sized = store(groups.join(sets.select("node", F.size("shingles").alias("size")), "node").select("*", salt), "groups")
+    parts = sized.groupBy("group").agg(
         F.ceil(F.sum(F.col("size") + ROW_SHINGLES) / BLOCK_SHINGLES).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
+    salted = parts.where("n > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    dealt = sized.join(parts.where("n > 1"), ["a", "b"]).select(
-        "a", "b", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    blocks = dealt.select(F.xxhash64("a", "b", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node")
+    dealt = sized.join(salted, ["group", "salt"]).select(
+        "group", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = dealt.select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node")
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
@@ -235,7 +244,10 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY
         text_of.withColumnRenamed("text_hash", "hash"), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
     sets = store(shingle_sets(texts, width).dropDuplicates(["node"]), "shingles")
 
-    links = store(linked(meetings(members), sets, similarity), "links")
+    links = store(linked(homes(members), sets, similarity), "links")
+    found = store(components(links), "found")
+    links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
+        linked(open_bands(members, found), sets, similarity))
     found = nodes.select("node", "set_key").join(smallest_members(nodes.select("node", "doc_id"), links, "doc_id"), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return sketched.join(found, "set_key", "left").select(
@@ -251,9 +263,9 @@ def one_of_each(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -
     # Two different texts of a group can share the smallest id; one of them stays.
     kept = linked.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id").agg(
         F.min("text_hash").alias("kept_hash")).select(F.col("component_id").alias("kept_id"), "kept_hash")
-    keyed = docs.withColumn("_hash", F.xxhash64("text"))
-    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("_hash") == F.col("kept_hash")), "left_semi")
-            .dropDuplicates(["doc_id", "_hash"]).drop("_hash"))
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", F.xxhash64("text").alias("hash"))
+    return (keyed.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("hash") == F.col("kept_hash")), "left_semi")
+            .dropDuplicates(["doc_id", "hash"]).select("row.*"))
 
 
 def near_documents(spark: SparkSession, folder: str) -> DataFrame:

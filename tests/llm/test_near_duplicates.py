@@ -51,7 +51,8 @@ def test_documents_match_brute_force(spark, width):
     sets = [{tuple(w[i:i + width]) for i in range(max(1, len(w) - width + 1))} if w else set() for w in split]
     links = [(i, j) for i in range(len(sets)) for j in range(i) if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])]
     want = smallest([r[0] for r in rows], links)
-    docs = spark.createDataFrame(rows, "doc_id int, text string, node string")
+    docs = spark.createDataFrame(rows, "doc_id int, text string, node string").selectExpr(
+        "*", "1 AS _hash", "2 AS kept_id", "3 AS kept_hash", "4 AS hash", "5 AS row")
     got = link_documents(docs, width).collect()
     assert sorted((str(r["doc_id"]), r["n_shingles"], str(r["component_id"])) for r in got) == sorted(
         (str(r[0]), len(s), str(c)) for r, s, c in zip(rows, sets, want, strict=True))
