@@ -34,6 +34,10 @@ GROUP_PIECES = 20_000
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Ids of strings that the vocabulary keeps whole.
+SPECIAL_IDS = {"<|endoftext|>": 50256}
+
+
 @lru_cache(maxsize=2)
 def byte_encoding(ranks_file: str):
     """The byte-level encoding of a rank file, loaded once per worker."""
@@ -41,7 +45,7 @@ def byte_encoding(ranks_file: str):
 
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_IDS)
 
 
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
@@ -68,7 +72,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = SEQUENCE_TOKE
                 rows, piece, start, length, ids = [], [], [], [], []
                 part = batch.slice(at, 500)
                 for row, text in enumerate(part.column(1)):
-                    tokens = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                    tokens = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                     for n, (begin, size) in enumerate(cut(len(tokens), capacity)):
                         rows.append(row)
                         piece.append(n)

@@ -17,7 +17,6 @@ def test_pieces_hold_the_tokenizer_ids_and_fill_sequences_without_gaps(spark):
     docs = spark.createDataFrame([(i, t, 5, 6) for i, t in enumerate(TEXTS)], "doc_id int, text string, length int, ids int")
     rows = pack(token_pieces(docs, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))).collect()
     tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     for i, text in enumerate(TEXTS):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["piece"])
