@@ -3,7 +3,7 @@
 These are small per-batch helpers: Spark partitions, orders and shuffles the
 data; a task hands Arrow batches of ordered events to these functions.
 
-Model (one GRU layer, input embedding shared with the output item table):
+Model (a GRU layer over the vector x of the item seen, then any number of further layers, each over the last one's h'):
 
     r  = sigmoid(x W_ir + b_ir + h W_hr + b_hr)
     z  = sigmoid(x W_iz + b_iz + h W_hz + b_hz)
@@ -11,6 +11,14 @@ Model (one GRU layer, input embedding shared with the output item table):
     h' = (1 - z) * n + z * h
     score(item j) = h' . V[j] + bias[j]
 
+x is the item's output vector or a second learned vector.  Without either, the
+item has learned gate inputs g of its own, and the first layer is
+
+    r  = sigmoid(g_r + b_ir + h W_hr)
+    z  = sigmoid(g_z + b_iz + h W_hz)
+    n  = tanh(g_n + b_in + (r * h) W_hn)
+    h' = (1 - z) * h + z * n
+
 Scores are compared in float64.  The fast path multiplies with BLAS; any
 decision within a hair of a tie is re-decided with the canonical score, a
 sequential sum over the vector positions, so equal items always tie exactly
@@ -29,7 +37,6 @@ import numpy as np
 INPUT_MATRICES = ("W_ir", "W_iz", "W_in")
 STATE_MATRICES = ("W_hr", "W_hz", "W_hn")
 BIASES = ("b_ir", "b_iz", "b_in", "b_hr", "b_hz", "b_hn")
-RECURRENT_NAMES = INPUT_MATRICES + STATE_MATRICES + BIASES
 
 # Added inside the logarithm of both losses.
 LOSS_EPSILON = 1e-24
@@ -44,45 +51,57 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Recurrent:
-    """The recurrent weights of one layer, gates stacked as [r | z | n]."""
+    """The recurrent weights of one layer, gates stacked as [r | z | n].
+
+    A layer fed with gate inputs has no ``Wi`` and no ``bh``.
+    """
 
-    Wi: np.ndarray  # (embedding, 3H)
+    Wi: np.ndarray | None  # (embedding, 3H)
     Wh: np.ndarray  # (H, 3H)
     bi: np.ndarray  # (3H,)
-    bh: np.ndarray  # (3H,)
+    bh: np.ndarray | None  # (3H,)
 
     @property
     def hidden(self) -> int:
         return self.Wh.shape[0]
 
     @staticmethod
-    def from_named(named: dict[str, np.ndarray]) -> "Recurrent":
-        """From matrices named W_ir ... b_hn; matrix rows are input (or state) positions."""
-        f = {k: np.asarray(v, dtype=np.float64) for k, v in named.items()}
-        return Recurrent(
-            Wi=np.concatenate([f["W_ir"], f["W_iz"], f["W_in"]], axis=1),
-            Wh=np.concatenate([f["W_hr"], f["W_hz"], f["W_hn"]], axis=1),
-            bi=np.concatenate([f["b_ir"].reshape(-1), f["b_iz"].reshape(-1), f["b_in"].reshape(-1)]),
-            bh=np.concatenate([f["b_hr"].reshape(-1), f["b_hz"].reshape(-1), f["b_hn"].reshape(-1)]),
-        )
-
-    def to_named(self) -> dict[str, np.ndarray]:
-        H = self.hidden
-        out = {}
-        for g, name in enumerate(INPUT_MATRICES):
-            out[name] = self.Wi[:, g * H:(g + 1) * H]
-        for g, name in enumerate(STATE_MATRICES):
-            out[name] = self.Wh[:, g * H:(g + 1) * H]
-        for g, name in enumerate(BIASES[:3]):
-            out[name] = self.bi[g * H:(g + 1) * H].reshape(1, -1)
-        for g, name in enumerate(BIASES[3:]):
-            out[name] = self.bh[g * H:(g + 1) * H].reshape(1, -1)
-        return out
+    def from_named(named: dict[str, np.ndarray], layer: int = 0) -> "Recurrent":
+        """From matrices named W_ir ... b_hn, with _2 and so on behind for further layers; rows are input (or state) positions."""
+        end = f"_{layer + 1}" if layer else ""
+
+        def gates(names: tuple[str, ...]) -> np.ndarray | None:
+            found = [np.atleast_2d(np.asarray(named[n + end], dtype=np.float64)) for n in names if n + end in named]
+            return np.concatenate(found, axis=1) if len(found) == 3 else None
+
+        Wi, Wh, bi, bh = (gates(names) for names in (INPUT_MATRICES, STATE_MATRICES, BIASES[:3], BIASES[3:]))
+        if Wh is None or bi is None or (Wi is None) != (bh is None) or (layer and Wi is None):
+            raise ValueError(f"the recurrent weights of layer {layer + 1} are not complete")
+        return Recurrent(Wi, Wh, bi[0], None if bh is None else bh[0])
+
+    def to_named(self, layer: int = 0) -> dict[str, np.ndarray]:
+        end, parts = f"_{layer + 1}" if layer else "", {STATE_MATRICES: self.Wh, BIASES[:3]: self.bi}
+        if self.Wi is not None:
+            parts |= {INPUT_MATRICES: self.Wi, BIASES[3:]: self.bh}
+        return {name + end: gate for names, matrix in parts.items()
+                for name, gate in zip(names, np.split(np.atleast_2d(matrix), 3, axis=1), strict=True)}
+
+
+def layers_from_named(named: dict[str, np.ndarray]) -> list[Recurrent]:
+    """All layers, the first first."""
+    count = 1
+    while f"W_hr_{count + 1}" in named:
+        count += 1
+    return [Recurrent.from_named(named, layer) for layer in range(count)]
 
 
 def gru_step(X: np.ndarray, H: np.ndarray, w: Recurrent) -> np.ndarray:
     """One step for a batch of sessions: inputs X (n, E), states H (n, H)."""
     hd = w.hidden
+    if w.Wi is None:
+        g = X + w.bi
+        r, z = np.split(sigmoid(g[:, :2 * hd] + H @ w.Wh[:, :2 * hd]), 2, axis=1)
+        return (1.0 - z) * H + z * np.tanh(g[:, 2 * hd:] + (r * H) @ w.Wh[:, 2 * hd:])
     gi = X @ w.Wi + w.bi
     gh = H @ w.Wh + w.bh
     r = sigmoid(gi[:, :hd] + gh[:, :hd])
@@ -91,22 +110,33 @@ def gru_step(X: np.ndarray, H: np.ndarray, w: Recurrent) -> np.ndarray:
     return (1.0 - z) * n + z * H
 
 
+def stack_step(X: np.ndarray, H: np.ndarray, layers: list[Recurrent]) -> np.ndarray:
+    """One step through all layers; ``H`` has their states side by side, the last layer's at the end."""
+    out, at = [], 0
+    for w in layers:
+        X = gru_step(X, H[:, at:at + w.hidden], w)
+        out.append(X)
+        at += w.hidden
+    return out[0] if len(out) == 1 else np.concatenate(out, axis=1)
+
+
 class SessionScan:
     """States after every event of session-ordered rows, carried across batches.
 
     Rows must arrive grouped by session and in event order.  Within a batch the
     recurrence is vectorised across sessions: step k advances every session that
-    has a k-th row in the batch.
+    has a k-th row in the batch.  The states of all layers stand side by side.
     """
 
-    def __init__(self, w: Recurrent):
-        self.w = w
+    def __init__(self, layers: list[Recurrent]):
+        self.layers = layers
+        self.width = sum(w.hidden for w in layers)
         self.carry_session = None
         self.carry_state = None
 
     def states(self, sessions: np.ndarray, X: np.ndarray) -> np.ndarray:
         n = len(sessions)
-        out = np.empty((n, self.w.hidden))
+        out = np.empty((n, self.width))
         if n == 0:
             return out
         new_run = np.empty(n, dtype=bool)
@@ -114,7 +144,7 @@ class SessionScan:
         new_run[1:] = sessions[1:] != sessions[:-1]
         starts = np.flatnonzero(new_run)
         lengths = np.diff(np.append(starts, n))
-        H = np.zeros((len(starts), self.w.hidden))
+        H = np.zeros((len(starts), self.width))
         if self.carry_session is not None and sessions[0] == self.carry_session:
             H[0] = self.carry_state
         order = np.argsort(-lengths, kind="stable")  # longest runs first, so active runs are a prefix
@@ -123,7 +153,7 @@ class SessionScan:
         for k in range(int(lengths_o[0])):
             active = int(np.searchsorted(-lengths_o, -k, side="left"))  # runs with length > k
             rows = starts_o[:active] + k
-            H_o[:active] = gru_step(X[rows], H_o[:active], self.w)
+            H_o[:active] = stack_step(X[rows], H_o[:active], self.layers)
             out[rows] = H_o[:active]
         self.carry_session = sessions[-1]
         self.carry_state = out[-1].copy()

@@ -1,9 +1,13 @@
 """The next-item model as Spark tables: item table, recurrent weights, parameters.
 
-``items``      item_idx int, ItemId string, support bigint, vector array<float>, bias float
+``items``      item_idx int, ItemId string, support bigint, vector array<float>, bias float, and
+               ``input array<float>`` where items enter the first layer by other values than ``vector``
 ``weights``    matrix string, row_idx int, vals array<float>   (W_ir ... b_hn)
 ``params``     name string, value string
 
+A saved model lies in a folder of its own for every save; the newest complete
+one counts, so a save that stops halfway leaves the model before it as it was.
+
 The item table grows with the catalogue and stays a DataFrame.  Scoring jobs
 that need every item in a task read it in blocks whose size is checked before
 each block is broadcast, so a vocabulary larger than the broadcast budget is
@@ -13,6 +17,7 @@ scored in several passes instead of failing or overflowing memory.
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sessionrec.model.gru import RECURRENT_NAMES, Recurrent
+from sessionrec.model.gru import Recurrent, layers_from_named
+from sessionrec.sources.tables import name_version, newest_version
 
 # Largest item block broadcast to every task, in bytes (vectors and bias as float64).
 DEFAULT_BLOCK_BYTES = 256 * 1024 * 1024
@@ -75,37 +81,41 @@ class SessionModel:
         by_name: dict[str, dict[int, list[float]]] = {}
         for r in rows:
             by_name.setdefault(r["matrix"], {})[int(r["row_idx"])] = list(r["vals"])
-        missing = [n for n in RECURRENT_NAMES if n not in by_name]
-        if missing:
-            raise ValueError(f"recurrent weights lack {missing}")
         out = {}
         for name, rows_ in by_name.items():
             n = max(rows_) + 1
             if sorted(rows_) != list(range(n)):
                 raise ValueError(f"matrix {name} has gaps in its rows")
             out[name] = np.array([rows_[i] for i in range(n)], dtype=np.float64)
+        layers_from_named(out)
         return out
 
     @classmethod
     def from_tables(cls, items: DataFrame, weights: DataFrame, params: dict | None = None) -> "SessionModel":
-        return cls(items=items.select(*ITEMS_SCHEMA.fieldNames()), recurrent=cls.weights_from_table(weights),
+        columns = [*ITEMS_SCHEMA.fieldNames(), *(c for c in items.columns if c == "input")]
+        return cls(items=items.select(*columns), recurrent=cls.weights_from_table(weights),
                    params=dict(params or {}))
 
     @property
     def spark(self) -> SparkSession:
         return self.items.sparkSession
 
-    def rnn(self) -> Recurrent:
-        return Recurrent.from_named(self.recurrent)
+    def layers(self) -> list[Recurrent]:
+        return layers_from_named(self.recurrent)
 
     @property
     def hidden(self) -> int:
-        return self.recurrent["W_hr"].shape[0]
+        """Width of the last layer, and so of the item vectors."""
+        return self.layers()[-1].hidden
+
+    @property
+    def input_column(self) -> str:
+        return "input" if "input" in self.items.columns else "vector"
 
     def weights_table(self) -> DataFrame:
         rows = []
-        for name in RECURRENT_NAMES:
-            m = np.atleast_2d(self.recurrent[name])
+        for name, matrix in self.recurrent.items():
+            m = np.atleast_2d(matrix)
             rows.extend((name, i, [float(v) for v in m[i]]) for i in range(m.shape[0]))
         return self.spark.createDataFrame(rows, WEIGHTS_SCHEMA)
 
@@ -114,7 +124,7 @@ class SessionModel:
     def has_nan(self) -> bool:
         if any(np.isnan(v).any() for v in self.recurrent.values()):
             return True
-        bad = self.items.where(F.exists("vector", lambda x: F.isnan(x)) | F.isnan("bias")).limit(1).count()
+        bad = self.items.where(F.exists("vector", F.isnan) | F.exists(self.input_column, F.isnan) | F.isnan("bias")).limit(1).count()
         return bad > 0
 
     def require_usable(self) -> None:
@@ -151,25 +161,26 @@ class SessionModel:
     # ------------------------------------------------------------ storage
 
     def save(self, path: str) -> str:
-        """Write parameters, item table and weights as tables; the manifest goes last."""
-        spark = self.spark
-        self.items.write.mode("overwrite").parquet(f"{path}/items")
-        self.weights_table().write.mode("overwrite").parquet(f"{path}/weights")
+        """Write parameters, item table, weights and labels as a new version, and then name it in ``path/versions``."""
+        spark, version = self.spark, f"version-{uuid.uuid4().hex}"
+        self.items.write.parquet(f"{path}/{version}/items")
+        self.weights_table().write.parquet(f"{path}/{version}/weights")
         params = dict(self.params, failed=bool(self.failed))
         (spark.createDataFrame([(k, json.dumps(v, default=_plain)) for k, v in sorted(params.items())],
                                "name string, value string")
-         .write.mode("overwrite").parquet(f"{path}/params"))
+         .write.parquet(f"{path}/{version}/params"))
         for name, df in self.labels.items():
-            df.write.mode("overwrite").parquet(f"{path}/labels/{name}")
+            df.write.parquet(f"{path}/{version}/labels/{name}")
         manifest = {"parts": list(_PARTS), "labels": sorted(self.labels), "hidden": self.hidden}
-        (spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1)
-         .write.mode("overwrite").text(f"{path}/{_MANIFEST}"))
+        spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.text(f"{path}/{version}/{_MANIFEST}")
+        name_version(spark, path, version)
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SessionModel":
-        """Load a saved model; an incomplete save fails with a clear error."""
+        """Load the newest complete save; without one this fails with a clear error."""
         try:
+            path = f"{path}/{newest_version(spark, path)}"
             manifest = json.loads(spark.read.text(f"{path}/{_MANIFEST}").first()[0])
         except Exception as exc:
             raise ValueError(f"no complete model at {path}: the manifest is missing") from exc

@@ -43,31 +43,33 @@ def _matrix(arr: pa.Array, rows: int) -> np.ndarray:
 
 def model_events(model: SessionModel, log: DataFrame) -> DataFrame:
     """Known events in session order, each with its input vector and the next event's item."""
-    items = model.items.select(ITEM, "item_idx", "vector", "bias", "support")
+    items = model.items.select(ITEM, "item_idx", "vector", "bias", "support", F.col(model.input_column).alias("input"))
     known = log.select(SESSION, ITEM, TIME).join(items, ITEM)
     w = Window.partitionBy(SESSION).orderBy(TIME, ITEM)
     nxt = F.lead(F.struct(F.col("item_idx").alias("i"), F.col("vector").alias("v"), F.col("bias").alias("b"),
                           F.col("support").alias("s"))).over(w)
     return (known.select(SESSION, TIME, ITEM, F.row_number().over(w).cast("int").alias("position"),
-                         "item_idx", "vector", nxt.alias("_next"))
-            .select(SESSION, TIME, ITEM, "position", "item_idx", "vector",
+                         "item_idx", "input", nxt.alias("_next"))
+            .select(SESSION, TIME, ITEM, "position", "item_idx", "input",
                     F.col("_next.i").alias("target_idx"), F.col("_next.v").alias("target_vector"),
                     F.col("_next.b").alias("target_bias"), F.col("_next.s").alias("target_support"))
             .sortWithinPartitions(SESSION, TIME, ITEM))
 
 
-def _scan(events: DataFrame, model: SessionModel, per_batch: Callable, schema: str | StructType) -> DataFrame:
-    """Run the recurrence over session-ordered events and apply ``per_batch`` to each batch."""
+def _scan(events: DataFrame, model: SessionModel, per_batch: Callable, schema: str | StructType,
+          all_layers: bool = False) -> DataFrame:
+    """Run the recurrence over session-ordered events and apply ``per_batch`` to each batch and its last layer's states."""
     ship_package(model.spark)
     rnn_bc = model.spark.sparkContext.broadcast(model.recurrent)
 
     def run(batches):
-        scan = gru.SessionScan(gru.Recurrent.from_named(rnn_bc.value))
+        scan = gru.SessionScan(gru.layers_from_named(rnn_bc.value))
+        first = 0 if all_layers else scan.width - scan.layers[-1].hidden
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             sessions = batch.column(SESSION).to_numpy()
-            states = scan.states(sessions, _matrix(batch.column("vector"), batch.num_rows))
+            states = scan.states(sessions, _matrix(batch.column("input"), batch.num_rows))[:, first:]
             out = per_batch(batch, states)
             if out is not None and out.num_rows:
                 yield out
@@ -95,8 +97,8 @@ def _with_target(batch: pa.RecordBatch, states: np.ndarray):
 
 # ---------------------------------------------------------------- states and target scores
 
-def session_states(model: SessionModel, log: DataFrame) -> DataFrame:
-    """The state after every known event, every session starting from zeros."""
+def session_states(model: SessionModel, log: DataFrame, all_layers: bool = False) -> DataFrame:
+    """The last layer's state after every known event, or those of all layers side by side; sessions start from zeros."""
     def per_batch(batch, states):
         return pa.RecordBatch.from_arrays(
             [batch.column(SESSION), batch.column("position"), batch.column("item_idx"),
@@ -105,7 +107,7 @@ def session_states(model: SessionModel, log: DataFrame) -> DataFrame:
             names=[SESSION, "position", "item_idx", "state"])
 
     return _scan(model_events(model, log), model, per_batch,
-                 f"{SESSION} long, position int, item_idx int, state array<float>")
+                 f"{SESSION} long, position int, item_idx int, state array<float>", all_layers)
 
 
 def score_next_items(model: SessionModel, log: DataFrame) -> DataFrame:
@@ -329,17 +331,17 @@ def item_to_item(model: SessionModel, k: int = 31, exclude_self: bool = True,
     ship_package(model.spark)
     ranges = model.item_ranges(block_bytes)
     rnn_bc = model.spark.sparkContext.broadcast(model.recurrent)
-    seeds = model.items.select("item_idx", "vector")
+    seeds = model.items.select("item_idx", model.input_column)
 
     def make(block: ItemBlock):
         def run(batches):
-            w = gru.Recurrent.from_named(rnn_bc.value)
+            layers = gru.layers_from_named(rnn_bc.value)
             a = block.broadcast.value
             for batch in batches:
                 if batch.num_rows == 0:
                     continue
-                X = _matrix(batch.column("vector"), batch.num_rows)
-                H = gru.gru_step(X, np.zeros((batch.num_rows, w.hidden)), w)
+                X = _matrix(batch.column(1), batch.num_rows)
+                H = gru.stack_step(X, np.zeros((batch.num_rows, sum(w.hidden for w in layers))), layers)[:, -layers[-1].hidden:]
                 r, c, s = gru.top_k(H, a["V"], a["b"], k, offset=block.lo)
                 seed = batch.column("item_idx").to_numpy()[r]
                 yield pa.RecordBatch.from_arrays([pa.array(seed.astype(np.int32)), pa.array(c.astype(np.int32)),

@@ -18,7 +18,7 @@ from sessionrec.functions import keys
 from sessionrec.operators import catalog as cat
 from sessionrec.operators import clickstream as cs
 from sessionrec.operators.ids import dense_ids
-from sessionrec.session import fresh_path, materialize
+from sessionrec.session import materialize, standing_path
 from sessionrec.sources.tables import publish, read_table
 
 DEFAULT_AS_OF = cs.DEFAULT_AS_OF
@@ -91,7 +91,7 @@ def clean_product_views(spark: SparkSession, folder: str, as_of: str = DEFAULT_A
                         out: str | None = None) -> DataFrame:
     """The cleaned views, written once as a narrow table for the label and training jobs."""
     views = cs.clean_views(_viewed(spark, folder, as_of), strip_spaces=True)
-    return publish(views, out or fresh_path(spark, "clean_product_views"))
+    return publish(views, out or standing_path(spark, "clean_product_views", folder))
 
 
 def qualifying_sessions(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -146,7 +146,7 @@ def build_product_labels(catalog: DataFrame) -> DataFrame:
 def product_labels(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The product dictionary, written as a table that replaces the old one."""
     labels = build_product_labels(read_table(spark, folder, "catalog_snapshots"))
-    return publish(labels, out or fresh_path(spark, "product_labels"))
+    return publish(labels, out or standing_path(spark, "product_labels", folder))
 
 
 def unblocked_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,7 +176,7 @@ def session_labels(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
                    out: str | None = None) -> DataFrame:
     """The session dictionary, written as a table that replaces the old one."""
     spaced = cs.clean_views(_viewed(spark, folder, as_of), strip_spaces=False)
-    return publish(build_session_labels(spaced), out or fresh_path(spark, "session_labels"))
+    return publish(build_session_labels(spaced), out or standing_path(spark, "session_labels", folder))
 
 
 def build_training_rows(views: DataFrame, product_dictionary: DataFrame, session_dictionary: DataFrame) -> DataFrame:
@@ -195,7 +195,7 @@ def label_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     The clickstream is scanned once: the distinct narrow viewed rows carrying
     both key spellings are materialised and feed both label sets.
     """
-    base = out or fresh_path(spark, "labels")
+    base = out or standing_path(spark, "labels", folder)
     # Repeats of a (visit, minute, segments) row add nothing to either spelling's
     # distinct views; dropping them first keeps the stored rows small.
     viewed = materialize(_viewed(spark, folder, as_of).distinct())
@@ -207,9 +207,9 @@ def label_tables(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF,
     return {"product_labels": products, "session_labels": sessions, "training_rows": rows}
 
 
-def training_rows(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def training_rows(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """Labelled training rows: one per session, minute and product."""
-    return label_tables(spark, folder, as_of)["training_rows"]
+    return label_tables(spark, folder, as_of, out)["training_rows"]
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import SessionModel
 from sessionrec.plans.logs import interactions, read_interactions
-from sessionrec.session import fresh_path, materialize, report
+from sessionrec.session import materialize, report, standing_path
 from sessionrec.sources.tables import (RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_table,
                                        write_delimited)
 
@@ -92,7 +92,7 @@ def publish_recommendations(spark: SparkSession, folder: str, out: str | None =
     """Item-to-item lists in item codes, published as a table replacing the old one."""
     model = saved_model(spark, folder)
     decoded = decode_recommendations(sc.item_to_item(model, 31), model.items, "item_idx", "ItemId")
-    table = publish(decoded.orderBy("pkey", "rank"), out or fresh_path(spark, "published_recommendations"))
+    table = publish(decoded.orderBy("pkey", "rank"), out or standing_path(spark, "published_recommendations", folder))
     report("published recommendations", rows=table.count())
     return table.orderBy("pkey", "rank")  # a stored table of several files has no order of its own
 
@@ -111,15 +111,15 @@ def export_and_load(recs: DataFrame, text_path: str, table_path: str) -> DataFra
     return table
 
 
-def recommendation_file_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+def recommendation_file_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Encoded item-to-item lists through headerless text and back, no row lost."""
-    base = fresh_path(spark, "recommendation_file")
+    base = out or standing_path(spark, "recommendation_file", folder)
     return export_and_load(sc.item_to_item(saved_model(spark, folder), 31), f"{base}/text", f"{base}/table")
 
 
 def save_and_load_model(spark: SparkSession, folder: str, cutoffs=sc.DEFAULT_CUTOFFS) -> DataFrame:
     """Save the model, load it back, and evaluate the loaded copy."""
-    path = saved_model(spark, folder).save(fresh_path(spark, "model"))
+    path = saved_model(spark, folder).save(standing_path(spark, "model", folder))
     loaded = SessionModel.load(spark, path)
     return sc.evaluate(loaded, interactions(spark, folder), cutoffs, "conservative")
 

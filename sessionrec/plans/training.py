@@ -18,7 +18,7 @@ from sessionrec.operators.sampling import uniform
 from sessionrec.plans import labels as lb
 from sessionrec.plans.logs import prepare_export, read_interactions
 from sessionrec.plans.saved_model import decode_recommendations, export_and_load
-from sessionrec.session import fresh_path, materialize, report
+from sessionrec.session import fresh_path, materialize, report, standing_path
 from sessionrec.sources.tables import publish, read_table
 
 # Parameters of the scheduled job's config.
@@ -43,16 +43,17 @@ def _log(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- fitting
 
 def fit_session_model(spark: SparkSession, folder: str, params: dict | None = None, seed: int = 42,
-                      out: str | None = None) -> DataFrame:
+                      out: str | None = None, shards: int = tr.DEFAULT_SHARDS) -> DataFrame:
     """Fit on the whole interaction log; the saved item table with learned vectors and biases."""
-    result = tr.fit(_log(spark, folder), dict(JOB_PARAMS, **(params or {})), seed)
-    path = result.model.save(out or fresh_path(spark, "session_model"))
+    result = tr.fit(_log(spark, folder), dict(JOB_PARAMS, **(params or {})), seed, shards)
+    path = result.model.save(out or standing_path(spark, "session_model", folder))
     return SessionModel.load(spark, path).items
 
 
-def training_history(spark: SparkSession, folder: str, params: dict | None = None, seed: int = 42) -> DataFrame:
+def training_history(spark: SparkSession, folder: str, params: dict | None = None, seed: int = 42,
+                     shards: int = tr.DEFAULT_SHARDS) -> DataFrame:
     """Loss, wall time and throughput of every training epoch."""
-    result = tr.fit(_log(spark, folder), dict(JOB_PARAMS, **(params or {})), seed)
+    result = tr.fit(_log(spark, folder), dict(JOB_PARAMS, **(params or {})), seed, shards)
     return history_frame(spark, result.history)
 
 
@@ -65,13 +66,13 @@ class TrainEvaluation:
 
 def train_and_evaluate_run(log: DataFrame, params: dict | None = None, seed: int = 42,
                            cutoffs=sc.DEFAULT_CUTOFFS, holdout: float = lg.DEFAULT_HOLDOUT,
-                           out: str | None = None) -> TrainEvaluation:
+                           out: str | None = None, shards: int = tr.DEFAULT_SHARDS) -> TrainEvaluation:
     """Time split, fit on the train side, save, evaluate on the held-out sessions."""
     spark = log.sparkSession
     split = lg.time_split(log, holdout)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
-    result = tr.fit(train, dict(JOB_PARAMS, **(params or {})), seed)
+    result = tr.fit(train, dict(JOB_PARAMS, **(params or {})), seed, shards)
     path = result.model.save(out or fresh_path(spark, "session_model"))
     metrics = materialize(sc.evaluate(result.model, test, cutoffs, "conservative"))
     report("held-out primary metric", **sc.primary_metric(metrics, cutoffs))
@@ -151,59 +152,84 @@ class TuningResult:
 
 def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int = 50, seed: int = 42,
          cutoff: int = 20, final_cutoffs=sc.DEFAULT_CUTOFFS, fixed: dict | None = None,
-         parallel: int = 4, metric: str = "recall") -> TuningResult:
+         parallel: int = 8, metric: str = "recall", shards: int = tr.DEFAULT_SHARDS) -> TuningResult:
     """Fit and evaluate every trial on the tuning split; pick the best ``metric``, ties to the lowest trial.
 
-    The train side is sequenced and stored once; trials run as concurrent Spark
-    jobs over those stored sequences, ``parallel`` at a time.
+    The train side is sequenced once, and all trials train in the same Spark
+    jobs.  ``parallel`` of them are evaluated at a time.  A trial that failed
+    scores 0 and is never the best.
     """
+    if metric not in ("recall", "mrr"):
+        raise ValueError(f"unknown metric '{metric}'; use recall or mrr")
     spark = log.sparkSession
-    split = lg.tuning_split(log)
-    train = split.where(F.col("split") == "train_tr").drop("split")
+    split = materialize(lg.tuning_split(log))
     valid = split.where(F.col("split") == "valid").drop("split")
-    prepared = tr.prepare(train)
-    table = trial_table_of(space, space_name, n_trials, seed).orderBy("trial", "name").collect()
-    trials: dict[int, dict] = {}
-    for r in table:
-        trials.setdefault(r["trial"], {})[r["name"]] = (r["dtype"], r["value"])
-    base = dict(JOB_PARAMS, **(fixed or {}))
-
-    def run(trial: int):
-        overrides = {n: _typed(n, d, v) for n, (d, v) in trials[trial].items()}
-        result = tr.fit_prepared(prepared, dict(base, **overrides), seed)
+    prepared = tr.prepare(split.where(F.col("split") == "train_tr").drop("split"), shards)
+    drawn: dict[int, dict] = {}
+    for r in trial_table_of(space, space_name, n_trials, seed).orderBy("trial", "name").collect():
+        drawn.setdefault(r["trial"], {})[r["name"]] = (r["dtype"], r["value"])
+    trials = [JOB_PARAMS | (fixed or {}) | {n: _typed(n, d, v) for n, (d, v) in drawn[t].items()} for t in sorted(drawn)]
+
+    def scored(result: tr.FitResult) -> tuple[float, float]:
         if result.model.failed:
-            return trial, 0.0, 0.0
+            return 0.0, 0.0
         row = sc.evaluate(result.model, valid, [cutoff], "conservative").first()
-        return trial, float(row["recall"]), float(row["mrr"])
+        return float(row["recall"]), float(row["mrr"])
 
+    fitted = tr.fit_trials(prepared, trials, seed)
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        scores = list(pool.map(run, sorted(trials)))
-    if metric not in ("recall", "mrr"):
-        raise ValueError(f"unknown metric '{metric}'; use recall or mrr")
-    pick = 1 if metric == "recall" else 2
-    best_trial = sorted(scores, key=lambda s: (-s[pick], s[0]))[0][0]
-    rows = [(t, ",".join(f"{n}={v}" for n, (_, v) in sorted(trials[t].items())), rec, mrr, t == best_trial)
-            for t, rec, mrr in scores]
+        scores = list(pool.map(scored, fitted))
+    able = [t for t, result in enumerate(fitted) if not result.model.failed]
+    if not able:
+        raise RuntimeError("every trial failed: their losses became NaN")
+    best = max(able, key=lambda t: (scores[t][metric == "mrr"], -t))
+    rows = [(t, ",".join(f"{n}={v}" for n, (_, v) in sorted(drawn[t].items())), *scores[t], t == best) for t in range(len(trials))]
     trials_df = spark.createDataFrame(rows, "trial int, parameters string, recall double, mrr double, best boolean")
-    best_params = dict(base, **{n: _typed(n, d, v) for n, (d, v) in trials[best_trial].items()})
-    refit = tr.fit_prepared(prepared, best_params, seed)
-    best_metrics = sc.evaluate(refit.model, valid, final_cutoffs, "conservative")
-    return TuningResult(trials_df, best_params, best_metrics)
+    refit = tr.fit_prepared(prepared, trials[best], seed)
+    report("best parameters", **trials[best])
+    return TuningResult(trials_df, trials[best], sc.evaluate(refit.model, valid, final_cutoffs, "conservative"))
 
 
 def tune_parameters(spark: SparkSession, folder: str, space: str = "xe", n_trials: int = 50,
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, out: str | None = None) -> DataFrame:
     """Random search over the 'xe' space: every trial's validation recall and MRR at 20, and the best."""
     result = tune(_log(spark, folder), read_table(spark, folder, "search_space"), space, n_trials, seed)
-    base = fresh_path(spark, "tuning")
-    result.best_metrics.write.mode("overwrite").parquet(f"{base}/best_metrics")
+    base = out or standing_path(spark, "tuning", folder)
+    publish(result.best_metrics, f"{base}/best_metrics")
     return publish(result.trials, f"{base}/trials")
 
 
+def bpr_max_fit(spark: SparkSession, folder: str, n_trials: int = 50, seed: int = 42, params: dict | None = None,
+                out: str | None = None) -> DataFrame:
+    """Search parameters under the bpr-max loss, fit the best on the whole train side, and report held-out Recall and MRR."""
+    log, fixed = _log(spark, folder), dict(params or {}, loss="bpr-max")
+    result = tune(log, read_table(spark, folder, "search_space"), "bprmax", n_trials, seed, fixed=fixed)
+    base = out or standing_path(spark, "bpr_max", folder)
+    publish(result.trials, f"{base}/trials")
+    return train_and_evaluate_run(log, result.best_parameters, seed, out=f"{base}/model").metrics
+
+
+#: How an item enters the first layer: by its output vector, by a second vector, or by gate inputs of its own.
+INPUT_MODES = {"shared": {}, "separate": {"constrained_embedding": False, "embedding": 100}, "none": {"constrained_embedding": False}}
+
+
+def multi_layer_fit(spark: SparkSession, folder: str, layers: tuple[int, ...] = (100, 100), params: dict | None = None,
+                    seed: int = 42, out: str | None = None) -> DataFrame:
+    """Held-out Recall and MRR of stacked layers in each input mode; all modes train side by side, and each model is stored."""
+    split = lg.time_split(_log(spark, folder))
+    test = materialize(split.where(F.col("split") == "test").drop("split"))
+    prepared = tr.prepare(split.where(F.col("split") == "train").drop("split"))
+    fitted = tr.fit_trials(prepared, [JOB_PARAMS | (params or {}) | {"layers": list(layers)} | mode for mode in INPUT_MODES.values()], seed)
+    base = out or standing_path(spark, "multi_layer", folder)
+    metrics = [sc.evaluate(SessionModel.load(spark, result.model.save(f"{base}/{mode}")), test).select(F.lit(mode).alias("mode"), "*")
+               for mode, result in zip(INPUT_MODES, fitted, strict=True)]
+    return materialize(reduce(DataFrame.unionByName, metrics))
+
+
 # ---------------------------------------------------------------- scheduled jobs
 
 def recommend_from_rows(export: DataFrame, out: str, k: int = 31, params: dict | None = None, seed: int = 42,
-                        labels: dict[str, DataFrame] | None = None) -> DataFrame:
+                        labels: dict[str, DataFrame] | None = None, shards: int = tr.DEFAULT_SHARDS) -> DataFrame:
     """Prepare exported rows, fit on the train side, save the model, and write item-to-item lists.
 
     Seeds and recommendations are item labels; every list is written as
@@ -211,7 +237,7 @@ def recommend_from_rows(export: DataFrame, out: str, k: int = 31, params: dict |
     """
     spark = export.sparkSession
     prepared = prepare_export(export, f"{out}/prepared")
-    result = tr.fit(prepared.train, dict(JOB_PARAMS, **(params or {})), seed)
+    result = tr.fit(prepared.train, dict(JOB_PARAMS, **(params or {})), seed, shards)
     result.model.labels = dict(labels or {})
     result.model.save(f"{out}/model")
     if result.model.failed:
@@ -223,18 +249,19 @@ def recommend_from_rows(export: DataFrame, out: str, k: int = 31, params: dict |
     return loaded.select("pkey", "recs", "score", F.col("rank").cast("int"))
 
 
-def recommendation_job(spark: SparkSession, folder: str, out: str | None = None, params: dict | None = None) -> DataFrame:
+def recommendation_job(spark: SparkSession, folder: str, out: str | None = None, params: dict | None = None,
+                       shards: int = tr.DEFAULT_SHARDS) -> DataFrame:
     """The scheduled job over exported training rows: 30 or 31 recommendations per train item."""
     export = read_table(spark, folder, "training_export")
-    return recommend_from_rows(export, out or fresh_path(spark, "recommendation_job"), params=params)
+    return recommend_from_rows(export, out or standing_path(spark, "recommendation_job", folder), params=params, shards=shards)
 
 
 def scheduled_recommendations(spark: SparkSession, folder: str, as_of: str = lb.DEFAULT_AS_OF,
-                              out: str | None = None, params: dict | None = None) -> DataFrame:
+                              out: str | None = None, params: dict | None = None, shards: int = tr.DEFAULT_SHARDS) -> DataFrame:
     """Clickstream and catalog to a published table of product-to-product recommendations."""
-    base = out or fresh_path(spark, "scheduled")
+    base = out or standing_path(spark, "scheduled", folder)
     tables = lb.label_tables(spark, folder, as_of, f"{base}/labels")
-    recs = recommend_from_rows(tables["training_rows"], f"{base}/job", params=params,
+    recs = recommend_from_rows(tables["training_rows"], f"{base}/job", params=params, shards=shards,
                                labels={"product_labels": tables["product_labels"],
                                        "session_labels": tables["session_labels"]})
     decoded = decode_recommendations(recs, tables["product_labels"], "pid", "product_id")

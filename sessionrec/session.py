@@ -7,6 +7,7 @@ session without that setting gets a private scratch folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -90,6 +91,16 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def standing_path(spark: SparkSession, name: str, folder: str) -> str:
+    """Where a job keeps its output for the input tables in ``folder``: the same place on every run.
+
+    It lies in the folder that ``spark.checkpoint.dir`` names, or in the private
+    one of a local session without that setting.
+    """
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    return f"{(shared or work_dir(spark)).rstrip('/')}/{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 

@@ -52,6 +52,13 @@ TRAINING_EXPORT_SCHEMA = T.StructType([
     T.StructField("uid", T.LongType()),
 ])
 
+# The same rows in text files, by position.
+POSITIONAL_EXPORT_SCHEMA = T.StructType([
+    T.StructField("TimeStr", T.StringType()),
+    T.StructField("SessionId", T.LongType()),
+    T.StructField("ItemId", T.LongType()),
+])
+
 RECOMMENDATION_FILE_SCHEMA = T.StructType([
     T.StructField("pkey", T.LongType()),
     T.StructField("recs", T.LongType()),
@@ -84,9 +91,26 @@ def read_positional(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[df[df.columns[i]].alias(name) for i, name in enumerate(names)])
 
 
-def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
-    """Read delimited text whose columns are named by position in ``schema``."""
-    return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
+def read_positional_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read comma-separated text files whose columns are named by position in ``schema``, whatever their header lines say.
+
+    Every file has one header line.  Texts keep their spaces, commas, doubled
+    quotes and line breaks, and an empty text is not null.  A file with another
+    number of columns is an error, and so is a missing or malformed number in a
+    column that is read.
+    """
+    reader = spark.read.options(multiLine=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    cells = [f"c{i}" for i in range(len(schema) + 1)]
+    plain = reader.schema(", ".join(f"{c} string" for c in cells)).csv(path)
+    lines = plain.select(F.col("_metadata.file_path").alias("file"), F.array(*cells).alias("cells"), F.monotonically_increasing_id().alias("line"))
+    headers = lines.groupBy("file").agg(F.min_by("cells", "line").alias("names"))
+    wrong = headers.where(F.size(F.array_compact("names")) != len(schema)).first()
+    if wrong:
+        raise ValueError(f"{wrong['file']} does not have {len(schema)} columns")
+    rows = reader.options(header=True, mode="FAILFAST", columnPruning=False).schema(schema).csv(path)
+    return rows.select(*[
+        F.coalesce(f.name, F.lit("") if isinstance(f.dataType, T.StringType) else F.raise_error(F.lit(f"{f.name} is missing in a row")).cast(f.dataType)).alias(f.name)
+        for f in schema])
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> str:
@@ -111,12 +135,20 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     """
     spark, version = df.sparkSession, f"version-{uuid.uuid4().hex}"
     df.write.parquet(f"{path}/{version}")
-    (spark.range(0, 1, 1, 1).select(F.lit(time.time_ns()).alias("written"), F.lit(version).alias("version"))
-     .write.mode("append").parquet(f"{path}/versions"))
+    name_version(spark, path, version)
     return read_published(spark, path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete version of a published table."""
-    newest = spark.read.parquet(f"{path}/versions").agg(F.max_by("version", "written")).first()[0]
-    return spark.read.parquet(f"{path}/{newest}")
+    return spark.read.parquet(f"{path}/{newest_version(spark, path)}")
+
+
+def name_version(spark: SparkSession, path: str, version: str) -> None:
+    """Make the folder ``version``, now complete, the newest of those in ``path``."""
+    (spark.range(0, 1, 1, 1).select(F.lit(time.time_ns()).alias("written"), F.lit(version).alias("version"))
+     .write.mode("append").parquet(f"{path}/versions"))
+
+
+def newest_version(spark: SparkSession, path: str) -> str:
+    return spark.read.parquet(f"{path}/versions").agg(F.max_by("version", "written")).first()[0]

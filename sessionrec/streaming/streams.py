@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from sessionrec.functions import keys
 from sessionrec.operators import clickstream as cs
-from sessionrec.session import fresh_path
+from sessionrec.session import standing_path
 from sessionrec.sources.tables import GA_EVENTS_SCHEMA, INTERACTIONS_SCHEMA
 
 
@@ -56,10 +56,10 @@ def run_clean_views_stream(spark: SparkSession, source: str, out: str, as_of: st
     return spark.read.parquet(f"{out}/views")
 
 
-def stream_clean_product_views(spark: SparkSession, folder: str, as_of: str = cs.DEFAULT_AS_OF) -> DataFrame:
-    """Clean product views maintained incrementally from the arriving clickstream."""
+def stream_clean_product_views(spark: SparkSession, folder: str, as_of: str = cs.DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
+    """Clean product views maintained incrementally from the arriving clickstream; a later call reads only new files."""
     return run_clean_views_stream(spark, table_stream_path(folder, "ga_events"),
-                                  fresh_path(spark, "stream_clean_views"), as_of)
+                                  out or standing_path(spark, f"stream_clean_views_{as_of}", folder), as_of)
 
 
 def run_item_support_stream(spark: SparkSession, source: str, out: str,
@@ -86,7 +86,7 @@ def latest_counts(spark: SparkSession, path: str) -> DataFrame:
     return versions.where(F.col("batch") == F.lit(newest)).select("ItemId", "support")
 
 
-def stream_item_support(spark: SparkSession, folder: str) -> DataFrame:
-    """Item event counts kept up to date from a stream of interactions."""
+def stream_item_support(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Item event counts kept up to date from a stream of interactions; a later call reads only new files."""
     return run_item_support_stream(spark, table_stream_path(folder, "interactions"),
-                                   fresh_path(spark, "stream_item_support"))
+                                   out or standing_path(spark, "stream_item_support", folder))

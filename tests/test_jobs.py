@@ -96,8 +96,8 @@ def test_tuning_picks_one_best(spark, small_dir):
     assert result.best_metrics.count() == 4
 
 
-@pytest.mark.parametrize("bad", [{"layers": "64/64"}, {"constrained_embedding": False}])
-def test_unsupported_modes_are_refused(bad):
+@pytest.mark.parametrize("bad", [{"layers": "64/0"}, {"constrained_embedding": True, "embedding": 32}])
+def test_contradictory_shapes_are_refused(bad):
     from sessionrec.model.training import coerce_params
 
     with pytest.raises(ValueError):

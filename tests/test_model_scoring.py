@@ -10,6 +10,7 @@ import pytest
 
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import SessionModel
+from sessionrec.sources.tables import newest_version
 from sessionrec.plans.logs import interactions, read_interactions
 from sessionrec.plans.saved_model import saved_model, session_states_long
 
@@ -186,7 +187,12 @@ def test_save_load_and_refusals(setup, spark, tmp_path):
     a = sc.evaluate(model, log).orderBy("cutoff").collect()
     b = sc.evaluate(loaded, log).orderBy("cutoff").collect()
     assert a == b
-    os.rename(os.path.join(path, "weights"), os.path.join(path, "weights_moved"))
+    stopped = SessionModel(items=model.items.limit(3), recurrent=model.recurrent, labels={"x": log.selectExpr("raise_error('stopped') AS x")})
+    with pytest.raises(Exception, match="stopped"):
+        stopped.save(path)
+    assert SessionModel.load(spark, path).items.count() == model.items.count()  # the save before it still stands
+    version = os.path.join(path, newest_version(spark, path))
+    os.rename(os.path.join(version, "weights"), os.path.join(version, "weights_moved"))
     with pytest.raises(ValueError, match="incomplete"):
         SessionModel.load(spark, path)
     broken = SessionModel(items=model.items, recurrent={k: v * np.nan for k, v in model.recurrent.items()})

@@ -11,7 +11,10 @@ from oracle import rows_of_spark
 from sessionrec.operators import clickstream as cs
 from sessionrec.plans.logs import read_interactions
 from sessionrec.plans.saved_model import export_and_load
-from sessionrec.sources.tables import RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_published
+from sessionrec.session import standing_path
+from sessionrec.sources.tables import (
+    POSITIONAL_EXPORT_SCHEMA, RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_positional_csv, read_published,
+)
 from sessionrec.streaming import streams
 
 
@@ -57,6 +60,39 @@ def test_item_support_stream_resumes_without_double_counting(spark, odd_dir, tmp
     assert rows_of_spark(final) == rows_of_spark(exact)
 
 
+def test_stream_jobs_continue_where_they_stopped(spark, tmp_path):
+    table = tmp_path / "tables" / "interactions.parquet"
+    rows = spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "a", 3.0)], "SessionId long, ItemId string, Time double")
+    counts = []
+    for _ in range(2):
+        rows.coalesce(1).write.mode("append").parquet(str(table))
+        counts.append(sorted(map(tuple, streams.stream_item_support(spark, str(tmp_path / "tables")).collect())))
+    assert counts == [[("a", 2), ("b", 1)], [("a", 4), ("b", 2)]]
+    kept = standing_path(spark, "stream_item_support", str(tmp_path / "tables"))
+    assert spark.read.parquet(f"{kept}/counts").select("batch").distinct().count() == 2
+
+
+def test_text_export_is_read_by_position(spark, tmp_path):
+    """Made-up texts with everything that a comma-separated file can garble."""
+    texts = ["2024-01-01_10_00", " a, b ", 'say "no"', "two\nlines", "", '"', "é;\t'"]
+    rows = [(t, i, -i) for i, t in enumerate(texts)]
+    path = str(tmp_path / "export")
+    (spark.createDataFrame(rows, "x string, y long, z long").repartition(3).write
+     .options(header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path))
+    got = read_positional_csv(spark, path, POSITIONAL_EXPORT_SCHEMA)
+    assert got.columns == ["TimeStr", "SessionId", "ItemId"]
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
+
+
+@pytest.mark.parametrize("text", ["a,b,c,d\nx,1,2,3\n", "a,b\nx,1\n", "a,b,c,d\n", "a,b,c\nx,1,2,3\n", "a,b,c\nx,1\n", "a,b,c\nx,1.5,2\n",
+                                  "a,b,c\nx,,2\n", "a,b,c\nx,y,2\n"])
+def test_other_columns_or_numbers_are_refused(spark, tmp_path, text):
+    (tmp_path / "good.csv").write_text("a,b,c\nx,1,2\n")
+    (tmp_path / "bad.csv").write_text(text)
+    with pytest.raises(Exception, match="columns|missing|MALFORMED|FAILED_READ"):
+        read_positional_csv(spark, str(tmp_path), POSITIONAL_EXPORT_SCHEMA).collect()
+
+
 def test_missing_key_column_is_named(spark, small_dir):
     log = spark.read.parquet(f"{small_dir}/interactions.parquet")
     with pytest.raises(ValueError, match="'item'"):

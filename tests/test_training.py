@@ -9,47 +9,53 @@ from pyspark.sql import functions as F
 
 from sessionrec.model import scoring as sc
 from sessionrec.model import training as tr
-from sessionrec.model.gru import Recurrent
+from sessionrec.model.gru import SessionScan, layers_from_named, stack_step
+from sessionrec.model.saved import SessionModel
 from sessionrec.plans.training import trial_table_of
 
 
 def _trainer(loss, **extra):
-    p = tr.coerce_params(dict(layers=[5], loss=loss, n_sample=7, **extra))
-    st = tr.TrainState.initial(12, 5, 3)
-    st.item[:, 5] = np.random.default_rng(1).normal(size=12) * 0.3
-    st.bi[:] = np.random.default_rng(2).normal(size=15) * 0.2
-    return tr.ShardTrainer(st.as_payload(), np.arange(1, 13, dtype=float), p, np.random.default_rng(0),
-                           dtype=np.float64)
+    p = tr.coerce_params(dict(dict(layers=[5], loss=loss, n_sample=7), **extra))
+    rng = np.random.default_rng(3)
+    parts = {name: (rows, 3 * width) for name, (rows, width) in tr.matrices(p).items()} | {tr.ITEM: (12, p["layers"][-1] + 1)}
+    if tr.input_width(p):
+        parts[tr.INPUT] = (12, tr.input_width(p))
+    values = {name: np.stack([rng.normal(size=shape) * 0.4, np.zeros(shape), np.zeros(shape)], axis=1) for name, shape in parts.items()}
+    return tr.ShardTrainer(values, np.arange(1, 13, dtype=float), np.ones(12), p, rng, dtype=np.float64)
 
 
+MODES = {"shared": {}, "separate": dict(constrained_embedding=False, embedding=3), "none": dict(constrained_embedding=False)}
+
+
+@pytest.mark.parametrize("layers", [[5], [4, 6, 5]])
+@pytest.mark.parametrize("mode", MODES)
 @pytest.mark.parametrize("loss,extra", [("cross-entropy", dict(logq=1.0, sample_alpha=0.5)),
                                         ("cross-entropy", dict(logq=0.0)),
                                         ("bpr-max", dict(elu_param=0.5, bpreg=0.7)),
                                         ("bpr-max", dict(elu_param=0.0, bpreg=0.25))])
-def test_gradients_match_finite_differences(loss, extra):
-    t = _trainer(loss, **extra)
+def test_gradients_match_finite_differences(loss, extra, mode, layers):
+    t = _trainer(loss, layers=layers, **extra, **MODES[mode])
     rng = np.random.default_rng(5)
     inputs, targets = np.array([1, 4, 4, 9]), np.array([2, 4, 7, 0])
-    H = rng.normal(size=(4, 5)) * 0.5
+    H = rng.normal(size=(4, sum(layers))) * 0.5
     drawn = np.array([3, 3, 4, 11, 3, 0, 8])
     samples, counts = np.unique(drawn, return_counts=True)
-    me = (rng.random((4, 5)) > 0.2) / 0.8
-    mh = (rng.random((4, 5)) > 0.1) / 0.9
+    me = None if mode == "none" else (rng.random((4, len(t.P["Wi0"]))) > 0.2) / 0.8
+    mh = [(rng.random((4, width)) > 0.1) / 0.9 for width in layers]
     losses, _, g = t.loss_and_grads(inputs, targets, H, samples, counts, me, mh)
     # A draw repeated c times is the same as c identical candidate columns.
     dup = t.loss_and_grads(inputs, targets, H, drawn, np.ones(len(drawn), int), me, mh)[0]
     assert np.allclose(losses, dup, atol=1e-12)
+    assert set(g) == set(t.P)
 
     def mean_loss():
         return t.loss_and_grads(inputs, targets, H, samples, counts, me, mh)[0].mean()
 
-    for name in ["Wi", "Wh", "bi", "bh", "item"]:
-        P = t.P[name]
-        analytic = np.zeros_like(P)
-        if name == "item":
-            analytic[g["rows"]] = g["item"]
-        else:
-            analytic = g[name]
+    for name, P in t.P.items():
+        analytic = g[name]
+        if isinstance(analytic, tuple):
+            analytic = np.zeros_like(P)
+            analytic[g[name][0]] = g[name][1]
         for flat_idx in rng.choice(P.size, size=min(20, P.size), replace=False):
             idx = np.unravel_index(flat_idx, P.shape)
             old = P[idx]
@@ -62,6 +68,16 @@ def test_gradients_match_finite_differences(loss, extra):
             assert abs(num - analytic[idx]) <= 1e-4 * (abs(num) + abs(analytic[idx])) + 1e-8, (name, idx)
 
 
+@pytest.mark.parametrize("mode", MODES)
+def test_training_and_scoring_compute_the_same_states(mode):
+    t = _trainer("cross-entropy", layers=[4, 5], **MODES[mode])
+    named = {name: value for i, layer in enumerate(t.layers()) for name, value in layer.to_named(i).items()}
+    H, inputs = np.random.default_rng(1).normal(size=(3, 9)), np.array([2, 0, 7])
+    X = t.P[tr.INPUT][inputs] if tr.INPUT in t.P else t.P[tr.ITEM][inputs, :5]
+    states = t.loss_and_grads(inputs, inputs, H, np.zeros(0, int), np.zeros(0, int))[1]
+    assert np.allclose(states, stack_step(X, H, layers_from_named(named)))
+
+
 def planted_log(spark, sessions: int, seed: int, start: float = 0.0):
     """Made-up sessions over 100 items where the next item is (7 * item + 3) % 100 nine times in ten."""
     rng = np.random.default_rng(seed)
@@ -139,16 +155,48 @@ def test_segments_start_from_the_state_of_their_session(spark):
                          "Time": [float(i) for i in range(98)]})
     log = spark.createDataFrame(rows)
     prepared = tr.prepare(log, n_shards=2, max_segment=20)
-    model = tr.fit_prepared(prepared, dict(SMALL, n_epochs=1), seed=3).model
+    model = tr.fit_prepared(prepared, dict(SMALL, layers=[8, 6], n_epochs=1), seed=3).model
     items = model.items.orderBy("item_idx").toPandas()
-    table = np.column_stack([np.stack(items["vector"]), items["bias"]]).astype(float)
-    w = Recurrent.from_named(model.recurrent)
-    weights = spark.sparkContext.broadcast({"params": {"item": table, "Wi": w.Wi, "Wh": w.Wh, "bi": w.bi, "bh": w.bh}})
-    starts = {r["segment"]: r["start"] for r in tr.starting_states(prepared.sequences, weights).collect()}
-    states = {r["position"]: r["state"] for r in sc.session_states(model, log).where("SessionId = 1").collect()}
+    order = {item: i for i, item in enumerate(items["ItemId"])}
+    seen = rows[rows["SessionId"] == 1].sort_values("Time")["ItemId"].map(order).to_numpy()
+    states = SessionScan(model.layers()).states(np.ones(95), np.stack(items["vector"])[seen].astype(float))
+    starts = {r["segment"]: r["start"] for r in tr.starting_states(prepared, {0: model}).collect()}
     assert sorted(starts) == [1, 2, 3, 4]
     for segment, start in starts.items():
-        assert np.allclose(start, states[20 * segment], atol=1e-6)
+        assert np.allclose(start, states[20 * segment - 1], atol=1e-6)
+
+
+def vectors(result):
+    return np.stack(result.model.items.orderBy("item_idx").toPandas()["vector"])
+
+
+def test_whole_sessions_train_as_if_no_limit_were_reached(spark):
+    rows = pd.DataFrame({"SessionId": [1] * 2300 + [2] * 30, "ItemId": [str(i * i % 17) for i in range(2330)],
+                         "Time": [float(i) for i in range(2330)]})
+    log = spark.createDataFrame(rows)
+    whole, unlimited, cut = (vectors(tr.fit(log, dict(SMALL, n_epochs=1), 3, 2, max_segment=m)) for m in (None, 5000, 1000))
+    assert np.array_equal(whole, unlimited) and not np.array_equal(whole, cut)
+
+
+def test_trials_train_as_on_their_own(spark, planted):
+    prepared = tr.prepare(planted[0], n_shards=2)
+    trials = [dict(SMALL, n_epochs=1), dict(SMALL, n_epochs=2, layers=[16], n_sample=8, sample_alpha=0.5),
+              dict(SMALL, learning_rate=float("inf")), dict(SMALL, n_epochs=1, layers=[6, 8], constrained_embedding=False)]
+    together = tr.fit_trials(prepared, trials, seed=3)
+    assert [r.model.failed for r in together] == [False, False, True, False]
+    assert [len(r.history) for r in together] == [1, 2, 1, 1]
+    for one in (0, 1, 3):
+        assert np.array_equal(vectors(together[one]), vectors(tr.fit_prepared(prepared, trials[one], seed=3)))
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_stacked_layers_learn_and_reload_in_every_mode(spark, planted, tmp_path, mode):
+    train, test = planted
+    extra = dict(MODES[mode], embedding=24) if mode == "separate" else MODES[mode]
+    result = tr.fit(train, dict(SMALL, layers=[40, 32], n_epochs=6, **extra), seed=7, n_shards=2)
+    got = sc.evaluate(result.model, test, [5]).first()
+    assert got["recall"] > 0.5
+    assert sc.evaluate(SessionModel.load(spark, result.model.save(str(tmp_path / "m"))), test, [5]).first() == got
 
 
 def test_rounds_hold_equal_numbers_of_events(spark, planted):
@@ -181,6 +229,8 @@ def test_parameter_validation():
         tr.coerce_params({"loss": "top1"})
     with pytest.raises(ValueError, match="positive"):
         tr.coerce_params({"learning_rate": 0})
+    with pytest.raises(ValueError, match="shared"):
+        tr.coerce_params({"embedding": 8})
 
 
 def test_trial_table(spark, small_dir):
