@@ -150,13 +150,17 @@ class TuningResult:
     best_metrics: DataFrame
 
 
+#: The trials already train side by side, so each needs few shards.
+TUNING_SHARDS = 2
+
+
 def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int = 50, seed: int = 42,
          cutoff: int = 20, final_cutoffs=sc.DEFAULT_CUTOFFS, fixed: dict | None = None,
-         parallel: int = 8, metric: str = "recall", shards: int = tr.DEFAULT_SHARDS) -> TuningResult:
+         parallel: int = 8, metric: str = "recall", shards: int = TUNING_SHARDS) -> TuningResult:
     """Fit and evaluate every trial on the tuning split; pick the best ``metric``, ties to the lowest trial.
 
     The train side is sequenced once, and all trials train in the same Spark
-    jobs.  ``parallel`` of them are evaluated at a time.  A trial that failed
+    jobs, each in ``shards`` tasks.  ``parallel`` of them are evaluated at a time.  A trial that failed
     scores 0 and is never the best.
     """
     if metric not in ("recall", "mrr"):
@@ -185,9 +189,9 @@ def tune(log: DataFrame, space: DataFrame, space_name: str = "xe", n_trials: int
     best = max(able, key=lambda t: (scores[t][metric == "mrr"], -t))
     rows = [(t, ",".join(f"{n}={v}" for n, (_, v) in sorted(drawn[t].items())), *scores[t], t == best) for t in range(len(trials))]
     trials_df = spark.createDataFrame(rows, "trial int, parameters string, recall double, mrr double, best boolean")
-    refit = tr.fit_prepared(prepared, trials[best], seed)
     report("best parameters", **trials[best])
-    return TuningResult(trials_df, trials[best], sc.evaluate(refit.model, valid, final_cutoffs, "conservative"))
+    # Fitting the best trial anew would give the model that it has.
+    return TuningResult(trials_df, trials[best], sc.evaluate(fitted[best].model, valid, final_cutoffs, "conservative"))
 
 
 def tune_parameters(spark: SparkSession, folder: str, space: str = "xe", n_trials: int = 50,
