@@ -149,15 +149,15 @@ def bands(nodes: DataFrame) -> DataFrame:
 
 
 def homes(members: DataFrame) -> DataFrame:
-    """Groups ``(group, node)`` for ``members(band, node, low)``: each document with the smallest that it shares a band with.
+    """Groups ``(group, node, component)`` for ``members(band, node, low)``: each document with the smallest that it shares a band with.
 
-    ``low`` is the smallest node of the band.
+    ``low`` is the smallest node of the band; every document is a component of its own.
     """
-    return members.groupBy("node").agg(F.min("low").alias("group"))
+    return members.groupBy("node").agg(F.min("low").alias("group")).select("group", "node", F.col("node").alias("component"))
 
 
 def open_bands(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Groups ``(group, node)``: the bands whose documents do not all lie in one component of ``found(node, component)``.
+    """Groups ``(group, node, component)``: the bands whose documents do not all lie in one component of ``found(node, component)``.
 
     Of several bands with the same documents, one is enough.
     """
@@ -166,7 +166,7 @@ def open_bands(members: DataFrame, found: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("least"),
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")).where("low < high")
         .groupBy("least", "n", "all").agg(F.min("band").alias("band")))
-    return members.join(bands.select("band"), "band", "left_semi").select(F.col("band").alias("group"), "node")
+    return placed.join(bands.select("band"), "band", "left_semi").select(F.col("band").alias("group"), "node", "component")
 
 
 def holding_links(nodes: np.ndarray, starts: np.ndarray, shingles: np.ndarray, similarity: int) -> list[tuple[int, int]]:
@@ -193,7 +193,7 @@ def holding_links(nodes: np.ndarray, starts: np.ndarray, shingles: np.ndarray, s
 
 
 def linked(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links ``(a, b)`` that join all similar documents of each of the ``groups(group, node)``.
+    """Links ``(a, b)`` between components that join all similar documents of each of the ``groups(group, node, component)``.
 
     A group is dealt into parts of bounded size, and each two parts are one task's block.
     """
@@ -204,14 +204,15 @@ def linked(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     salted = parts.where("n > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
     dealt = sized.join(salted, ["group", "salt"]).select(
-        "group", "node", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    blocks = dealt.select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node")
+        "group", "node", "component", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+    blocks = dealt.select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node", "component")
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         lists = block["shingles"].combine_chunks()
         starts = lists.offsets.to_numpy()
-        found = holding_links(block["node"].to_numpy(), starts[:-1] - starts[0], lists.flatten().to_numpy(), similarity)
+        found = holding_links(block["component"].to_numpy(), starts[:-1] - starts[0], lists.flatten().to_numpy(), similarity)
+        found = {(a, b) for a, b in found if a != b}
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
