@@ -8,6 +8,7 @@ The order changes how fast a verdict is reached, never the verdict.
 
 from __future__ import annotations
 
+import re
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,6 +66,26 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, let(half, count)).otherwise(0).cast("long")
 
 
+def repeated_lines(text: Column) -> Column:
+    """Number of lines with a word that equal an earlier line of ``text``."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    return let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
+
+
+def words_of(text: Column) -> Column:
+    return F.array_remove(F.split(text, SPACES), "")
+
+
+#: What rules can refer to besides the text, found from a text and its words.
+COUNTS = {
+    "n_words": lambda text, words: F.size(words),
+    "word_chars": lambda text, words: F.length(F.array_join(words, "")),
+    "n_symbols": lambda text, words: F.regexp_count(text, F.lit("[#*$%&|<>]")),
+    "n_dup_lines": lambda text, words: repeated_lines(text),
+    "n_repeat_words": lambda text, words: repeated_words(words),
+}
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Counts over each whole text of ``docs(doc_id, text)``; a null text counts as empty.
 
@@ -72,22 +93,20 @@ def measure(docs: DataFrame) -> DataFrame:
     n_repeat_words``.  Repeated rows stay, and other columns are not read.
     """
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text")).withColumn("_words", F.array_remove(F.split("text", SPACES), ""))
-    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return rows.select(
-        "doc_id", "text", F.size("_words").cast("long").alias("n_words"),
-        F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        repeated_words(F.col("_words")).alias("n_repeat_words"))
+    rows = docs.select("doc_id", text.alias("text")).withColumn("_words", words_of(F.col("text")))
+    return rows.select("doc_id", "text", *[
+        count(F.col("text"), F.col("_words")).cast("long").alias(name) for name, count in COUNTS.items()])
 
 
 def order_rules(docs: DataFrame, rules: dict[str, str], sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Names of ``rules``, most rejections per second first, as measured on a sample of ``docs(doc_id, text)``.
 
     The time of a rule includes finding the counts that it needs, and no others.
+    The sample has about ``sample_rows`` rows from anywhere in the table.
     """
-    sample = measure(store(docs.select("doc_id", "text").limit(sample_rows), "rules_sample"))
+    share = sample_rows / max(docs.count(), 1)
+    rows = docs.select("doc_id", "text")
+    sample = measure(store(rows if share >= 1 else rows.sample(share, 7), "rules_sample"))
 
     def timed(condition: str) -> tuple[float, int]:
         judged = sample.agg(F.count_if(F.expr(condition)), F.count_if(F.col("text") == ""))
@@ -116,6 +135,29 @@ def apply_rules(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     return measured.withColumn("rejected_by", verdict).withColumn("kept", F.col("rejected_by").isNull())
 
 
+def accepted(docs: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
+    """The rows of ``docs(doc_id, text)`` that no rule rejects, with all their columns.
+
+    These are the rows that ``apply_rules`` keeps.  Each text is split into words
+    once, and a count is only found when a rule that needs it is reached.
+    """
+    def broken(rule: str, text: Column, words: Column) -> Column:
+        needed = [name for name in COUNTS if re.search(rf"\b{name}\b", rule)]
+        facts = F.struct(text.alias("text"), *[COUNTS[name](text, words).cast("long").alias(name) for name in needed])
+        condition = re.sub(rf"\b({'|'.join(['text', *needed])})\b", r"facts.\1", rule)
+        return F.get(F.call_function("transform", F.array(facts), F.expr(f"facts -> {condition}")), F.lit(0))
+
+    order = order_rules(docs, rules)
+
+    def passes(text: Column, words: Column) -> Column:
+        verdict = F.lit(True)
+        for name in reversed(order):
+            verdict = F.when(broken(rules[name], text, words), False).otherwise(verdict)
+        return verdict
+
+    return docs.where(let(F.coalesce("text", F.lit("")), lambda text: let(words_of(text), lambda words: passes(text, words))))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and verdict of every document."""
     failed = f"({RULES['too_few_words']}) or ({RULES['repeated_passages']})"

@@ -5,7 +5,7 @@ import re
 from collections import Counter
 
 from sessionrec.llm import quality_rules
-from sessionrec.llm.quality_rules import RULES, apply_rules, measure
+from sessionrec.llm.quality_rules import RULES, accepted, apply_rules, measure
 
 
 def plain(text: str) -> tuple:
@@ -34,12 +34,25 @@ def test_counts_match_plain_python(spark):
 
 
 def test_order_of_rules_never_changes_the_verdict(spark, monkeypatch):
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts())], "doc_id int, text string")
+    good = [" ".join(f"word{i * j}" for j in range(30)) for i in range(1, 20)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts(), *good])], "doc_id int, text string")
     kept = []
     for order in (list(RULES), list(reversed(RULES))):
         monkeypatch.setattr(quality_rules, "order_rules", lambda *a, order=order: order)
         kept.append({r["doc_id"]: r["kept"] for r in apply_rules(docs).collect()})
-    assert kept[0] == kept[1] and set(kept[0].values()) == {False, True} or not any(kept[0].values())
+    assert kept[0] == kept[1] and set(kept[0].values()) == {False, True}
+
+
+def test_accepted_rows_are_those_that_the_rules_keep(spark):
+    """Also with columns named like the counts, and repeated rows and ids."""
+    good = [" ".join(f"word{i * j}" for j in range(30)) for i in range(1, 20)]
+    rows = [(i % 150, t, "x", i) for i, t in enumerate([*texts(), *good, good[0]])]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, n_words string, facts int")
+    want = [r for r, kept in zip(rows, [r["kept"] for r in apply_rules(docs.selectExpr("facts AS doc_id", "text")).orderBy("doc_id").collect()],
+                                 strict=True) if kept]
+    assert len(want) >= 20
+    assert sorted((tuple(r) for r in accepted(docs).collect()), key=lambda r: r[3]) == want
+    assert accepted(docs.limit(0)).count() == 0
 
 
 def test_scripts_without_case_are_not_capitals(spark):
