@@ -14,7 +14,7 @@ from sessionrec.llm.near_documents import one_of_each
 from sessionrec.llm.packing import pack, token_pieces
 from sessionrec.llm.personal_data import redacted
 from sessionrec.llm.quality_classifier import document_statistics, learn, text_score
-from sessionrec.llm.quality_rules import apply_rules
+from sessionrec.llm.quality_rules import accepted
 from sessionrec.llm.tables import read, store, tokenizer_file
 
 
@@ -26,8 +26,7 @@ def classified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def ruled(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    whole = docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
-    return apply_rules(whole).where("kept").select("doc_id.*")
+    return accepted(docs)
 
 
 def deduplicated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
