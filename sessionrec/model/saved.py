@@ -136,6 +136,10 @@ class SessionModel:
 
     # ------------------------------------------------------------ item blocks
 
+    def item_bytes(self) -> int:
+        """Size of all vectors and biases as float64."""
+        return 8 * (self.items.agg(F.sum(F.size("vector") + F.size(self.input_column) + 2)).first()[0] or 0)
+
     def item_ranges(self, max_bytes: int = DEFAULT_BLOCK_BYTES) -> list[tuple[int, int]]:
         """item_idx ranges whose vectors and biases fit in ``max_bytes`` each."""
         n, top = self.items.agg(F.count(F.lit(1)), F.max("item_idx")).first()

@@ -2,18 +2,20 @@
 
 Plan shape, for every job:
 
-1. join the log to the item table on ItemId (unknown items drop out here,
-   before any pairing; AQE broadcasts the item side when it is small);
-2. one shuffle by SessionId: a window numbers each session's events and
-   attaches the next event's item, vector and bias with ``lead``;
-3. ``mapInArrow`` streams each partition's events in session order through the
+1. look up the log's item indexes (unknown items drop out here, before any
+   pairing);
+2. one shuffle of item indexes by SessionId: a window numbers each session's
+   events and attaches the next event's index with ``lead``;
+3. add the items' vectors, from a broadcast copy of the item table if that fits
+   in one block;
+4. ``mapInArrow`` streams each partition's events in session order through the
    recurrence (state carried across Arrow batches, memory bounded by a batch),
    then scores the states against one broadcast block of items.
 
 Only the top ``k`` items, or two counts per example, ever leave a task: scores
 of every (example, item) pair are never rows.  When the item table is larger
-than one broadcast block, step 3 runs once per block and the partial results
-are merged by key.
+than one broadcast block, vectors are joined by item and shuffled with the
+events, step 4 runs once per block and the partial results are merged by key.
 """
 
 from __future__ import annotations
@@ -41,19 +43,22 @@ def _matrix(arr: pa.Array, rows: int) -> np.ndarray:
     return np.asarray(values, dtype=np.float64).reshape(rows, -1)
 
 
-def model_events(model: SessionModel, log: DataFrame) -> DataFrame:
+def model_events(model: SessionModel, log: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Known events in session order, each with its input vector and the next event's item."""
-    items = model.items.select(ITEM, "item_idx", "vector", "bias", "support", F.col(model.input_column).alias("input"))
-    known = log.select(SESSION, ITEM, TIME).join(items, ITEM)
+    known = log.select(SESSION, ITEM, TIME).join(model.items.select(ITEM, "item_idx"), ITEM)
     w = Window.partitionBy(SESSION).orderBy(TIME, ITEM)
-    nxt = F.lead(F.struct(F.col("item_idx").alias("i"), F.col("vector").alias("v"), F.col("bias").alias("b"),
-                          F.col("support").alias("s"))).over(w)
-    return (known.select(SESSION, TIME, ITEM, F.row_number().over(w).cast("int").alias("position"),
-                         "item_idx", "input", nxt.alias("_next"))
-            .select(SESSION, TIME, ITEM, "position", "item_idx", "input",
-                    F.col("_next.i").alias("target_idx"), F.col("_next.v").alias("target_vector"),
-                    F.col("_next.b").alias("target_bias"), F.col("_next.s").alias("target_support"))
-            .sortWithinPartitions(SESSION, TIME, ITEM))
+    events = known.select(SESSION, TIME, ITEM, F.row_number().over(w).cast("int").alias("position"),
+                          "item_idx", F.lead("item_idx").over(w).alias("target_idx"))
+    inputs = model.items.select("item_idx", F.col(model.input_column).alias("input"))
+    targets = model.items.select(F.col("item_idx").alias("target_idx"), F.col("vector").alias("target_vector"),
+                                 F.col("bias").alias("target_bias"), F.col("support").alias("target_support"))
+    if model.item_bytes() <= block_bytes:
+        # Broadcast joins leave the events where the window put them, in its order.
+        events = events.join(F.broadcast(inputs), "item_idx").join(F.broadcast(targets), "target_idx", "left")
+    else:
+        events = events.join(inputs, "item_idx").join(targets, "target_idx", "left").repartition(SESSION)
+    return events.select(SESSION, TIME, ITEM, "position", "item_idx", "input", "target_idx", "target_vector", "target_bias",
+                         "target_support").sortWithinPartitions(SESSION, TIME, ITEM, "position")
 
 
 def _scan(events: DataFrame, model: SessionModel, per_batch: Callable, schema: str | StructType,
@@ -110,6 +115,27 @@ def session_states(model: SessionModel, log: DataFrame, all_layers: bool = False
                  f"{SESSION} long, position int, item_idx int, state array<float>", all_layers)
 
 
+def score_candidates(model: SessionModel, log: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``SessionId, item_idx, score`` of given ``candidates(SessionId, item_idx)`` as the session's next item.
+
+    The state is that after the session's last known event.  Repeated candidates
+    count once; sessions and items that the log or the model lack give no row.
+    """
+    def per_batch(batch, states):
+        last = np.flatnonzero(~batch.column("target_idx").is_valid().to_numpy(zero_copy_only=False))
+        lists = pa.FixedSizeListArray.from_arrays(pa.array(states[last].reshape(-1)), states.shape[1])
+        return pa.RecordBatch.from_arrays([batch.column(SESSION).take(pa.array(last)), lists.cast(pa.list_(pa.float64()))],
+                                          names=[SESSION, "state"])
+
+    last = _scan(model_events(model, log), model, per_batch, f"{SESSION} long, state array<double>")
+    items = model.items.select("item_idx", "vector", "bias")
+    if model.item_bytes() <= DEFAULT_BLOCK_BYTES:
+        items = F.broadcast(items)
+    dot = F.aggregate(F.zip_with("state", "vector", lambda h, v: h * v), F.lit(0.0), lambda total, x: total + x)
+    return (candidates.select(SESSION, "item_idx").distinct().join(last, SESSION).join(items, "item_idx")
+            .select(SESSION, "item_idx", (dot + F.col("bias")).alias("score")))
+
+
 def score_next_items(model: SessionModel, log: DataFrame) -> DataFrame:
     """Raw score of the true next item for every adjacent pair."""
     def per_batch(batch, states):
@@ -163,7 +189,7 @@ def _from_states(per_batch: Callable) -> Callable:
 
 def target_ranks(model: SessionModel, log: DataFrame, block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Rank of every true next item among all items under the three tie rules."""
-    events = model_events(model, log)
+    events = model_events(model, log, block_bytes)
 
     def make(block: ItemBlock):
         def per_batch(batch, states):
@@ -227,7 +253,7 @@ def primary_metric(metrics: DataFrame, cutoffs=DEFAULT_CUTOFFS) -> dict:
 def cross_entropy_loss(model: SessionModel, log: DataFrame, logq: float = 1.0,
                        block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Popularity-corrected softmax cross-entropy of every pair, every item a candidate once."""
-    events = model_events(model, log)
+    events = model_events(model, log, block_bytes)
 
     def make(block: ItemBlock):
         def per_batch(batch, states):
@@ -250,7 +276,7 @@ def cross_entropy_loss(model: SessionModel, log: DataFrame, logq: float = 1.0,
 def bpr_max_loss(model: SessionModel, log: DataFrame, elu_param: float = 0.0, bpreg: float = 0.25,
                  block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """Softmax-weighted pairwise loss with score regularisation, every other item a negative."""
-    events = model_events(model, log)
+    events = model_events(model, log, block_bytes)
 
     def make(block: ItemBlock):
         def per_batch(batch, states):
@@ -301,7 +327,7 @@ def _top_k_merge(parts: list[DataFrame], key: str, k: int) -> DataFrame:
 def next_item_recommendations(model: SessionModel, log: DataFrame, k: int = 20,
                               block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
     """The k best next items of every session, from the state after its last known event."""
-    events = model_events(model, log)
+    events = model_events(model, log, block_bytes)
 
     def make(block: ItemBlock):
         def per_batch(batch, states):

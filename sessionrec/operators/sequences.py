@@ -37,16 +37,16 @@ def session_sequences(indexed: DataFrame, session: str = "SessionId", time: str
     """One row per session: its item indexes in event order, length, first time, ordinal.
 
     ``ordinal`` numbers sessions from 0 by first time, ties by session id.
+    Sessions are numbered without their items, so only narrow rows are sorted.
     """
+    firsts = indexed.groupBy(F.col(session).alias("_session")).agg(F.min(time).alias("first_time"))
+    numbered = dense_ids(firsts, [F.col("first_time").asc(), F.col("_session").asc()], "ordinal", start=0)
     seqs = (indexed.groupBy(session)
             .agg(F.array_sort(F.collect_list(F.struct(F.col(time).alias("t"), F.col(item).alias("i"),
-                                                      F.col("item_idx").alias("x")))).alias("_events"),
-                 F.min(time).alias("first_time"))
-            .select(session, "first_time",
-                    F.transform("_events", lambda e: e["x"]).alias("items")))
-    seqs = seqs.withColumn("length", F.size("items"))
-    numbered = dense_ids(seqs, [F.col("first_time").asc(), F.col(session).asc()], "ordinal", start=0)
-    return numbered.select(session, "first_time", "length", "items", "ordinal")
+                                                      F.col("item_idx").alias("x")))).alias("_events"))
+            .select(session, F.transform("_events", lambda e: e["x"]).alias("items")))
+    return seqs.join(numbered, F.col(session).eqNullSafe(F.col("_session"))).select(
+        session, "first_time", F.size("items").alias("length"), "items", "ordinal")
 
 
 def next_item_pairs(indexed: DataFrame, session: str = "SessionId", time: str = "Time",

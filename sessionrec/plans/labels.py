@@ -155,6 +155,19 @@ def unblocked_products(spark: SparkSession, folder: str) -> DataFrame:
     return cat.exclude_products(labels, read_table(spark, folder, "blocked_products"))
 
 
+def product_label_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that entered or left the product dictionary with each catalog snapshot after the first."""
+    catalog = read_table(spark, folder, "catalog_snapshots")
+    snapshots = materialize(dense_ids(catalog.select("snapshot").distinct(), [F.col("snapshot").asc()], "n"))
+    held = (cat.with_product_id(cat.active_products(cat.valid_keys(catalog))).select("snapshot", "product_id").distinct()
+            .join(snapshots, "snapshot"))
+    # Each product is noted as present in its snapshot and as known before the next one.
+    noted = held.select("product_id", F.explode(F.array(
+        F.struct("n", F.lit(1).alias("now")), F.struct((F.col("n") + 1).alias("n"), F.lit(0).alias("now")))).alias("at"))
+    changed = noted.groupBy("at.n", "product_id").agg(F.min("at.now").alias("low"), F.max("at.now").alias("high")).where("low = high and n > 1")
+    return changed.join(snapshots, "n").select("snapshot", "product_id", F.when(F.col("high") == 1, "added").otherwise("removed").alias("change"))
+
+
 def unmatched_click_products(spark: SparkSession, folder: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Valid clicked product keys with no current product label, with view and visit counts."""
     views = cs.clean_views(_viewed(spark, folder, as_of), strip_spaces=True)
@@ -334,6 +347,19 @@ SELECT product_id, CAST(row_number() OVER (ORDER BY product_id) AS BIGINT) AS pi
 )
 """
 
+PRODUCT_LABEL_CHANGES_SQL = f"""
+WITH snapshots AS (SELECT snapshot, lag(snapshot) OVER (ORDER BY snapshot) AS before FROM (SELECT DISTINCT snapshot FROM catalog_snapshots)),
+held AS (
+  SELECT DISTINCT snapshot, key_brand || '_' || upper(key_product) AS product_id FROM catalog_snapshots
+  WHERE {_valid('key_brand', 'key_product')} AND upper(key_product_status) NOT IN ('WITHDRAWN', 'INTERNAL')
+)
+SELECT s.snapshot, h.product_id, 'added' AS change FROM snapshots s JOIN held h ON h.snapshot = s.snapshot
+WHERE before IS NOT NULL AND NOT EXISTS (SELECT 1 FROM held o WHERE o.snapshot = s.before AND o.product_id = h.product_id)
+UNION ALL
+SELECT s.snapshot, h.product_id, 'removed' FROM snapshots s JOIN held h ON h.snapshot = s.before
+WHERE NOT EXISTS (SELECT 1 FROM held o WHERE o.snapshot = s.snapshot AND o.product_id = h.product_id)
+"""
+
 UNBLOCKED_PRODUCTS_SQL = f"""
 SELECT * FROM ({PRODUCT_LABELS_SQL}) l
 WHERE NOT EXISTS (SELECT 1 FROM blocked_products b WHERE b.product_id = l.product_id)

@@ -18,6 +18,7 @@ from sessionrec.operators import approx as ap
 from sessionrec.operators import logs as lg
 from sessionrec.operators import sampling as sm
 from sessionrec.operators import sequences as sq
+from sessionrec.operators.neighbours import item_neighbours
 from sessionrec.session import fresh_path, materialize, report
 from sessionrec.sources.tables import read_positional, read_table, require_columns, write_delimited
 
@@ -130,6 +131,16 @@ def seed_items(spark: SparkSession, folder: str) -> DataFrame:
     return lg.seed_items(rows.where(F.col("split") == "train").select(F.col(ITEM).cast("long")), ITEM)
 
 
+def item_neighbour_recommendations(spark: SparkSession, folder: str, k: int = 31) -> DataFrame:
+    """For every train item of the prepared export, the items that share most sessions with it.
+
+    A yardstick for the fitted model's lists, and what to publish when a fit fails.
+    """
+    rows = split_export(read_table(spark, folder, "training_export"))
+    train = rows.where(F.col("split") == "train").select(F.col(SESSION).cast("long"), F.col(ITEM).cast("long"))
+    return item_neighbours(materialize(train), k, SESSION, ITEM)
+
+
 # ---------------------------------------------------------------- interaction log
 
 def read_interactions(df: DataFrame, session_key: str = SESSION, item_key: str = ITEM,
@@ -261,6 +272,17 @@ WHERE SessionId IN (SELECT SessionId FROM ({_NUMERIC}) b GROUP BY SessionId HAVI
 """
 PREPROCESS_NUMERIC_LOG_SQL = _split_sql(_NUMERIC_STEP1, 15)
 
+ITEM_NEIGHBOUR_RECOMMENDATIONS_SQL = f"""
+WITH held AS (SELECT DISTINCT SessionId, ItemId FROM ({PREPROCESS_TRAINING_EXPORT_SQL}) p WHERE split = 'train'),
+alone AS (SELECT ItemId, count(*) AS n FROM held GROUP BY ItemId),
+pairs AS (SELECT x.ItemId AS a, y.ItemId AS b, count(*) AS c FROM held x JOIN held y ON x.SessionId = y.SessionId AND x.ItemId <> y.ItemId
+          GROUP BY x.ItemId, y.ItemId),
+ranked AS (SELECT a, b, c / sqrt(s.n * t.n) AS score,
+                  row_number() OVER (PARTITION BY a ORDER BY CAST(c * c AS DOUBLE) / t.n DESC, b) AS rank
+           FROM pairs JOIN alone s ON a = s.ItemId JOIN alone t ON b = t.ItemId)
+SELECT a AS pkey, b AS recs, score, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 31
+"""
+
 SEED_ITEMS_SQL = f"SELECT DISTINCT ItemId FROM ({PREPROCESS_TRAINING_EXPORT_SQL}) p WHERE split = 'train'"
 
 READ_INTERACTION_LOG_SQL = """

@@ -7,11 +7,13 @@ layer).  Its item vectors are both the input embedding and the output rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import SessionModel
+from sessionrec.operators.neighbours import item_neighbours
+from sessionrec.operators.sequences import index_items
 from sessionrec.plans.logs import interactions, read_interactions
 from sessionrec.session import materialize, report, standing_path
 from sessionrec.sources.tables import (RECOMMENDATION_FILE_SCHEMA, publish, read_delimited, read_table,
@@ -74,6 +76,27 @@ def next_item_recommendations(spark: SparkSession, folder: str, k: int = 20) ->
     return sc.next_item_recommendations(saved_model(spark, folder), interactions(spark, folder), k)
 
 
+def ranked_candidates(model: SessionModel, log: DataFrame, candidates: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` best of any ``candidates(SessionId, item_idx)`` for every session, by the model's score."""
+    best = Window.partitionBy("SessionId").orderBy(F.col("score").desc(), "item_idx")
+    scored = sc.score_candidates(model, log, candidates).withColumn("rank", F.row_number().over(best).cast("int"))
+    return scored.where(F.col("rank") <= k).join(model.items.select("item_idx", "ItemId"), "item_idx").select(
+        "SessionId", "rank", "item_idx", "ItemId", "score")
+
+
+def two_stage_recommendations(spark: SparkSession, folder: str, k: int = 20, neighbours: int = 31) -> DataFrame:
+    """The best next items of every session among the neighbours of the items that it viewed.
+
+    The whole catalogue is never scored: a session has at most ``neighbours``
+    candidates for each of its items.
+    """
+    model, log = saved_model(spark, folder), interactions(spark, folder)
+    viewed = materialize(index_items(log, model.items).select("SessionId", "item_idx").distinct())
+    near = item_neighbours(viewed, neighbours, item="item_idx").select(F.col("pkey").alias("item_idx"), "recs")
+    candidates = viewed.join(near, "item_idx").select("SessionId", F.col("recs").alias("item_idx"))
+    return ranked_candidates(model, log, candidates, k)
+
+
 def top_k_item_recommendations(spark: SparkSession, folder: str, k: int = 31) -> DataFrame:
     """Item-to-item lists: the best k items after each item alone, minus itself."""
     return sc.item_to_item(saved_model(spark, folder), k)

@@ -12,11 +12,11 @@ LABEL_JOBS = ["recent_events", "product_page_events", "events_with_items_and_par
               "minute_labels", "clean_product_views", "qualifying_sessions", "keep_qualifying_views",
               "session_products", "visit_id_collisions", "latest_catalog_snapshot", "valid_catalog_keys",
               "active_catalog_products", "catalog_product_keys", "product_labels", "unblocked_products",
-              "unmatched_click_products", "session_labels", "training_rows"]
+              "unmatched_click_products", "session_labels", "training_rows", "product_label_changes"]
 LOG_JOBS = ["parse_minute_labels", "min_item_support", "min_session_length", "preprocess_training_export",
             "preprocess_numeric_log", "seed_items", "read_interaction_log", "item_support", "session_summary",
             "dataset_stats", "time_split", "tuning_split", "item_vocabulary", "index_items", "session_sequences",
-            "next_item_pairs", "sampling_distribution", "approx_popular_items"]
+            "next_item_pairs", "sampling_distribution", "approx_popular_items", "item_neighbour_recommendations"]
 
 
 @pytest.fixture(scope="module", params=["small", "odd"])
