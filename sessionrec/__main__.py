@@ -15,7 +15,7 @@ import logging
 import sys
 import traceback
 
-from sessionrec.plans import labels, logs, saved_model, training
+from sessionrec.plans import labels, logs, reports, saved_model, training
 from sessionrec.session import build_session
 from sessionrec.streaming import streams
 
@@ -32,6 +32,11 @@ JOBS = {
     "tune_parameters": training.tune_parameters,
     "recommendation_job": training.recommendation_job,
     "scheduled_recommendations": training.scheduled_recommendations,
+    "backfill_recommendations": training.backfill_recommendations,
+    "recommendation_gaps": reports.recommendation_gaps,
+    "evaluate_test_logs": reports.evaluate_test_logs,
+    "published_list_accuracy": reports.published_list_accuracy,
+    "experiment_datasets": logs.experiment_datasets,
     "stream_clean_product_views": streams.stream_clean_product_views,
     "stream_item_support": streams.stream_item_support,
 }

@@ -20,7 +20,7 @@ events, step 4 runs once per block and the partial results are merged by key.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -217,16 +217,16 @@ def target_ranks(model: SessionModel, log: DataFrame, block_bytes: int = DEFAULT
                          (F.col("above") + (F.col("equal") + 1) / F.lit(2.0)).alias("rank_median"))
 
 
-def recall_mrr(ranks: DataFrame, cutoffs=DEFAULT_CUTOFFS, rank: str = "rank") -> DataFrame:
-    """Recall@k and MRR@k over pairs (not sessions), one row per cutoff."""
+def recall_mrr(ranks: DataFrame, cutoffs=DEFAULT_CUTOFFS, rank: str = "rank", by: Sequence[str] = ()) -> DataFrame:
+    """Recall@k and MRR@k over pairs (not sessions), one row per cutoff and group of the columns ``by``; a null rank is a miss."""
     r = F.col(rank)
-    exploded = ranks.select(F.explode(F.array(*[F.lit(int(c)) for c in cutoffs])).alias("cutoff"), r.alias("_r"))
+    exploded = ranks.select(*by, F.explode(F.array(*[F.lit(int(c)) for c in cutoffs])).alias("cutoff"), r.alias("_r"))
     hit = F.col("_r") <= F.col("cutoff")
-    return (exploded.groupBy("cutoff")
+    return (exploded.groupBy(*by, "cutoff")
             .agg(F.avg(F.when(hit, 1.0).otherwise(0.0)).alias("recall"),
                  F.avg(F.when(hit, 1.0 / F.col("_r")).otherwise(0.0)).alias("mrr"),
                  F.count(F.lit(1)).alias("n"))
-            .select(F.col("cutoff").cast("int"), "recall", "mrr", "n"))
+            .select(*by, F.col("cutoff").cast("int"), "recall", "mrr", "n"))
 
 
 RANK_COLUMNS = {"standard": "rank_standard", "conservative": "rank_conservative", "median": "rank_median"}

@@ -8,7 +8,7 @@ the map side and never has to fit in one window buffer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sessionrec.session import materialize
@@ -72,3 +72,32 @@ def tuning_split(log: DataFrame, holdout: float = DEFAULT_HOLDOUT, session: str
     """Splits the train side of a time split again into 'train_tr' and 'valid'."""
     train = materialize(time_split(log, holdout, session, time).where(F.col("split") == "train").drop("split"))
     return time_split(train, holdout, session, time, train_label="train_tr", test_label="valid")
+
+
+def without_repeats(log: DataFrame, session: str = "SessionId", item: str = "ItemId", time: str = "Time") -> DataFrame:
+    """Drops every event whose item is that of the session's event just before it, by time and then item."""
+    before = F.lag(item).over(Window.partitionBy(session).orderBy(time, item))
+    return log.withColumn("_before", before).where(~F.col(item).eqNullSafe(F.col("_before"))).drop("_before")
+
+
+def dense_log(log: DataFrame, min_support: int = 4, min_length: int = 4, session: str = "SessionId", item: str = "ItemId") -> DataFrame:
+    """The largest part of ``log`` in which every item has ``min_support`` rows and every session ``min_length``.
+
+    Both filters are repeated until neither drops a row, since each can push
+    rows below the other's limit.  The result does not depend on their order.
+    """
+    rows = materialize(log)
+    size, before = rows.count(), None
+    while size != before:
+        rows = materialize(min_session_length(min_item_support(rows, min_support, item), min_length, session))
+        size, before = rows.count(), size
+    return rows
+
+
+def holdout_pair(log: DataFrame, holdout: float = DEFAULT_HOLDOUT, session: str = "SessionId", item: str = "ItemId",
+                 time: str = "Time") -> tuple[DataFrame, DataFrame]:
+    """Train and test side of a time split; the test side keeps known items, and of its sessions those that still have two rows."""
+    split = materialize(time_split(log, holdout, session, time))
+    train, test = (split.where(F.col("split") == side).drop("split") for side in ("train", "test"))
+    known = test.join(seed_items(train, item), item, "left_semi").select(*log.columns)
+    return train, min_session_length(known, 2, session)

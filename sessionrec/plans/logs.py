@@ -9,6 +9,7 @@ split; the interaction jobs count, split, index and sequence a public-style
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,8 +20,8 @@ from sessionrec.operators import logs as lg
 from sessionrec.operators import sampling as sm
 from sessionrec.operators import sequences as sq
 from sessionrec.operators.neighbours import item_neighbours
-from sessionrec.session import fresh_path, materialize, report
-from sessionrec.sources.tables import read_positional, read_table, require_columns, write_delimited
+from sessionrec.session import fresh_path, materialize, report, standing_path
+from sessionrec.sources.tables import publish, read_positional, read_table, require_columns, write_delimited
 
 # Column names of the fitting log.
 SESSION, ITEM, TIME = "SessionId", "ItemId", "Time"
@@ -186,6 +187,23 @@ def tuning_split(spark: SparkSession, folder: str, holdout: float = lg.DEFAULT_H
     return lg.tuning_split(interactions(spark, folder), holdout, SESSION, TIME)
 
 
+def experiment_datasets(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The datasets of an offline experiment, each published as a table of its own below ``out``.
+
+    ``train_full`` and ``test`` are the two sides of the time split of the
+    cleaned log, ``train_tr`` and ``train_valid`` those of ``train_full``.
+    """
+    base = out or standing_path(spark, "experiment", folder)
+    clean = lg.dense_log(lg.without_repeats(interactions(spark, folder)), 4, 4)
+    full, test = lg.holdout_pair(clean)
+    train, valid = lg.holdout_pair(full)
+    stored = []
+    for name, rows in {"train_full": full, "test": test, "train_tr": train, "train_valid": valid}.items():
+        stored.append(publish(rows, f"{base}/{name}").select(F.lit(name).alias("dataset"), SESSION, ITEM, TIME))
+        report(f"dataset {name}", **lg.dataset_stats(stored[-1]).first().asDict())
+    return reduce(DataFrame.unionByName, stored)
+
+
 def item_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     """Dense item index by first appearance, with support."""
     return sq.item_vocabulary(interactions(spark, folder), SESSION, ITEM, TIME)

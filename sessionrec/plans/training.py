@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -272,6 +274,30 @@ def scheduled_recommendations(spark: SparkSession, folder: str, as_of: str = lb.
     return publish(decoded.orderBy("pkey", "rank"), f"{base}/published").orderBy("pkey", "rank")
 
 
+#: The last days of the quarters that are filled in by default.
+BACKFILL_DATES = ("2024-12-31", "2025-03-31", "2025-06-30")
+
+
+def backfill_recommendations(spark: SparkSession, folder: str, dates: Sequence[str] = BACKFILL_DATES, out: str | None = None,
+                             params: dict | None = None, shards: int = tr.DEFAULT_SHARDS) -> DataFrame:
+    """The scheduled job for several past dates, each published below ``out`` in a folder of its own.
+
+    Running one date again replaces its rows and leaves the other dates alone.
+    A date without anything to train on gets an empty table.
+    """
+    tr.coerce_params(dict(JOB_PARAMS, **(params or {})))  # an unknown parameter fails before any work
+    base = out or standing_path(spark, "backfill", folder)
+    published = []
+    for as_of in sorted({str(date.fromisoformat(d)) for d in dates}):
+        try:
+            rows = scheduled_recommendations(spark, folder, as_of, f"{base}/{as_of}", params, shards)
+        except tr.NothingToTrain:
+            report("nothing to train on", as_of=as_of)
+            rows = publish(spark.createDataFrame([], "pkey string, recs string, score double, rank int"), f"{base}/{as_of}/published")
+        published.append(rows.select(F.lit(as_of).cast("date").alias("as_of"), "*"))
+    return reduce(DataFrame.unionByName, published)
+
+
 # ---------------------------------------------------------------- popularity baseline
 
 def popularity_ranks(train: DataFrame, test: DataFrame) -> DataFrame:
