@@ -27,7 +27,7 @@ and the target's score is computed the same way as every other score.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import wraps
 
@@ -43,6 +43,11 @@ LOSS_EPSILON = 1e-24
 
 # Scores (examples x items) that a task holds at once: 32 MB in float64.
 TILE_SCORES = 2 ** 22
+# Scores within +-PLAIN_SCORES go through exp() and sums of it as they are.
+PLAIN_SCORES = 300.0
+# Where scores are only counted or summed: the examples and items of a tile that fits the processor's cache.
+TILE_EXAMPLES = 64
+TILE_ITEMS = 2048
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -197,6 +202,22 @@ def in_tiles(per_example: int) -> Callable:
     return wrap
 
 
+def with_bias(H: np.ndarray, V: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """H and V widened by a column, so that their product holds the bias."""
+    return np.column_stack([H, np.ones(len(H))]), np.column_stack([V, b])
+
+
+def score_tiles(H: np.ndarray, V: np.ndarray) -> Iterator[tuple[slice, int, np.ndarray]]:
+    """(examples, first item, scores) of all examples and items, a small tile at a time; the next tile overwrites the last."""
+    space = np.empty(TILE_EXAMPLES * TILE_ITEMS, H.dtype)
+    for row in range(0, len(H), TILE_EXAMPLES):
+        rows = slice(row, min(row + TILE_EXAMPLES, len(H)))
+        for first in range(0, len(V), TILE_ITEMS):
+            items = V[first:first + TILE_ITEMS]
+            shape = rows.stop - row, len(items)
+            yield rows, first, np.matmul(H[rows], items.T, out=space[:shape[0] * shape[1]].reshape(shape))
+
+
 @in_tiles(2)
 def rank_counts(H: np.ndarray, target_scores: np.ndarray, V: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per row: items scoring strictly above the target score, and items scoring equal to it."""
@@ -243,49 +264,73 @@ def _top_k_tile(H: np.ndarray, V: np.ndarray, b: np.ndarray, kk: int):
     return cand_r[keep], cand_c[keep], exact[keep]
 
 
-def softmax_partials(S: np.ndarray, mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Row maxima and sums of exp(S - max), over the columns where mask is true."""
-    if mask is not None:
-        S = np.where(mask, S, -np.inf)
-    m = S.max(axis=1)
-    m = np.where(np.isfinite(m), m, 0.0)
-    return m, np.exp(S - m[:, None]).sum(axis=1)
+def references(H: np.ndarray, V: np.ndarray, target_scores: np.ndarray) -> np.ndarray | None:
+    """The least references of a softmax for each row, or none where all scores are small enough without."""
+    if not len(H) or not len(V):
+        return np.full(len(H), -np.inf)
+    size = np.linalg.norm(H, axis=1).max() * np.linalg.norm(V, axis=1).max()  # no score is larger
+    check_finite(size)
+    return None if max(size, np.abs(target_scores).max()) < PLAIN_SCORES else np.full(len(H), -np.inf)
+
+
+def softmax_exp(S: np.ndarray, m: np.ndarray | None, rows: slice, *sums: np.ndarray) -> np.ndarray:
+    """exp(S - m) in the place of S, after ``m`` and the ``sums`` so far were brought up to the row maxima of S."""
+    if m is not None:
+        check_finite(S)
+        top = np.maximum(m[rows], S.max(axis=1))
+        base = np.where(np.isfinite(top), top, 0.0)
+        for total in sums:
+            total[rows] *= np.exp(m[rows] - base)
+        m[rows] = top
+        S -= base[:, None]
+    return np.exp(S, out=S)
+
+
+def settled(m: np.ndarray | None, rows: int) -> np.ndarray:
+    """The references of ``softmax_exp``, zero where there are none."""
+    return np.zeros(rows) if m is None else np.where(np.isfinite(m), m, 0.0)
 
 
 def elu(S: np.ndarray, alpha: float) -> np.ndarray:
     return np.where(S > 0, S, alpha * np.expm1(np.minimum(S, 0.0)))
 
 
-@in_tiles(3)
 def cross_entropy_partials(H, target_scores, target_support, V, b, support, logq):
-    """Per row: (max, sum of exp) of the popularity-corrected scores, and the target's corrected score."""
-    S = H @ V.T + b
-    check_finite(S)
+    """Per row: a reference m and the sum of exp(s - m) of the popularity-corrected scores, and the target's corrected score."""
     if logq > 0:
-        S = S - logq * np.log(support)[None, :]
+        b = b - logq * np.log(support)
         target_scores = target_scores - logq * np.log(target_support)
-    m, z = softmax_partials(S)
-    return m, z, target_scores
+    H, V = with_bias(H, V, b)
+    m, z = references(H, V, target_scores), np.zeros(len(H))
+    for rows, _, S in score_tiles(H, V):
+        z[rows] += softmax_exp(S, m, rows, z).sum(axis=1)
+    return settled(m, len(H)), z, target_scores
 
 
-@in_tiles(3)
 def bpr_max_partials(H, target_scores, target_idx, V, b, offset, elu_param):
-    """Per row, over the negatives (every item but the target) of this block:
-    max m, Z = sum exp(s - m), A = sum exp(s - m) sigmoid(s_t - s), Q = sum exp(s - m) s^2.
+    """Per row, over the negatives (every item but the target) of this block: a reference m,
+    Z = sum exp(s - m), A = sum exp(s - m) sigmoid(s_t - s), Q = sum exp(s - m) s^2.
     """
-    S = H @ V.T + b
-    check_finite(S)
-    st = target_scores
-    if elu_param > 0:
-        S = elu(S, elu_param)
-        st = elu(st, elu_param)
-    cols = np.arange(V.shape[0]) + offset
-    neg = cols[None, :] != target_idx[:, None]
-    m, z = softmax_partials(S, neg)
-    e = np.where(neg, np.exp(np.where(neg, S, 0.0) - m[:, None]), 0.0)
-    a = (e * sigmoid(st[:, None] - S)).sum(axis=1)
-    q = (e * S * S).sum(axis=1)
-    return m, z, a, q
+    st = elu(target_scores, elu_param) if elu_param > 0 else target_scores
+    H, V = with_bias(H, V, b)
+    m, z, a, q = references(H, V, target_scores), np.zeros(len(H)), np.zeros(len(H)), np.zeros(len(H))
+    for rows, first, S in score_tiles(H, V):
+        if elu_param > 0:
+            S = elu(S, elu_param)
+        column = target_idx[rows] - offset - first
+        own = np.flatnonzero((column >= 0) & (column < S.shape[1]))
+        own = own, column[own]
+        work = S * S
+        work[own], S[own] = 0.0, -np.inf
+        e = softmax_exp(S, m, rows, z, a, q)
+        z[rows] += e.sum(axis=1)
+        q[rows] += np.einsum("ij,ij->i", e, work)
+        # sigmoid(s_t - s) is 1 / (1 + exp(s - m) exp(m - s_t)); beyond exp(700) it is zero in effect.
+        m_now = 0.0 if m is None else settled(m[rows], len(S))
+        np.multiply(e, np.exp(np.minimum(m_now - st[rows], 700.0))[:, None], out=work)
+        work += 1.0
+        a[rows] += np.divide(e, work, out=work).sum(axis=1)
+    return settled(m, len(H)), z, a, q
 
 
 def cross_entropy_from_partials(m, z, st):

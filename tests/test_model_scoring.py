@@ -180,6 +180,18 @@ def test_loss_worked_cases():
     assert gru.bpr_max_from_partials(z, a, q, 1.0)[0] == pytest.approx(0.990698, abs=1e-6)
 
 
+def test_losses_of_hopeless_targets_and_large_scores():
+    """A target far below the negatives has a loss of about the distance, and scores beyond exp() still have one."""
+    from sessionrec.model import gru
+    H = np.array([[1.0], [0.5]])
+    for scale in (40.0, 2000.0):
+        V = np.array([[0.0], [scale], [scale]])
+        m, z, a, q = gru.bpr_max_partials(H * 40 / scale, np.zeros(2), np.zeros(2, int), V, np.zeros(3), 0, 0.0)
+        assert gru.bpr_max_from_partials(z, a, q, 0.0) == pytest.approx([40.0, 20.0], abs=1e-5)
+        m, z, st = gru.cross_entropy_partials(H, V[:2, 0], np.ones(2), V, np.zeros(3), np.ones(3), 0.0)
+        assert np.log(z) + m == pytest.approx(scale * H[:, 0] + np.log(2), rel=1e-9)
+
+
 def test_save_load_and_refusals(setup, spark, tmp_path):
     model, log, ref, pdf = setup
     path = model.save(str(tmp_path / "model"))
