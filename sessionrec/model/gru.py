@@ -27,9 +27,8 @@ and the target's score is computed the same way as every other score.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import wraps
 
 import numpy as np
 
@@ -190,18 +189,6 @@ def row_tiles(examples: int, items: int) -> list[slice]:
     return [slice(at, at + step) for at in range(0, max(1, examples), step)]
 
 
-def in_tiles(per_example: int) -> Callable:
-    """Run a kernel tile by tile; its first ``per_example`` arguments have a row per example, the next is V."""
-    def wrap(kernel: Callable) -> Callable:
-        @wraps(kernel)
-        def run(*args):
-            rows, rest = args[:per_example], args[per_example:]
-            parts = [kernel(*(a[tile] for a in rows), *rest) for tile in row_tiles(len(rows[0]), len(rest[0]))]
-            return tuple(np.concatenate(column) for column in zip(*parts))
-        return run
-    return wrap
-
-
 def with_bias(H: np.ndarray, V: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """H and V widened by a column, so that their product holds the bias."""
     return np.column_stack([H, np.ones(len(H))]), np.column_stack([V, b])
@@ -218,20 +205,39 @@ def score_tiles(H: np.ndarray, V: np.ndarray) -> Iterator[tuple[slice, int, np.n
             yield rows, first, np.matmul(H[rows], items.T, out=space[:shape[0] * shape[1]].reshape(shape))
 
 
-@in_tiles(2)
 def rank_counts(H: np.ndarray, target_scores: np.ndarray, V: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per row: items scoring strictly above the target score, and items scoring equal to it."""
-    S = H @ V.T + b
-    check_finite(S)
-    tol = _tolerance(H, V, b)[:, None]
-    st = target_scores[:, None]
-    above = (S > st + tol).sum(axis=1)
-    near_r, near_c = np.nonzero(np.abs(S - st) <= tol)
-    exact = canonical_scores(H[near_r], V[near_c], b[near_c])
-    ts = target_scores[near_r]
-    above = above + np.bincount(near_r, weights=(exact > ts), minlength=len(H)).astype(np.int64)
-    equal = np.bincount(near_r, weights=(exact == ts), minlength=len(H)).astype(np.int64)
-    return above.astype(np.int64), equal
+    """Per row: items scoring strictly above the target score, and items scoring equal to it.
+
+    Scores are multiplied in float32; those that its rounding could put on the
+    wrong side of the target's are decided by the canonical score.
+    """
+    above, equal = np.zeros(len(H), np.int64), np.zeros(len(H), np.int64)
+    if not len(H) or not len(V):
+        return above, equal
+    H1, V1 = with_bias(H, V, b)
+    size = np.linalg.norm(H1, axis=1) * np.linalg.norm(V1, axis=1).max()  # no score is larger
+    check_finite(size)
+    single = size.max() < 1e30
+    tol = (H1.shape[1] + 8) * 2.0 ** -23 * size + 1e-30 if single else _tolerance(H, V, b)
+    kind = np.float32 if single else np.float64
+    low, high = ((target_scores + by)[:, None].astype(kind) for by in (-tol, tol))
+    near: list[tuple[np.ndarray, np.ndarray]] = []
+    for rows, first, S in score_tiles(H1.astype(kind), V1.astype(kind)):
+        if not single:
+            check_finite(S)
+        over, close = S > high[rows], S >= low[rows]
+        counts = np.array([np.count_nonzero(row) for row in over])
+        above[rows] += counts
+        some = np.flatnonzero(counts != [np.count_nonzero(row) for row in close])
+        row, item = np.nonzero(close[some] & ~over[some])
+        near.append((some[row] + rows.start, item + first))
+        if first + TILE_ITEMS >= len(V):
+            row, item = (np.concatenate(part) for part in zip(*near))
+            near.clear()
+            exact, ts = canonical_scores(H[row], V[item], b[item]), target_scores[row]
+            np.add.at(above, row[exact > ts], 1)
+            np.add.at(equal, row[exact == ts], 1)
+    return above, equal
 
 
 def top_k(H: np.ndarray, V: np.ndarray, b: np.ndarray, k: int, offset: int = 0):

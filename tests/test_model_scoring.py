@@ -192,6 +192,21 @@ def test_losses_of_hopeless_targets_and_large_scores():
         assert np.log(z) + m == pytest.approx(scale * H[:, 0] + np.log(2), rel=1e-9)
 
 
+def test_ranks_over_many_items_match_every_score():
+    """Copies of the target tie with it and items a hair away do not, in every tile."""
+    from sessionrec.model import gru
+    draw = np.random.default_rng(3)
+    H, V, b = draw.normal(size=(150, 6)), draw.normal(size=(3 * gru.TILE_ITEMS + 5, 6)), draw.normal(size=3 * gru.TILE_ITEMS + 5)
+    V[-200:], b[-200:] = V[:200], b[:200]
+    b[200:400], V[200:400] = b[:200] + 1e-12, V[:200]
+    target = np.arange(150)
+    scores = np.array([gru.canonical_scores(np.broadcast_to(h, V.shape), V, b) for h in H])
+    wanted = scores[target, target]
+    above, equal = gru.rank_counts(H, wanted, V, b)
+    assert (above == (scores > wanted[:, None]).sum(axis=1)).all()
+    assert (equal == (scores == wanted[:, None]).sum(axis=1)).all() and (equal == 2).all()
+
+
 def test_save_load_and_refusals(setup, spark, tmp_path):
     model, log, ref, pdf = setup
     path = model.save(str(tmp_path / "model"))
