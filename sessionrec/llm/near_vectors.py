@@ -2,10 +2,10 @@
 
 Vectors are turned onto their principal dimensions and sorted by the cells of a
 grid over the leading ones, with cells as wide as the largest distance of a
-link.  The sequence is cut into blocks.  Starting from the whole sequence,
-pairs of intervals are divided again and again, and a pair whose bounding boxes
-lie further apart than a link is dropped with everything below it.  The blocks
-that are left are compared with each other.
+link.  The sequence is cut into blocks, stored once.  Each pair of blocks is
+compared unless their bounding boxes lie further apart than a link.  Tasks read
+the stored blocks again for each comparison instead of shuffling a copy for each
+pair, so disk use grows with the number of vectors and not with its square.
 
 Equal vectors are one node with a weight, and a pair of blocks returns one row
 per linked vector rather than one per pair, so groups of copies cost no more
@@ -17,20 +17,19 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sessionrec.llm.tables import read, smallest_members, store
-from sessionrec.operators.ids import dense_ids
 from sessionrec.session import ship_package
 
 COSINE = 0.95
 BLOCK_VECTORS = 1024
 GRID_DIMENSIONS = 4
 BOX_DIMENSIONS = 12
-FAN_OUT = 4
 #: The principal dimensions are found on so many vectors; any rotation gives the same links.
 BASIS_VECTORS = 5000
 
@@ -56,74 +55,93 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
     return out
 
 
-def grid_order(nodes: DataFrame, width: int, reach: float) -> DataFrame:
-    """``node, weight, unit`` (bytes), the leading coordinates ``y`` and the number ``place`` in grid order."""
-    sample = nodes.orderBy(F.xxhash64("node")).select("vector").limit(BASIS_VECTORS).toPandas()["vector"]
-    first = unit(matrix(pa.array(list(sample), pa.list_(pa.float64())), width)) if len(sample) else np.zeros((1, width))
-    basis = np.linalg.eigh(first.T @ first - len(first) * np.outer(first.mean(0), first.mean(0)))[1][:, ::-1][:, :BOX_DIMENSIONS]
+def principal_dimensions(vectors: DataFrame, width: int) -> np.ndarray:
+    """The leading principal dimensions of ``vectors(vector)``, as columns."""
+    sample = vectors.orderBy(F.xxhash64("vector")).limit(BASIS_VECTORS).toArrow()["vector"].combine_chunks()
+    first = unit(matrix(sample, width)) if len(sample) else np.zeros((1, width))
+    return np.linalg.eigh(first.T @ first - len(first) * np.outer(first.mean(0), first.mean(0)))[1][:, ::-1][:, :BOX_DIMENSIONS]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                x = unit(matrix(batch.column(2), width))
-                y = x @ basis
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), batch.column(1), pa.array([row.tobytes() for row in x], pa.binary()),
-                     pa.array(list(y), pa.list_(pa.float64()))], names=["node", "weight", "unit", "y"])
 
-    turned = nodes.select("node", "weight", "vector").mapInArrow(run, "node long, weight long, unit binary, y array<double>")
-    cells = [F.floor(F.get("y", F.lit(i)) / reach) for i in range(min(GRID_DIMENSIONS, basis.shape[1]))]
-    return dense_ids(turned, [*cells, F.col("node")], "place", start=0)
+def grid_blocks(nodes: DataFrame, basis: np.ndarray, reach: float, block_vectors: int) -> DataFrame:
+    """``nodes`` with a ``vector`` in grid order, cut into blocks.
 
+    A row has the block's ``members``, numbered by ``node``, their vectors as
+    bytes, and the bounds ``low0, high0, ...`` of its box.
+    """
+    width, dimensions = basis.shape
+    others = [f for f in nodes.schema.fields if f.name != "vector"]
+    cells = min(GRID_DIMENSIONS, dimensions)
+    single = nodes.schema["vector"].dataType.elementType == T.FloatType()
 
-def close_blocks(boxes: DataFrame, blocks: int, dimensions: int, reach: float) -> DataFrame:
-    """Pairs ``(a, b)`` of blocks, a <= b, whose boxes come within ``reach``.
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                cell = np.floor(unit(matrix(batch.column("vector"), width)) @ basis[:, :cells] / reach).astype(np.int32)
+                for i in range(cells):
+                    batch = batch.append_column(f"cell{i}", pa.array(cell[:, i]))
+                yield batch
 
-    ``boxes`` has ``block`` and its lower and upper bounds ``low0, high0, ...``.
-    """
-    levels = 0
-    while FAN_OUT ** levels < blocks:
-        levels += 1
-    pairs = boxes.sparkSession.createDataFrame([(0, 0)], "a long, b long")
-    for level in reversed(range(levels)):
-        size = FAN_OUT ** level
-        level_boxes = boxes.groupBy(F.floor(F.col("block") / size).alias("interval")).agg(
-            *[f(f"{n}{i}").alias(f"{n}{i}") for i in range(dimensions) for n, f in (("low", F.min), ("high", F.max))])
-        for end in ("a", "b"):
-            pairs = (pairs.withColumn(end, F.explode(F.sequence(F.col(end) * FAN_OUT, F.col(end) * FAN_OUT + FAN_OUT - 1)))
-                     .join(level_boxes.select(F.col("interval").alias(end), *[
-                         F.col(f"{n}{i}").alias(f"{end}_{n}{i}") for i in range(dimensions) for n in ("low", "high")]), end))
-        gaps = [F.greatest(F.col(f"a_low{i}") - F.col(f"b_high{i}"), F.col(f"b_low{i}") - F.col(f"a_high{i}"), F.lit(0.0))
-                for i in range(dimensions)]
-        pairs = pairs.where("a <= b").where(sum((g * g for g in gaps), F.lit(0.0)) <= reach ** 2).select("a", "b")
-    return pairs
-
-
-def join_blocks(left: dict, right: dict | None, cosine: float) -> pd.DataFrame:
-    """Links between two blocks, or within one: for each linked node the weight linked and a node of its group."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        node = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            for at in range(0, batch.num_rows, block_vectors):
+                part = batch.slice(at, block_vectors)
+                n, x = part.num_rows, matrix(part.column("vector"), width)
+                y = unit(x) @ basis
+                members = pa.StructArray.from_arrays(
+                    [pa.array(np.arange(node, node + n)), *(part.column(f.name) for f in others)], names=["node", *(f.name for f in others)])
+                bounds = [pa.array([bound]) for low, high in zip(y.min(0), y.max(0)) for bound in (low, high)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([node]), pa.ListArray.from_arrays(pa.array([0, n], pa.int32()), members),
+                     pa.array([x.astype(np.float32 if single else np.float64).tobytes()]), *bounds], names=schema.names)
+                node += n
+
+    member = T.StructType([T.StructField("node", T.LongType()), *others])
+    schema = T.StructType([T.StructField("block", T.LongType()), T.StructField("members", T.ArrayType(member)), T.StructField("vectors", T.BinaryType()),
+                           *(T.StructField(f"{end}{i}", T.DoubleType()) for i in range(dimensions) for end in ("low", "high"))])
+    placed = nodes.mapInArrow(place, T.StructType(nodes.schema.fields + [T.StructField(f"cell{i}", T.IntegerType()) for i in range(cells)]))
+    order = [f"cell{i}" for i in range(cells)] + ["key1"]
+    return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(cut, schema)
+
+
+def close_blocks(blocks: DataFrame, dimensions: int, reach: float) -> DataFrame:
+    """Pairs of blocks, each once and also with itself, whose boxes come within ``reach``; columns are named ``a_`` and ``b_``."""
+    a, b = (blocks.select(
+        F.col("block").alias(f"{end}_block"), F.col("members.node").alias(f"{end}_node"), F.col("members.weight").alias(f"{end}_weight"),
+        F.col("vectors").alias(f"{end}_vectors"), *[F.col(f"{n}{i}").alias(f"{end}_{n}{i}") for i in range(dimensions) for n in ("low", "high")])
+        for end in ("a", "b"))
+    gaps = [F.greatest(F.col(f"a_low{i}") - F.col(f"b_high{i}"), F.col(f"b_low{i}") - F.col(f"a_high{i}"), F.lit(0.0)) for i in range(dimensions)]
+    near = (F.col("a_block") <= F.col("b_block")) & (sum((g * g for g in gaps), F.lit(0.0)) <= reach ** 2)
+    # Each task reads two parts of the stored blocks; neither side is shuffled or broadcast.
+    return a.hint("shuffle_replicate_nl").join(b, near).select([f"{end}_{c}" for end in ("a", "b") for c in ("block", "node", "weight", "vectors")])
+
+
+def join_blocks(left: dict, right: dict | None, cosine: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Links between two blocks, or within one: each linked node, the weight linked with it, and a node of its group."""
     a = left["unit"]
     b = a if right is None else right["unit"]
     linked = a @ b.T >= cosine
     if right is None:
         np.fill_diagonal(linked, False)
-        node, weight = left["node"], linked @ left["weight"]
-        top = np.arange(len(a))
-        bottom = top
+    rows, columns = np.divmod(np.flatnonzero(linked), len(b))
+    if right is None:
+        node, weight = left["node"], left["weight"]
     else:
-        node = np.concatenate([left["node"], right["node"]])
-        weight = np.concatenate([linked @ right["weight"], linked.T @ left["weight"]])
-        top, bottom = np.arange(len(a)), np.arange(len(a), len(node))
-    group = np.arange(len(node))
-    rows, columns = np.nonzero(linked)
+        node, weight = np.concatenate([left["node"], right["node"]]), np.concatenate([left["weight"], right["weight"]])
+        columns += len(a)
+    total, group = np.zeros(len(node), np.int64), np.arange(len(node))
+    np.add.at(total, rows, weight[columns])
+    if right is not None:
+        np.add.at(total, columns, weight[rows])
     while len(rows):  # every node takes the least label among its links, until nothing changes
         before = group.copy()
-        np.minimum.at(group, top[rows], before[bottom[columns]])
-        np.minimum.at(group, bottom[columns], group[top[rows]])
+        np.minimum.at(group, rows, before[columns])
+        np.minimum.at(group, columns, group[rows])
         group = group[group]
         if (group == before).all():
             break
-    found = weight > 0
-    return pd.DataFrame({"node": node[found], "links": weight[found].astype(np.int64), "other": node[group[found]]})
+    found = total > 0
+    return node[found], total[found], node[group[found]]
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, block_vectors: int = BLOCK_VECTORS) -> DataFrame:
@@ -136,34 +154,31 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, block_vectors: int
     """
     ship_package(vectors.sparkSession)
     reach = float(np.sqrt(2 - 2 * cosine) + 1e-9)
-    vector = F.col("embedding").cast("array<double>")
+    single = vectors.schema["embedding"].dataType.elementType == T.FloatType()
+    vector = F.col("embedding").cast("array<float>" if single else "array<double>")
     rows = vectors.select("vec_id", F.when(usable(vector), vector).alias("vector")).withColumns(
         {"key1": F.xxhash64("vector"), "key2": F.xxhash64(F.reverse("vector"), F.lit(1))})
     good = rows.where("vector is not null")
-    nodes = store(good.groupBy("key1", "key2").agg(
+    width = good.agg(F.max(F.size("vector"))).first()[0] or 1
+    basis = principal_dimensions(good.select("vector"), width)
+    distinct = good.groupBy("key1", "key2").agg(
         F.count(F.lit(1)).alias("weight"), F.min("vec_id").alias("vec_id"), F.any_value("vector").alias("vector"))
-        .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    width = nodes.agg(F.max(F.size("vector"))).first()[0] or 1
-
-    placed = grid_order(nodes, width, reach).withColumn("block", F.floor(F.col("place") / block_vectors))
-    dimensions = min(BOX_DIMENSIONS, width)
-    y = [F.get("y", F.lit(i)) for i in range(dimensions)]
-    blocks = store(placed.groupBy("block").agg(
-        F.sort_array(F.collect_list(F.struct("node", "weight", "unit"))).alias("rows"),  # at most a block's vectors
-        *[f(c).alias(f"{n}{i}") for i, c in enumerate(y) for n, f in (("low", F.min), ("high", F.max))]), "blocks")
-    pairs = store(close_blocks(blocks.drop("rows"), blocks.count(), dimensions, reach), "block_pairs")
-
-    def parts(cell) -> dict:
-        return {"node": np.array([r["node"] for r in cell]), "weight": np.array([r["weight"] for r in cell]),
-                "unit": np.frombuffer(b"".join(r["unit"] for r in cell)).reshape(len(cell), -1)}
-
-    def compare(pair: pd.DataFrame) -> pd.DataFrame:
-        a, b, left, right = pair.iloc[0][["a", "b", "left", "right"]]
-        return join_blocks(parts(left), None if a == b else parts(right), cosine)
-
-    joined = (pairs.join(blocks.select(F.col("block").alias("a"), F.col("rows").alias("left")), "a")
-              .join(blocks.select(F.col("block").alias("b"), F.col("rows").alias("right")), "b"))
-    links = store(joined.groupBy("a", "b").applyInPandas(compare, "node long, links long, other long"), "vector_links")
+    blocks = store(grid_blocks(distinct, basis, reach, block_vectors), "blocks")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def side(batch: pa.RecordBatch, row: int, end: str) -> dict:
+            x = np.frombuffer(batch.column(f"{end}_vectors")[row].as_py(), np.float32 if single else np.float64)
+            return {"unit": unit(x.reshape(-1, width).astype(np.float64))} | {
+                name: batch.column(f"{end}_{name}")[row].values.to_numpy() for name in ("node", "weight")}
+
+        for batch in batches:
+            for row in range(batch.num_rows):
+                same = batch.column("a_block")[row] == batch.column("b_block")[row]
+                found = join_blocks(side(batch, row, "a"), None if same else side(batch, row, "b"), cosine)
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in found], names=["node", "links", "other"])
+
+    links = store(close_blocks(blocks, basis.shape[1], reach).mapInArrow(compare, "node long, links long, other long"), "vector_links")
+    nodes = blocks.select(F.inline("members"))
     total = links.groupBy("node").agg(F.sum("links").alias("links"))
     grouped = smallest_members(nodes.select("node", "vec_id"), links.select(F.col("node").alias("a"), F.col("other").alias("b")), "vec_id")
     found = nodes.select("node", "key1", "key2", "weight").join(total, "node", "left").join(grouped, "node").select(

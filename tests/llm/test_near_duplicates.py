@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from sessionrec.llm.near_documents import Shingler, link_documents, one_of_each
-from sessionrec.llm.near_vectors import link_vectors
+from sessionrec.llm.near_vectors import close_blocks, grid_blocks, link_vectors, principal_dimensions
 
 
 def groups(n: int, links) -> list:
@@ -98,6 +98,17 @@ def test_vectors_match_brute_force(spark):
     assert sorted((str(r[0]), r[1], str(r[2])) for r in got) == sorted((str(i), n, str(c)) for i, n, c in zip(ids, count, want, strict=True))
 
 
+def test_pairs_of_blocks_are_not_shuffled(spark):
+    draw = np.random.default_rng(6)
+    rows = [(i, 1, draw.normal(size=6).tolist()) for i in range(200)]
+    nodes = spark.createDataFrame(rows, "key1 long, weight long, vector array<float>")
+    blocks = grid_blocks(nodes, principal_dimensions(nodes.select("vector"), 6), 0.3, 20).localCheckpoint()
+    pairs = close_blocks(blocks, 6, 3.0)  # no two unit vectors are further apart, so every pair of blocks is close
+    assert pairs.count() == blocks.count() * (blocks.count() + 1) // 2 > 50
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_empty_tables(spark):
     assert link_documents(spark.createDataFrame([], "doc_id int, text string")).count() == 0
     assert link_vectors(spark.createDataFrame([], "vec_id int, embedding array<float>")).count() == 0
