@@ -288,3 +288,18 @@ def test_quality_floor_on_the_larger_log(spark):
     baseline = {r["cutoff"]: r["recall"] for r in sc.recall_mrr(popularity_ranks(train, test), [20]).collect()}[20]
     assert model_recall > 0.3
     assert model_recall > 2 * baseline
+
+
+def test_a_shard_holds_its_items_once():
+    """Item tables are trained where they were put, and the rows sent are let go when they are copied."""
+    p = tr.coerce_params(dict(layers=[4], n_sample=0))
+    parts = {name: np.zeros((rows, 3, 3 * width), np.float32) for name, (rows, width) in tr.matrices(p).items()}
+    items = np.random.default_rng(1).normal(size=(9, 3, 5)).astype(np.float32) ** 2
+    batches = [tr.state_batch(0, tr.ITEM, np.arange(at, at + 3), items[at:at + 3]) for at in (0, 3, 6)]
+    parts[tr.ITEM] = tr._values(batches, 9)
+    assert not batches and (parts[tr.ITEM] == items).all()
+    trainer = tr.ShardTrainer(parts, np.ones(9), np.ones(9), p, np.random.default_rng(2))
+    assert all(np.shares_memory(table[tr.ITEM], parts[tr.ITEM]) for table in (trainer.P, trainer.acc, trainer.vel))
+    sequence = np.array([1, 2, 3])
+    assert not trainer.train([(sequence, sequence, None)])["failed"]
+    assert (parts[tr.ITEM][1:4] != items[1:4]).any() and (parts[tr.ITEM][4:] == items[4:]).all()
