@@ -9,10 +9,12 @@ A pair at the threshold of 0.8 shares no band with a probability of 4 in
 10,000, and more similar pairs far less.  Groups of copies are joined without
 listing their pairs.  Every document is first compared with those that share its
 home, the smallest document that it shares a band with; copies mostly have one
-home.  After that most bands lie within one group of linked documents, and only
-the documents of the others are compared band by band.  All comparisons go in
-blocks of bounded size.  A task compares whole shingle sets and returns only the
-links that hold its documents together, never more than it has documents.
+home.  What can still link then lies in different groups of linked documents.
+Such pairs are looked for by sketches, a byte of each minhash: a document meets
+the others in 16 places at most, however many bands it shares, and goes on only
+with those that may be similar enough.  All comparisons go in blocks of bounded
+size.  A task compares whole shingle sets and returns only the links that hold
+its groups together, never more than it has documents.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ REMEMBERED_WORDS = 1_000_000
 BLOCK_SHINGLES = 2 ** 18
 MARKS = 2 ** 26  # bits, so 8 MB in all
 ROW_SHINGLES = 512  # what a document counts for in a block besides its shingles
+SKETCH_SHINGLES = 64  # what a sketch counts for in a block
+DEVIATIONS = 5  # a similar pair has fewer equal minhashes than expected by that many deviations once in a million times
 SALTS = 16
 
 
@@ -66,10 +70,6 @@ class Shingler:
             out ^= out >> np.uint64(32)
         return np.unique(out)
 
-    def halves(self, shingles: np.ndarray) -> np.ndarray:
-        """The 32 half bands: a hash of four minhashes each, with the place in the upper five bits."""
-        return self.banded(self.minhashes(shingles))
-
     def minhashes(self, shingles: np.ndarray) -> np.ndarray:
         least = np.full(len(self.factors), 2 ** 64 - 1, dtype=np.uint64)
         for at in range(0, len(shingles), 4096):
@@ -77,7 +77,8 @@ class Shingler:
         return least
 
     @staticmethod
-    def banded(least: np.ndarray) -> np.ndarray:
+    def halves(least: np.ndarray) -> np.ndarray:
+        """The 32 half bands: a hash of four minhashes each, with the place in the upper five bits."""
         out = np.zeros(2 * HALVES, dtype=np.uint64)
         for part in least.reshape(-1, HALF_HASHES).T:
             out = (out ^ part) * np.uint64(0xD6E8FEB86659FD93)
@@ -86,25 +87,28 @@ class Shingler:
 
 
 def sketches(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, text_hash, n_shingles, set_key, halves`` of each text; equal sets have equal keys."""
+    """``doc_id, text_hash, n_shingles, set_key, halves, sketch`` of each text; equal sets have equal keys."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(width)
         for batch in batches:
-            count, key, halves = [], [], []
+            count, key, halves, sketch = [], [], [], []
             for text in batch.column(2):
                 found = shingler.shingles(text.as_py())
                 count.append(len(found))
                 key.append(xxhash.xxh3_128_digest(found.tobytes()))
-                halves.append(shingler.halves(found) if len(found) else None)
+                least = shingler.minhashes(found)
+                halves.append(shingler.halves(least) if len(found) else None)
+                sketch.append(least.astype(np.uint8).tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(count, pa.int64()), pa.array(key, pa.binary()),
-                 pa.array(halves, pa.list_(pa.int64()))], names=["doc_id", "text_hash", "n_shingles", "set_key", "halves"])
+                 pa.array(halves, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "set_key", "halves", "sketch"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(
-        run, f"doc_id {id_type}, text_hash long, n_shingles long, set_key binary, halves array<long>")
+        run, f"doc_id {id_type}, text_hash long, n_shingles long, set_key binary, halves array<long>, sketch binary")
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -148,75 +152,108 @@ def bands(nodes: DataFrame) -> DataFrame:
     return halves.where("half >= 0").join(second, "node").select(F.xxhash64("half", "half2").alias("band"), "node")
 
 
-def homes(members: DataFrame) -> DataFrame:
-    """Groups ``(group, node, component)`` for ``members(band, node, low)``: each document with the smallest that it shares a band with.
+def homes(banded: DataFrame) -> DataFrame:
+    """Groups ``(group, node, component)`` for ``banded(band, node)``: each document with the smallest that it shares a band with.
 
-    ``low`` is the smallest node of the band; every document is a component of its own.
+    Documents that share no band are left out; every other is a component of its own.
     """
-    return members.groupBy("node").agg(F.min("low").alias("group")).select("group", "node", F.col("node").alias("component"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    return banded.join(shared, "band").groupBy("node").agg(F.min("low").alias("group")).select(
+        "group", "node", F.col("node").alias("component"))
 
 
-def open_bands(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Groups ``(group, node, component)``: the bands whose documents do not all lie in one component of ``found(node, component)``.
+def dealt(groups: DataFrame) -> DataFrame:
+    """The rows of ``groups(group, node, component, size, ...)`` with a ``block`` for ``group`` and ``size``.
 
-    Of several bands with the same documents, one is enough.
+    A group is dealt into parts of bounded size, and each two parts are one
+    task's block.  Groups of a single component are left out.
     """
-    placed = members.select("band", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    bands = (placed.groupBy("band").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.min("node").alias("least"),
-        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("node")).alias("all")).where("low < high")
-        .groupBy("least", "n", "all").agg(F.min("band").alias("band")))
-    return placed.join(bands.select("band"), "band", "left_semi").select(F.col("band").alias("group"), "node", "component")
+    salt = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SALTS)).cast("int").alias("salt")  # spreads the rows of a large group
+    sized = store(groups.select("*", salt), "groups")
+    parts = sized.groupBy("group").agg(
+        F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("parts"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    salted = parts.select("group", "parts", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    kept = [c for c in groups.columns if c not in ("group", "size")]
+    return sized.join(salted, ["group", "salt"]).select(
+        "group", *kept, part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other")).select(
+        F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("block"), *kept)
+
 
+def may_link(sketches: np.ndarray, components: np.ndarray, place: int, least: float) -> np.ndarray:
+    """Which documents of a block have one of another component with at least ``least`` equal minhashes.
 
-def holding_links(nodes: np.ndarray, starts: np.ndarray, shingles: np.ndarray, similarity: int) -> list[tuple[int, int]]:
-    """Links that join all similar sets of a block, at most one per set; set i begins at ``starts[i]``."""
+    The block's documents have equal halves at ``place``.  Pairs that also have
+    equal halves at an earlier place meet there.
+    """
+    halves = sketches.view(np.uint32)[:, :place]
+    kinds, kind, count = np.unique(components, return_inverse=True, return_counts=True)
+    out = np.zeros(len(sketches), bool)
+    for at in np.flatnonzero(kind != count.argmax()):  # pairs within the largest component need no look
+        other = np.flatnonzero((kind != kind[at]) & ~(halves == halves[at]).any(1))
+        close = other[np.count_nonzero(sketches[other] == sketches[at], axis=1) >= least]
+        out[close] = True
+        out[at] |= len(close) > 0
+    return out
+
+
+def close_groups(placed: DataFrame, similarity: int) -> DataFrame:
+    """Groups ``(group, node, component)`` in which all documents of ``placed(node, component, sketch)`` meet that may link two components."""
+    share, hashes = similarity / 100, 2 * HALVES * HALF_HASHES
+    least = hashes * share - DEVIATIONS * (hashes * share * (1 - share)) ** 0.5
+    halves = placed.select("node", "component", F.explode(F.sequence(F.lit(0), F.lit(HALVES - 1))).alias("place"), "sketch")
+    half = F.substring("sketch", F.col("place") * HALF_HASHES + 1, F.lit(HALF_HASHES))
+    groups = halves.select(F.xxhash64("place", half).alias("group"), "node", "component", "place", F.lit(SKETCH_SHINGLES).alias("size"))
+
+    def choose(block: pa.Table) -> pa.Table:
+        sketches = np.frombuffer(b"".join(block["sketch"].to_pylist()), np.uint8).reshape(len(block), -1)
+        return block.select(["block", "node", "component"]).filter(
+            pa.array(may_link(sketches, block["component"].to_numpy(), block["place"][0].as_py(), least)))
+
+    return (dealt(groups).join(placed.select("node", "sketch"), "node").groupBy("block")
+            .applyInArrow(choose, "block long, node long, component long").withColumnRenamed("block", "group"))
+
+
+def holding_links(components: np.ndarray, starts: np.ndarray, shingles: np.ndarray, similarity: int) -> list[tuple[int, int]]:
+    """Links that join all components of a block with similar sets, fewer than components; set i begins at ``starts[i]``.
+
+    A set is compared with all others at once.  As soon as the sets that were
+    not yet compared are all joined, every pair of the others has been.
+    """
     kinds, kind = np.unique(shingles, return_inverse=True)
-    ends = np.append(starts[1:], len(shingles))
-    size, left = ends - starts, np.ones(len(nodes), bool)
-    links, reached = [], []
-    for first in range(len(nodes)):
-        if left[first]:
-            left[first] = False
-            reached.append(first)
-        while reached and left.any():
-            at = reached.pop()
-            held = np.zeros(len(kinds), np.uint8)
-            held[kind[starts[at]:ends[at]]] = 1
-            common = np.add.reduceat(held[kind], starts, dtype=np.int64)
-            found = np.flatnonzero(left & (100 * common >= similarity * (size + size[at] - common)))
-            left[found] = False
-            reached.extend(found)
-            links.extend((nodes[at], nodes[other]) for other in found)
-        reached.clear()
+    size = np.diff(np.append(starts, len(shingles)))
+    joined, left = np.unique(components, return_inverse=True)[1], np.arange(len(components))
+    links = []
+    while len(left):
+        count = np.bincount(joined[left])[joined[left]]
+        if count[0] == len(left):
+            break
+        next_one = count.argmin()
+        at, left = left[next_one], np.delete(left, next_one)
+        held = np.zeros(len(kinds), np.uint8)
+        held[kind[starts[at]:starts[at] + size[at]]] = 1
+        common = np.add.reduceat(held[kind], starts, dtype=np.int64)
+        found = np.flatnonzero((joined != joined[at]) & (100 * common >= similarity * (size + size[at] - common)))
+        groups, first = np.unique(joined[found], return_index=True)
+        links.extend((components[at], components[other]) for other in found[first])
+        joined[np.isin(joined, groups)] = joined[at]
     return links
 
 
 def linked(groups: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Links ``(a, b)`` between components that join all similar documents of each of the ``groups(group, node, component)``.
-
-    A group is dealt into parts of bounded size, and each two parts are one task's block.
-    """
-    salt = F.pmod(F.xxhash64("node", F.lit(1)), F.lit(SALTS)).cast("int").alias("salt")  # spreads the rows of a large group
-    sized = store(groups.join(sets.select("node", F.size("shingles").alias("size")), "node").select("*", salt), "groups")
-    parts = sized.groupBy("group").agg(
-        F.ceil(F.sum(F.col("size") + ROW_SHINGLES) / BLOCK_SHINGLES).cast("int").alias("parts"), F.count(F.lit(1)).alias("n"))
-    salted = parts.where("n > 1").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    part = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    dealt = sized.join(salted, ["group", "salt"]).select(
-        "group", "node", "component", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-    blocks = dealt.select(F.xxhash64("group", F.least("part", "other"), F.greatest("part", "other")).alias("block"), "node", "component")
+    """Links ``(a, b)`` between components that join all similar documents of each of the ``groups(group, node, component)``."""
+    sized = groups.join(sets.select("node", (F.size("shingles") + ROW_SHINGLES).alias("size")), "node")
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         lists = block["shingles"].combine_chunks()
         starts = lists.offsets.to_numpy()
         found = holding_links(block["component"].to_numpy(), starts[:-1] - starts[0], lists.flatten().to_numpy(), similarity)
-        found = {(a, b) for a, b in found if a != b}
         a, b = zip(*found, strict=True) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return blocks.join(sets, "node").groupBy("block").applyInArrow(compare, "a long, b long")
+    return dealt(sized).join(sets, "node").groupBy("block").applyInArrow(compare, "a long, b long")
 
 
 def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY) -> DataFrame:
@@ -234,21 +271,19 @@ def link_documents(docs: DataFrame, width: int = 5, similarity: int = SIMILARITY
     # Documents with equal sets are one node, named by its first row.
     nodes = store(some.groupBy("set_key").agg(F.min("row").alias("node"), F.min("doc_id").alias("doc_id")), "nodes")
     heads = some.join(nodes.select("node"), F.col("row") == F.col("node"))
-    banded = bands(heads.select("node", "halves"))
-    groups = banded.groupBy("band").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    members = store(banded.join(groups, "band"), "bands")
+    at_home = store(homes(bands(heads.select("node", "halves"))), "homes")
 
-    text_of = store(heads.join(members.select("node").distinct(), "node", "left_semi").select(
-        "node", F.col("doc_id").alias("of"), "text_hash"), "candidates")
+    candidates = store(heads.join(at_home.select("node"), "node", "left_semi").select(
+        "node", F.col("doc_id").alias("of"), F.col("text_hash").alias("hash"), "sketch"), "candidates")
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    texts = likely_among(hashed, text_of).join(
-        text_of.withColumnRenamed("text_hash", "hash"), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
+    texts = likely_among(hashed, candidates.select(F.col("hash").alias("text_hash"))).join(
+        candidates.drop("sketch"), F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("hash")))
     sets = store(shingle_sets(texts, width).dropDuplicates(["node"]), "shingles")
 
-    links = store(linked(homes(members), sets, similarity), "links")
-    found = store(components(links), "found")
+    found = store(components(linked(at_home, sets, similarity)), "found")
+    placed = store(candidates.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "sketch"), "placed")
     links = found.select(F.col("node").alias("a"), F.col("component").alias("b")).union(
-        linked(open_bands(members, found), sets, similarity))
+        linked(close_groups(placed, similarity), sets, similarity))
     found = nodes.select("node", "set_key").join(smallest_members(nodes.select("node", "doc_id"), links, "doc_id"), "node")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return sketched.join(found, "set_key", "left").select(

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from sessionrec.llm.near_documents import Shingler, link_documents, one_of_each
+from sessionrec.llm.near_documents import Shingler, close_groups, holding_links, link_documents, one_of_each
 from sessionrec.llm.near_vectors import close_blocks, grid_blocks, link_vectors, principal_dimensions
 
 
@@ -79,6 +79,35 @@ def test_minhashes_estimate_similarity():
     assert abs((x == y).mean() - 900 / 1100) < 0.12
 
 
+def test_documents_of_many_bands_meet_once(spark):
+    """Texts near a large group share up to 256 bands with it, and are still compared with it in one place."""
+    draw = np.random.default_rng(4)
+    base = draw.integers(0, 256, 128, dtype=np.uint8)
+    rows = [(i, 0 if i < 300 else i, bytearray(base.tobytes())) for i in range(320)]
+    far = base.copy()
+    far[4:] += 1  # the same first half, and hardly another equal minhash
+    rows += [(i, i, bytearray(far.tobytes())) for i in (400,)]
+    found = close_groups(spark.createDataFrame(rows, "node long, component long, sketch binary"), 80).collect()
+    assert sorted(r["node"] for r in found) == list(range(320))
+    assert len({r["group"] for r in found}) == 1
+
+
+def test_links_join_the_components_of_a_block():
+    draw = np.random.default_rng(3)
+    for _ in range(40):
+        bases = [draw.choice(10_000, 40, replace=False) for _ in range(4)]
+        sets = [np.unique(np.append(bases[draw.integers(4)][draw.random(40) > 0.08], draw.integers(0, 10_000, 2))) for _ in range(30)]
+        before = np.minimum(np.arange(30), draw.integers(0, 60, 30))
+        starts = np.cumsum([0] + [len(s) for s in sets[:-1]])
+        similar = [(i, j) for i in range(30) for j in range(i) if 100 * len(np.intersect1d(sets[i], sets[j])) >= 80 * len(np.union1d(sets[i], sets[j]))]
+        links = holding_links(before, starts, np.concatenate(sets), 80)
+        held = [(i, int(c)) for i, c in enumerate(before + 30)]  # a node per component joins its sets
+        want = groups(90, held + similar)
+        got = groups(90, held + [(int(a) + 30, int(b) + 30) for a, b in links])
+        assert len(links) < len(set(before.tolist()))
+        assert [want.index(g) for g in want[:30]] == [got.index(g) for g in got[:30]]
+
+
 def test_vectors_match_brute_force(spark):
     draw = np.random.default_rng(5)
     vectors = [None, [], [0.0] * 8, [1.0, None] * 4, [float("nan")] * 8, [float("inf")] * 8, [1e300] * 8, [1e-200] * 8, [3.0]]
