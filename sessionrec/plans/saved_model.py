@@ -84,6 +84,21 @@ def ranked_candidates(model: SessionModel, log: DataFrame, candidates: DataFrame
         "SessionId", "rank", "item_idx", "ItemId", "score")
 
 
+#: Most candidates, counted before repeats are dropped, that a task gets on average.
+TASK_CANDIDATES = 2 ** 20
+
+
+def neighbour_candidates(viewed: DataFrame, near: DataFrame, neighbours: int, task_candidates: int = TASK_CANDIDATES) -> DataFrame:
+    """``SessionId, item_idx`` of the up to ``neighbours`` items ``near(item_idx, recs)`` each that a session ``viewed``.
+
+    They are dealt by session into as many tasks as their number asks for.  Stored
+    sizes say little about it: the rows are narrow and compress well, so tasks of
+    equal size on disk would need memory that grows with the log.
+    """
+    tasks = max(int(viewed.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-viewed.count() * neighbours // task_candidates))
+    return viewed.join(near, "item_idx").select("SessionId", F.col("recs").alias("item_idx")).repartition(tasks, "SessionId")
+
+
 def two_stage_recommendations(spark: SparkSession, folder: str, k: int = 20, neighbours: int = 31) -> DataFrame:
     """The best next items of every session among the neighbours of the items that it viewed.
 
@@ -93,8 +108,7 @@ def two_stage_recommendations(spark: SparkSession, folder: str, k: int = 20, nei
     model, log = saved_model(spark, folder), interactions(spark, folder)
     viewed = materialize(index_items(log, model.items).select("SessionId", "item_idx").distinct())
     near = item_neighbours(viewed, neighbours, item="item_idx").select(F.col("pkey").alias("item_idx"), "recs")
-    candidates = viewed.join(near, "item_idx").select("SessionId", F.col("recs").alias("item_idx"))
-    return ranked_candidates(model, log, candidates, k)
+    return ranked_candidates(model, log, neighbour_candidates(viewed, near, neighbours), k)
 
 
 def top_k_item_recommendations(spark: SparkSession, folder: str, k: int = 31) -> DataFrame:

@@ -7,12 +7,13 @@ from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sessionrec.model import gru
 from sessionrec.model import scoring as sc
 from sessionrec.operators.neighbours import item_neighbours
 from sessionrec.plans.logs import interactions
-from sessionrec.plans.saved_model import saved_model, two_stage_recommendations
+from sessionrec.plans.saved_model import neighbour_candidates, saved_model, two_stage_recommendations
 
 
 @pytest.mark.parametrize("part_items", [3, 500])
@@ -42,6 +43,17 @@ def test_given_candidates_score_as_among_all_items(spark, small_dir):
     assert got == pytest.approx({(r["SessionId"], r["item_idx"]): r["score"] for r in best})
 
 
+def test_candidates_are_dealt_by_their_number(spark):
+    viewed = spark.range(400).selectExpr("id as SessionId", "explode(sequence(0, 9)) as item_idx")
+    near = spark.range(10).selectExpr("id as item_idx", "explode(sequence(0, 4)) as recs")
+    dealt = neighbour_candidates(viewed, near, 5, task_candidates=500)
+    tasks = dealt.selectExpr("SessionId", "spark_partition_id() as task").groupBy("task").agg(
+        F.count("*").alias("rows"), F.collect_set("SessionId").alias("sessions")).collect()
+    assert sum(t["rows"] for t in tasks) == 400 * 10 * 5
+    assert max(t["rows"] for t in tasks) < 4 * 500
+    assert sum(len(t["sessions"]) for t in tasks) == 400  # each session lies in one task
+
+
 def test_two_stage_lists_hold_neighbours_of_viewed_items(spark, small_dir):
     model, log = saved_model(spark, small_dir), interactions(spark, small_dir)
     items = model.items.toPandas().sort_values("item_idx")
