@@ -7,9 +7,10 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from sessionrec.model import scoring as sc
-from sessionrec.model.saved import SessionModel
+from sessionrec.model.saved import ITEMS_SCHEMA, SessionModel
 from sessionrec.sources.tables import newest_version
 from sessionrec.plans.logs import interactions, read_interactions
 from sessionrec.plans.saved_model import saved_model, session_states_long
@@ -228,3 +229,12 @@ def test_save_load_and_refusals(setup, spark, tmp_path):
     failed = SessionModel(items=model.items, recurrent=model.recurrent, failed=True)
     with pytest.raises(ValueError, match="failed"):
         sc.evaluate(failed, log)
+
+
+def test_a_small_log_is_scored_by_all_cores(spark):
+    items = spark.createDataFrame([(i, str(i), 1, [0.1 * i, 1.0], 0.0) for i in range(5)], ITEMS_SCHEMA)
+    log = spark.range(3000).selectExpr("id % 600 as SessionId", "cast(id % 5 as string) as ItemId", "cast(id as double) as Time")
+    events = sc.model_events(SessionModel(items, {}), log)
+    tasks = events.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("SessionId").alias("sessions")).collect()
+    assert len(tasks) > spark.sparkContext.defaultParallelism
+    assert sum(len(t["sessions"]) for t in tasks) == 600  # each session lies in one task
