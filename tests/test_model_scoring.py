@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from sessionrec.model import gru
 from sessionrec.model import scoring as sc
 from sessionrec.model.saved import ITEMS_SCHEMA, SessionModel
 from sessionrec.sources.tables import newest_version
@@ -238,3 +239,17 @@ def test_a_small_log_is_scored_by_all_cores(spark):
     tasks = events.groupBy(F.spark_partition_id().alias("task")).agg(F.collect_set("SessionId").alias("sessions")).collect()
     assert len(tasks) > spark.sparkContext.defaultParallelism
     assert sum(len(t["sessions"]) for t in tasks) == 600  # each session lies in one task
+
+
+def test_best_items_are_exact_where_single_precision_cannot_tell_them_apart():
+    rng = np.random.default_rng(4)
+    H, V = np.tanh(rng.normal(size=(20, 8))), np.repeat(rng.normal(size=(1000, 8)), 3, axis=0)
+    b = np.tile([0.0, 1e-12, 0.0], 1000)
+    row, item, score = gru.top_k(H, V, b, 10)
+    exact = np.cumsum(H[:, None] * V, axis=2)[:, :, -1] + b
+    want = [np.lexsort((np.arange(3000), -s))[:10] for s in exact]
+    assert np.array_equal(item.reshape(20, 10), want)
+    assert np.array_equal(score, exact[row, item])
+    wide, items = gru.with_bias(H, V, b)
+    found, _ = gru._top_k_candidates(wide.astype(np.float32), items.astype(np.float32), np.full(20, 1e-5), 10)
+    assert 10 * 20 <= len(found) < 40 * 20  # few of the 3,000 are scored again in double precision
