@@ -68,6 +68,29 @@ def test_gradients_match_finite_differences(loss, extra, mode, layers):
             assert abs(num - analytic[idx]) <= 1e-4 * (abs(num) + abs(analytic[idx])) + 1e-8, (name, idx)
 
 
+@pytest.mark.parametrize("loss", ["cross-entropy", "bpr-max"])
+def test_an_item_that_is_a_candidate_twice_is_scored_once(loss, monkeypatch):
+    t = _trainer(loss)
+    name = "_cross_entropy" if loss == "cross-entropy" else "_bpr_max"
+    kernel, scored = getattr(t, name), []
+    monkeypatch.setattr(t, name, lambda S, *rest: scored.append(len(S)) or kernel(S, *rest))
+    inputs, targets, samples = np.array([1, 4, 4, 9]), np.array([2, 4, 4, 0]), np.array([0, 2, 4, 11])
+    rows = t.loss_and_grads(inputs, targets, np.zeros((4, 5)), samples, np.ones(4, int))[2][tr.ITEM][0]
+    assert scored == [6] and rows.tolist() == [0, 1, 2, 4, 9, 11]
+
+
+def test_large_scores_give_the_loss_of_their_differences():
+    t = _trainer("cross-entropy", logq=1.0, sample_alpha=0.5)
+    inputs, targets, samples = np.array([1, 4, 9]), np.array([2, 4, 0]), np.array([3, 4, 11])
+    t.P[tr.ITEM][:, 5] = 900.0 + np.arange(12) / 4
+    t.P[tr.ITEM][1, 5] = 5000.0  # an input item, no candidate
+    losses, states, _ = t.loss_and_grads(inputs, targets, np.zeros((3, 5)), samples, np.array([1, 2, 1]))
+    items = np.concatenate([targets, samples])
+    scores = states @ t.P[tr.ITEM][items, :5].T + t.P[tr.ITEM][items, 5] - 900
+    scores += np.log([1, 1, 1, 1, 2, 1]) - np.log(items + 1) * [1, 1, 1, 0.5, 0.5, 0.5]
+    assert np.allclose(losses, np.log(np.exp(scores).sum(axis=1)) - scores[np.arange(3), np.arange(3)])
+
+
 @pytest.mark.parametrize("mode", MODES)
 def test_training_and_scoring_compute_the_same_states(mode):
     t = _trainer("cross-entropy", layers=[4, 5], **MODES[mode])
