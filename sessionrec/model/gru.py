@@ -226,11 +226,9 @@ def rank_counts(H: np.ndarray, target_scores: np.ndarray, V: np.ndarray, b: np.n
         if not single:
             check_finite(S)
         over, close = S > high[rows], S >= low[rows]
-        counts = np.array([np.count_nonzero(row) for row in over])
-        above[rows] += counts
-        some = np.flatnonzero(counts != [np.count_nonzero(row) for row in close])
-        row, item = np.nonzero(close[some] & ~over[some])
-        near.append((some[row] + rows.start, item + first))
+        above[rows] += np.bitwise_count(np.packbits(over, axis=1)).sum(axis=1, dtype=np.int64)
+        row, item = np.divmod(np.flatnonzero(over != close), S.shape[1])
+        near.append((row + rows.start, item + first))
         if first + TILE_ITEMS >= len(V):
             row, item = (np.concatenate(part) for part in zip(*near))
             near.clear()

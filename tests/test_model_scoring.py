@@ -253,3 +253,17 @@ def test_best_items_are_exact_where_single_precision_cannot_tell_them_apart():
     wide, items = gru.with_bias(H, V, b)
     found, _ = gru._top_k_candidates(wide.astype(np.float32), items.astype(np.float32), np.full(20, 1e-5), 10)
     assert 10 * 20 <= len(found) < 40 * 20  # few of the 3,000 are scored again in double precision
+
+
+@pytest.mark.parametrize("items", [3, 2051])
+def test_ranks_count_every_item_above_and_equal(items):
+    rng = np.random.default_rng(4)
+    H, V, b = rng.normal(size=(70, 5)), rng.normal(size=(items, 5)), rng.normal(size=items)
+    V[-1], b[-1] = V[0], b[0]
+    target = rng.integers(0, items, 70)
+    target[:2] = 0, items - 1
+    scores = np.stack([gru.canonical_scores(np.repeat(h[None], items, axis=0), V, b) for h in H])
+    own = scores[np.arange(70), target]
+    above, equal = gru.rank_counts(H, own, V, b)
+    assert (above == (scores > own[:, None]).sum(axis=1)).all() and (equal == (scores == own[:, None]).sum(axis=1)).all()
+    assert equal[0] == equal[1] == 2
